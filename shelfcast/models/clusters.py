@@ -27,25 +27,25 @@ def demand_shapes(sales: DataFrame, year: Months) -> DataFrame:
     )
 
 
-def _fit(points: DataFrame, groups: int, seed: int) -> KMeansModel:
-    """K-means can leave a group empty; another start is tried unless the shapes are too few."""
+def _assign(shapes: DataFrame, groups: int, seed: int) -> DataFrame:
+    """Adds a ``cluster_id``: by k-means, or one per distinct shape if there are too few for that."""
+    some = [row.shape for row in shapes.select("shape").distinct().take(groups + 1)]
+    if len(some) <= groups:
+        position = F.array_position(F.lit(sorted(some)).cast("array<array<double>>"), F.col("shape"))
+        return shapes.withColumn("cluster_id", (position - 1).cast("int"))
+    points = shapes.withColumn("features", array_to_vector("shape"))
+    learner = KMeans(k=groups, predictionCol="cluster_id", initSteps=4, maxIter=300, tol=2e-3)
+    # K-means can leave a group empty, in which case another start is tried.
     for attempt in range(_ATTEMPTS):
-        learner = KMeans(k=groups, initSteps=2 + attempt, maxIter=300, tol=2e-3, seed=seed + attempt)
-        model = learner.setPredictionCol("cluster_id").fit(points)
-        filled = sum(size > 0 for size in model.summary.clusterSizes)
-        if filled == groups or filled == points.select("shape").distinct().count():
-            return model
+        model = learner.setSeed(seed + attempt).fit(points)
+        if all(model.summary.clusterSizes):
+            return model.transform(points)
     raise RuntimeError(f"found no split into {groups} groups in {_ATTEMPTS} attempts")
 
 
 def shape_clusters(sales: DataFrame, year: Months, groups: int, seed: int) -> DataFrame:
     """``goods_id, year_units, cluster_id`` and the ``centre_distance`` to the group's mean shape."""
-    shapes = materialize(demand_shapes(sales, year), "shapes")
-    points = shapes.withColumn("features", array_to_vector("shape"))
-    if shapes.isEmpty():
-        assigned = shapes.withColumn("cluster_id", F.lit(0))
-    else:
-        assigned = _fit(points, groups, seed).transform(points)
+    assigned = _assign(materialize(demand_shapes(sales, year), "shapes"), groups, seed)
     means = (F.avg(F.col("shape")[month]) for month in range(year.count))
     centres = assigned.groupBy("cluster_id").agg(F.array(*means).alias("centre"))
     gaps = " + ".join(f"pow(shape[{month}] - centre[{month}], 2)" for month in range(year.count))

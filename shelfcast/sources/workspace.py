@@ -84,3 +84,9 @@ def write_once(target: Location, write: Callable[[Location], object]) -> None:
         (unfinished / target.name).rename(target)
     finally:
         unfinished.remove()
+
+
+def table_once(target: Location, build: Callable[[], DataFrame]) -> DataFrame:
+    """The Parquet table at ``target``, which is built under :func:`write_once` if it is missing."""
+    write_once(target, lambda folder: build().write.parquet(str(folder)))
+    return target.spark.read.parquet(str(target))

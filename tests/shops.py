@@ -64,7 +64,8 @@ def add_part(folder: Path, name: str, rows: list[tuple]) -> None:
     parts = folder / f"{name}.parquet"
     parts.mkdir(parents=True, exist_ok=True)
     table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
-    pq.write_table(table, parts / f"part-{len(list(parts.iterdir()))}.parquet")
+    pq.write_table(table, parts / "_arriving")
+    (parts / "_arriving").rename(parts / f"part-{len(list(parts.iterdir()))}.parquet")
 
 
 def write(folder: Path, **tables: list[tuple]) -> str:
@@ -74,6 +75,14 @@ def write(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, files: dict[str, list[str]]) -> str:
+    """A folder of text files with the given lines."""
+    for name, lines in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text("".join(f"{line}\n" for line in lines))
+    return str(folder)
+
+
 # K1 has facts on both edges of the five weeks before 2018-01-01, and K2 is its sibling. K3 has
 # thousands commas and clicks without buyers. K4 last sold the day before that window. K5 has a list
 # price of 0 and no other facts. K9 is not listed.
@@ -160,7 +169,7 @@ TRAFFIC_FILES = {
     "broken_header.csv": ['data_date,"goods_id', "20180605,G1"],
 }
 
-_ODD_DAYS = [None, 0, -20171201, 201712, 20171131, 20171200, 20180229, 20171301, 99999999]
+ODD_DAYS = [None, 0, -20171201, 201712, 20171131, 20171200, 20180229, 20171301, 99999999]
 _STRAY_DAYS = [19700101, 20160229, 20170228, 20991231]
 _ODD_PRICES = [None, "", "n/a", "NaN", "0", "-3.005", " 2.675 ", "1,200.5", "1 200.50", "7\n", "9" * 40]
 _ODD_TIMES = [None, "", "0000-00-00", "2017/12/05", "2018-02-30", " 2017-12-05", "2099-12-31"]
@@ -190,7 +199,7 @@ class _AwkwardShop:
         return date(2017, 3, 1) + timedelta(days=self.random.randrange(461))
 
     def day_key(self) -> int | None:
-        return self.or_odd(int(f"{self.day():%Y%m%d}"), _ODD_DAYS + _STRAY_DAYS)
+        return self.or_odd(int(f"{self.day():%Y%m%d}"), ODD_DAYS + _STRAY_DAYS)
 
     def with_copies(self, rows: list[tuple]) -> list[tuple]:
         return rows + self.random.choices(rows, k=len(rows) // 10)
