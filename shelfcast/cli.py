@@ -54,7 +54,8 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
         else:
             flag = f"--{option.name.replace('_', '-')}"
             hint = "default: %(default)s" if option.default else None
-            parser.add_argument(flag, default=option.default, help=hint, **_syntax(option.annotation))
+            syntax = _syntax(option.annotation)
+            parser.add_argument(flag, default=option.default, help=hint, **syntax)
 
 
 def _values_for(function: Callable, given: argparse.Namespace) -> dict[str, object]:
@@ -71,9 +72,10 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("input_dir", help="the folder that holds the input tables")
-        command.add_argument("--save", metavar="PATH", help="write the result as new Parquet instead")
+        command.add_argument("--save", metavar="PATH", help="write the result as Parquet instead")
         _add_options(command, job)
     return parser
 

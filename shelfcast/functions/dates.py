@@ -9,37 +9,33 @@ from pyspark.sql import functions as F
 
 from shelfcast.periods import Period
 
-_EPOCH = date(1970, 1, 1)
-
 
 def key_of(day: date) -> int:
     """The ``yyyyMMdd`` key of a day. Keys of real days sort as the days do."""
     return day.year * 10_000 + day.month * 100 + day.day
 
 
-def _key_parts(key: Column) -> tuple[Column, Column, Column]:
-    return (key / 10_000).cast("int"), (key / 100).cast("int") % 100, key % 100
-
-
-def day_from_real_key(key: Column) -> Column:
-    """The day of an integer key that passed :func:`is_real_day_key`.
+def day_from_real_key(key: str) -> Column:
+    """The day in an integer column whose value passed :func:`is_real_day_key`.
 
     Other keys roll over into a neighbouring month instead of raising, so the expression is safe
     wherever the optimizer places it relative to that check.
     """
-    year, month, day = _key_parts(key)
-    return F.date_add(F.add_months(F.lit(_EPOCH), (year - _EPOCH.year) * 12 + month - 1), day - 1)
+    months = f"int(({key} div 10000 - 1970) * 12 + {key} div 100 % 100 - 1)"
+    return F.expr(f"date_add(add_months(DATE '1970-01-01', {months}), int({key} % 100) - 1)")
 
 
-def is_real_day_key(key: Column) -> Column:
-    """Whether an integer has eight digits and names a Gregorian date."""
-    _, month, day = _key_parts(key)
-    day_exists = day.between(1, 28) | (F.dayofmonth(day_from_real_key(key)) == day)
-    return key.between(1000_01_01, 9999_12_31) & month.between(1, 12) & day_exists
+def is_real_day_key(key: str) -> Column:
+    """Whether the value in an integer column has eight digits and names a Gregorian date."""
+    has_year = F.expr(f"{key} >= 10000101 AND {key} <= 99991231")
+    has_month = F.expr(f"{key} % 10000 BETWEEN 101 AND 1231")
+    in_every_month = F.expr(f"{key} % 100 BETWEEN 1 AND 28")
+    stays_in_month = F.dayofmonth(day_from_real_key(key)) == F.col(key) % 100
+    return has_year & has_month & (in_every_month | stays_in_month)
 
 
-def day_from_key(key: Column) -> Column:
-    """The day that an integer ``yyyyMMdd`` key names, or null if it names none."""
+def day_from_key(key: str) -> Column:
+    """The day that the ``yyyyMMdd`` key in an integer column names, or null if it names none."""
     return F.when(is_real_day_key(key), day_from_real_key(key))
 
 

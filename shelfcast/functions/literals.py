@@ -5,8 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def sql_literal(value: int | date) -> str:
@@ -29,9 +32,20 @@ def sql_rows(rows: Iterable[Mapping[str, str | int]]) -> Column:
     return F.inline(F.expr(f"array({', '.join(f'struct({fields})' for fields in structs)})"))
 
 
-def grid(spark: SparkSession, **axes: Iterable[int | date]) -> DataFrame:
-    """The rows that a report must have even without data: one per combination of the values."""
-    rows = spark.range(1, numPartitions=1).drop("id")
+def repeated(rows: DataFrame, **axes: Iterable[int | date]) -> DataFrame:
+    """Every row once per combination of the values that the keywords give to new columns."""
     for column, values in axes.items():
         rows = rows.withColumn(column, each_of(values))
     return rows
+
+
+def grid(spark: SparkSession, **axes: Iterable[int | date]) -> DataFrame:
+    """The rows that a report must have even without data: one per combination of the values."""
+    return repeated(spark.range(1, numPartitions=1).drop("id"), **axes)
+
+
+def small_table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """Model-sized results as a DataFrame. Using Arrow keeps Python tasks out of its plan."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -12,6 +12,12 @@ from pyspark.sql import functions as F
 from shelfcast.cluster import ship_package
 
 
+def to_matrix(column: pa.Array) -> np.ndarray:
+    """Numbers, or equally long arrays of them, as a matrix with one row each. None may be null."""
+    values = column.flatten() if pa.types.is_nested(column.type) else column
+    return values.to_numpy().astype(float, copy=False).reshape(len(column), -1)
+
+
 def on_series(
     series: str, compute: Callable[[np.ndarray], dict[str, np.ndarray]], fields: str
 ) -> Column:
@@ -22,8 +28,7 @@ def on_series(
     ship_package(SparkSession.active())
 
     def apply(arrays: pa.Array) -> pa.Array:
-        matrix = arrays.flatten().to_numpy().astype(float).reshape(len(arrays), -1)
-        results = compute(matrix)
+        results = compute(to_matrix(arrays))
         return pa.StructArray.from_arrays(list(results.values()), names=list(results))
 
     return F.arrow_udf(apply, fields)(series)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import repeat
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.literals import each_of
+from shelfcast.functions.literals import each_of, small_table
 from shelfcast.functions.numbers import finite_or_zero
 from shelfcast.models import matrices
 from shelfcast.operators.demand import weekly_series
@@ -71,7 +73,7 @@ def fit(saved: DataFrame, sales: DataFrame, universe: DataFrame, weeks: Weeks) -
     spark, runs = saved.sparkSession, _run_ids(saved)
     schema = "run_id string, weight double, run_mse double, blend_mse double"
     if not runs:
-        return spark.createDataFrame([], schema)
+        return small_table(spark, [], schema)
     values = F.array(*(finite_or_zero(F.col(week)) for week in week_columns(weeks.count)))
     by_run = saved.groupBy("sku_id").agg(
         F.map_from_entries(F.collect_list(F.struct("run_id", values))).alias("by_run")
@@ -86,12 +88,10 @@ def fit(saved: DataFrame, sales: DataFrame, universe: DataFrame, weeks: Weeks) -
         .withColumn("week", each_of(range(weeks.count)))
         .select(F.get("series", "week").alias("actual"), *forecasts)
     )
-    summary = matrices.aggregate(cells, [], _error_products, np.add).collect()
-    if not summary:
+    sums = matrices.totals(cells, [], _error_products).get(())
+    if sums is None:
         raise ValueError("there are no listed SKUs to fit a blend on")
-    sums = matrices.from_bytes(summary[0][matrices.MATRIX])
     products = sums[1:, 1:] / sums[0, 0]
     weights = simplex_weights(products)
-    blend_mse = max(float(weights @ products @ weights), 0.0)
-    rows = zip(runs, weights.tolist(), products.diagonal().tolist(), [blend_mse] * len(runs))
-    return spark.createDataFrame(list(rows), schema)
+    blend_mse = max(weights @ products @ weights, 0.0)
+    return small_table(spark, zip(runs, weights, products.diagonal(), repeat(blend_mse)), schema)

@@ -56,7 +56,7 @@ def _signals(window_weeks: Sequence[int]) -> tuple[str, list[str]]:
 def _learner_examples(examples: Examples) -> Examples:
     """The examples with a ``features`` vector and a recent ``rate``, saved for many passes."""
     rate, inputs = _signals(examples.schedule.window_weeks)
-    rows = examples.rows.selectExpr(
+    rows = examples.unpack(examples.rows).selectExpr(
         "sku_id",
         "anchor",
         LABEL,
@@ -68,7 +68,10 @@ def _learner_examples(examples: Examples) -> Examples:
 
 
 def _per_horizon(
-    train: DataFrame, rows: DataFrame, horizons: int, apply: Callable[[DataFrame, DataFrame], DataFrame]
+    train: DataFrame,
+    rows: DataFrame,
+    horizons: int,
+    apply: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
     """Learns from each horizon's ``train`` rows and scores its ``rows``, all horizons at once."""
     of_horizon = [F.col("horizon") == horizon for horizon in range(1, horizons + 1)]

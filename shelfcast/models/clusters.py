@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,10 +28,11 @@ def demand_shapes(sales: DataFrame, year: Months) -> DataFrame:
 
 
 def _assign(shapes: DataFrame, groups: int, seed: int) -> DataFrame:
-    """Adds a ``cluster_id``: by k-means, or one per distinct shape if there are too few for that."""
+    """Adds a ``cluster_id``: by k-means, or one per distinct shape if there are too few."""
     some = [row.shape for row in shapes.select("shape").distinct().take(groups + 1)]
     if len(some) <= groups:
-        position = F.array_position(F.lit(sorted(some)).cast("array<array<double>>"), F.col("shape"))
+        known = F.lit(sorted(some)).cast("array<array<double>>")
+        position = F.array_position(known, F.col("shape"))
         return shapes.withColumn("cluster_id", (position - 1).cast("int"))
     points = shapes.withColumn("features", array_to_vector("shape"))
     learner = KMeans(k=groups, predictionCol="cluster_id", initSteps=4, maxIter=300, tol=2e-3)
@@ -44,7 +45,7 @@ def _assign(shapes: DataFrame, groups: int, seed: int) -> DataFrame:
 
 
 def shape_clusters(sales: DataFrame, year: Months, groups: int, seed: int) -> DataFrame:
-    """``goods_id, year_units, cluster_id`` and the ``centre_distance`` to the group's mean shape."""
+    """``goods_id, year_units, cluster_id`` and the ``centre_distance`` to the group's mean."""
     assigned = _assign(materialize(demand_shapes(sales, year), "shapes"), groups, seed)
     means = (F.avg(F.col("shape")[month]) for month in range(year.count))
     centres = assigned.groupBy("cluster_id").agg(F.array(*means).alias("centre"))

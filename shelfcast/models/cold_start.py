@@ -8,14 +8,15 @@ at the training anchors, with small groups shrunk towards the broader group that
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions import dates
-from shelfcast.functions.literals import sql_literal, sql_rows
 from shelfcast.functions.numbers import not_negative, or_zero, total
 from shelfcast.operators.catalog import known_skus, sku_segments
-from shelfcast.operators.demand import units_in_periods
+from shelfcast.operators.demand import with_units_around
 from shelfcast.operators.joins import lookup
 from shelfcast.periods import Period
 from shelfcast.schedule import Phase, Schedule
@@ -36,19 +37,16 @@ _PEER_GROUPS = (
 def cold_skus(extracts: Extracts, schedule: Schedule, *phases: Phase) -> DataFrame:
     """Per anchor and cold SKU: its ``situation``, its siblings' weekly units and its ``actual``."""
     window_weeks = max(schedule.window_weeks)
-    periods, origins = {}, []
-    for index, anchor in enumerate(schedule.windows(*phases).anchors):
-        spans = {
+
+    def spans(anchor: date) -> dict[str, Period]:
+        return {
             "recent": Period.before(anchor, window_weeks),
             "ever": Period.before(anchor, _LOOKBACK_WEEKS),
             "actual": schedule.label_week(anchor),
         }
-        periods |= {f"{name}{index}": period for name, period in spans.items()}
-        origins.append({"anchor": sql_literal(anchor)} | {name: f"{name}{index}" for name in spans})
+
     skus = known_skus(sku_segments(extracts.relation, extracts.goods), extracts.universe)
-    members = skus.join(units_in_periods(extracts.sales, periods), "sku_id", "left").select(
-        *skus.columns, sql_rows(origins)
-    )
+    members = with_units_around(skus, extracts.sales, schedule.windows(*phases).anchors, spans)
     families = members.groupBy("goods_id", "anchor").agg(
         F.count("recent").alias("selling"),
         F.count("ever").alias("launched"),

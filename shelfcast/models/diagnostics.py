@@ -7,7 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfcast.functions.literals import grid, sql_rows
@@ -57,10 +57,10 @@ def coverage(totals: DataFrame, universe: DataFrame, windows: TrailingWindows) -
     )
 
 
-def _by_feature(examples: Examples, phase: Phase):
+def _by_feature(examples: Examples, phase: Phase) -> GroupedData:
     """The phase's feature ``value`` and label, grouped by horizon and feature ``index``."""
-    values = f"posexplode(array({', '.join(examples.features)})) AS (index, value)"
-    return examples.of(phase).selectExpr("horizon", LABEL, values).groupBy("horizon", "index")
+    values = F.posexplode("features").alias("index", "value")
+    return examples.of(phase).select("horizon", LABEL, values).groupBy("horizon", "index")
 
 
 def _named(statistics: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -74,11 +74,11 @@ def label_correlations(examples: Examples) -> DataFrame:
         F.count_if(F.col("value") != 0).alias("n_nonzero"),
         correlation("value", LABEL).alias("correlation"),
     )
-    return _named(statistics, examples.features)
+    return _named(statistics, examples.feature_names)
 
 
 def drift(examples: Examples) -> DataFrame:
-    """Per horizon and feature, how far its mean moves from training to prediction, in deviations."""
+    """Per horizon and feature, by how many deviations its mean has moved since training."""
     spread = F.when(varies("value"), F.stddev_pop("value")).otherwise(0.0)
     train = _by_feature(examples, Phase.TRAIN).agg(
         F.avg("value").alias("train_mean"), spread.alias("train_std")
@@ -86,19 +86,19 @@ def drift(examples: Examples) -> DataFrame:
     predict = _by_feature(examples, Phase.PREDICT).agg(F.avg("value").alias("predict_mean"))
     shift = F.try_divide(F.col("predict_mean") - F.col("train_mean"), "train_std")
     compared = train.join(predict, ["horizon", "index"]).withColumn("mean_shift", shift)
-    return _named(compared, examples.features)
+    return _named(compared, examples.feature_names)
 
 
 def collinearity(examples: Examples) -> DataFrame:
     """The correlation of every two features over the training rows of all horizons."""
-    names = sorted(examples.features)
+    names = examples.feature_names
+    named = pd.DataFrame(map(sorted, combinations(names, 2)), columns=["feature_a", "feature_b"])
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for data in batch[matrices.MATRIX]:
                 matrix = least_squares.Factor(data).correlations()
-                named = pd.DataFrame(combinations(names, 2), columns=["feature_a", "feature_b"])
                 yield named.assign(correlation=matrix[np.triu_indices(len(names), 1)])
 
-    factor = least_squares.factors(examples.of(Phase.TRAIN), [], names)
+    factor = least_squares.factors(examples.of(Phase.TRAIN), [], ["features"])
     return factor.mapInPandas(pairs, "feature_a string, feature_b string, correlation double")

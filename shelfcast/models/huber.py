@@ -7,7 +7,6 @@ one Spark pass that sums loss, gradient and curvature for all horizons at once.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,6 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.literals import small_table
 from shelfcast.models import matrices
 from shelfcast.sources.workspace import cached
 
@@ -24,7 +24,9 @@ _RELATIVE_TOLERANCE = 1e-5
 _MAX_PASSES = 200
 
 
-def _sums(weights: dict[int, np.ndarray], threshold: float, key: tuple, rows: np.ndarray):
+def _sums(
+    weights: dict[int, np.ndarray], threshold: float, key: tuple, rows: np.ndarray
+) -> np.ndarray:
     """Row count, loss, gradient and curvature of some rows, end to end in one vector."""
     x, y = np.column_stack([np.ones(len(rows)), rows[:, :-1]]), rows[:, -1]
     residual = y - x @ weights[key[0]]
@@ -67,15 +69,15 @@ class _Descent:
 
 
 def fit_horizons(
-    rows: DataFrame, features: Sequence[str], label: str, threshold: float, penalty: float
+    rows: DataFrame, width: int, label: str, threshold: float, penalty: float
 ) -> DataFrame:
     """``horizon, n_skus, intercept, coef, objective`` for each horizon in ``rows``.
 
     The objective is the mean Huber loss plus ``penalty`` times the sum of squared coefficients.
     """
-    with cached(matrices.pack(rows.selectExpr("horizon", *features, label), ["horizon"])) as blocks:
+    with cached(matrices.pack(rows.select("horizon", "features", label), ["horizon"])) as blocks:
         horizons = [row.horizon for row in blocks.select("horizon").distinct().collect()]
-        zeros = np.zeros(1 + len(features))
+        zeros = np.zeros(1 + width)
         descents = {horizon: _Descent(zeros, zeros) for horizon in horizons}
         for _ in range(_MAX_PASSES):
             trials = {horizon: d.trial for horizon, d in descents.items() if not d.converged}
@@ -83,14 +85,12 @@ def fit_horizons(
                 break
             unfinished = blocks.where(F.col("horizon").isin(*trials))
             summarize = partial(_sums, trials, threshold)
-            for horizon, sums in matrices.aggregate(unfinished, ["horizon"], summarize, np.add).collect():
-                descents[horizon].advance(matrices.from_bytes(sums), penalty)
+            for (horizon,), sums in matrices.totals(unfinished, ["horizon"], summarize).items():
+                descents[horizon].advance(sums, penalty)
         else:
             raise RuntimeError(f"the robust fit did not converge in {_MAX_PASSES} passes")
-    return rows.sparkSession.createDataFrame(
-        [
-            (horizon, d.count, float(d.weights[0]), d.weights[1:].tolist(), d.objective)
-            for horizon, d in descents.items()
-        ],
+    return small_table(
+        rows.sparkSession,
+        ((h, d.count, d.weights[0], d.weights[1:], d.objective) for h, d in descents.items()),
         "horizon int, n_skus bigint, intercept double, coef array<double>, objective double",
     )

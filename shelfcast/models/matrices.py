@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from shelfcast.cluster import ship_package
+from shelfcast.functions.vectorized import to_matrix
 
 MATRIX = "matrix"
 
@@ -51,7 +52,7 @@ def aggregate(
 ) -> DataFrame:
     """One row per group: the ``keys`` and a ``matrix`` to read with :func:`from_bytes`.
 
-    ``rows`` hold the keys and either numbers without nulls or blocks from :func:`pack`.
+    ``rows`` hold the keys and either blocks from :func:`pack` or columns fit for ``to_matrix``.
     ``summarize`` gets a key and some of its rows; ``merge`` combines two summaries.
     """
 
@@ -67,7 +68,17 @@ def aggregate(
             return summaries
 
 
-def _merge_level(summaries: DataFrame, keys: Sequence[str], merge: Callable, tasks: int):
+def totals(
+    rows: DataFrame, keys: Sequence[str], summarize: Callable[[tuple, np.ndarray], np.ndarray]
+) -> dict[tuple, np.ndarray]:
+    """Collects :func:`aggregate` of summaries that add up. Only for a fixed number of groups."""
+    groups = aggregate(rows, keys, summarize, np.add).collect()
+    return {tuple(key): from_bytes(matrix) for *key, matrix in groups}
+
+
+def _merge_level(
+    summaries: DataFrame, keys: Sequence[str], merge: Callable, tasks: int
+) -> DataFrame:
     """Leaves at most ``tasks`` summaries per group."""
     schema = to_arrow_schema(summaries.schema)
 
@@ -88,7 +99,9 @@ def _merged(summaries: Keyed, merge: Callable) -> Keyed:
     yield from groups.items()
 
 
-def _map_matrices(rows: DataFrame, keys: Sequence[str], step: Callable[[Keyed], Keyed]):
+def _map_matrices(
+    rows: DataFrame, keys: Sequence[str], step: Callable[[Keyed], Keyed]
+) -> DataFrame:
     ship_package(rows.sparkSession)
     fields = [StructField(key, rows.schema[key].dataType) for key in keys]
     result = StructType([*fields, StructField(MATRIX, BinaryType())])
@@ -108,7 +121,7 @@ def _to_matrices(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Keye
 
 
 def _split_by_key(batch: pa.RecordBatch, keys: Sequence[str]) -> Keyed:
-    values = np.array([column.to_numpy() for column in batch.drop_columns(keys).columns], float).T
+    values = np.hstack([to_matrix(column) for column in batch.drop_columns(keys).columns])
     if not keys:
         yield (), values
         return

@@ -50,7 +50,9 @@ def validation_errors(cells: DataFrame, lead_days: int) -> DataFrame:
     )
 
 
-def with_actuals(saved: DataFrame, sales: DataFrame, universe: DataFrame, weeks: Weeks) -> DataFrame:
+def with_actuals(
+    saved: DataFrame, sales: DataFrame, universe: DataFrame, weeks: Weeks
+) -> DataFrame:
     """Adds ``actual1, actual2, ...`` to forecasts for ``weeks``; null for SKUs not listed."""
     actuals = listed_units_in_periods(sales, universe, week_periods(weeks, "actual"))
     return saved.join(actuals, "sku_id", "left")

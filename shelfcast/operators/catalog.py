@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.literals import each_of
+from shelfcast.functions.literals import repeated
 from shelfcast.operators.joins import lookup
 from shelfcast.sources.extracts import Extracts
 
@@ -38,19 +38,15 @@ def restrict(extracts: Extracts) -> Extracts:
     )
 
 
-def every_sku(universe: DataFrame, **repeat: Iterable[int | date]) -> DataFrame:
-    """The listed SKUs, repeated for all values of the further key columns given by keyword."""
-    wanted = universe.select("sku_id")
-    for column, values in repeat.items():
-        wanted = wanted.withColumn(column, each_of(values))
-    return wanted
-
-
 def for_every_sku(
     per_sku: DataFrame, universe: DataFrame, **repeat: Iterable[int | date]
 ) -> DataFrame:
-    """Aligns results with :func:`every_sku`: other SKUs vanish and absent ones get nulls."""
-    return every_sku(universe, **repeat).join(per_sku, ["sku_id", *repeat], "left")
+    """Aligns results with the universe: other SKUs vanish and absent ones appear with nulls.
+
+    Each keyword names a further key column and the values for which every SKU needs a row.
+    """
+    wanted = repeated(universe.select("sku_id"), **repeat)
+    return wanted.join(per_sku, wanted.columns, "left")
 
 
 def sku_segments(relation: DataFrame, goods: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def has_real_day(facts: DataFrame) -> Column:
     day = F.col("data_date")
     if _holds_days(facts, "data_date"):
         return day.isNotNull()
-    return day.isNotNull() & dates.is_real_day_key(day)
+    return day.isNotNull() & dates.is_real_day_key("data_date")
 
 
 def _in_any(column: str, ranges: Iterable[tuple[object, object]]) -> Column:
@@ -57,7 +57,7 @@ def dated(facts: DataFrame, *periods: Period) -> DataFrame:
     real = facts.where(has_real_day(facts))
     if _holds_days(facts, "data_date"):
         return real
-    return real.withColumn("data_date", dates.day_from_real_key(F.col("data_date")))
+    return real.withColumn("data_date", dates.day_from_real_key("data_date"))
 
 
 def undated(facts: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date
 from itertools import starmap
 
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions import dates
-from shelfcast.functions.literals import sql_literal
+from shelfcast.functions.literals import sql_literal, sql_rows
 from shelfcast.functions.numbers import total
 from shelfcast.operators.catalog import for_every_sku
 from shelfcast.operators.cleaning import dated
@@ -81,6 +81,26 @@ def listed_units_in_periods(
     return aligned.selectExpr("sku_id", *(f"coalesce({name}, 0) AS {name}" for name in periods))
 
 
+def with_units_around(
+    skus: DataFrame,
+    sales: DataFrame,
+    anchors: Iterable[date],
+    spans: Callable[[date], Mapping[str, Period]],
+) -> DataFrame:
+    """Repeats ``skus`` per ``anchor``, with their units in each of that anchor's named ``spans``.
+
+    As in :func:`sums_in_periods`, a span without sales rows gives null.
+    """
+    periods: dict[str, Period] = {}
+    per_anchor = []
+    for index, anchor in enumerate(anchors):
+        periods |= {f"{name}_{index}": period for name, period in spans(anchor).items()}
+        columns = {name: f"{name}_{index}" for name in spans(anchor)}
+        per_anchor.append({"anchor": sql_literal(anchor), **columns})
+    wide = skus.join(units_in_periods(sales, periods), "sku_id", "left")
+    return wide.select(*skus.columns, sql_rows(per_anchor))
+
+
 def series_of(facts: DataFrame, weeks: Weeks, key: str, measure: str) -> DataFrame:
     """Per ``key`` with facts in ``weeks``, the ``series``: an array of one sum per week, or 0."""
     return _as_series(sums_in_periods(facts, week_periods(weeks), key, measure))

@@ -38,7 +38,7 @@ def labels(sales: DataFrame, universe: DataFrame, schedule: Schedule, *phases: P
 
 @dataclass(frozen=True)
 class Examples:
-    """The label and the normalised features of every listed SKU at the anchors of some phases."""
+    """Every listed SKU at the anchors of some phases: ``sku_id, anchor, label_units, features``."""
 
     rows: DataFrame
     schedule: Schedule
@@ -49,11 +49,10 @@ class Examples:
         windows = schedule.windows(*phases)
         totals = features.restricted_totals(features.condense(extracts, windows), windows)
         labelled = labels(extracts.sales, extracts.universe, schedule, *phases)
-        rows = features.with_all_blocks(labelled, totals, windows)
-        return cls(features.normalize(rows, features.feature_names(windows.lengths)), schedule)
+        return cls(features.with_feature_vector(labelled, totals, windows), schedule)
 
     @property
-    def features(self) -> list[str]:
+    def feature_names(self) -> list[str]:
         return features.feature_names(self.schedule.window_weeks)
 
     def of(self, phase: Phase) -> DataFrame:
@@ -62,6 +61,11 @@ class Examples:
         horizon = dates.week_number(F.col("anchor"), anchors.start).alias("horizon")
         return self.rows.where(F.col("anchor").isin(anchors.starts)).select(horizon, "*")
 
+    def unpack(self, rows: DataFrame) -> DataFrame:
+        """Some of the examples with one named column per feature in place of the array."""
+        named = (f"get(features, {i}) AS {name}" for i, name in enumerate(self.feature_names))
+        return rows.selectExpr("* EXCEPT (features)", *named)
+
 
 @contextmanager
 def cached_examples(extracts: Extracts, schedule: Schedule, *phases: Phase) -> Iterator[Examples]:

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions import ratios
 from shelfcast.functions.numbers import cents, sums_of
-from shelfcast.operators.catalog import listed, restrict
+from shelfcast.operators.catalog import for_every_sku, listed, restrict
 from shelfcast.operators.cleaning import dated, with_prices, with_promotion_days
 from shelfcast.operators.joins import lookup
 from shelfcast.operators.windows import in_window, stretch_start, window_totals
-from shelfcast.periods import TrailingWindows
+from shelfcast.periods import Period, TrailingWindows
 from shelfcast.sources.extracts import Extracts
 from shelfcast.sources.schemas import CLICK_COLUMNS, PROMOTION_TIMES, TRAFFIC_COUNTS
 
@@ -96,8 +96,20 @@ def unknown_seasons(goods: DataFrame) -> DataFrame:
     return goods.where(~F.col("goods_season").isin(*SEASONS)).select("goods_id", "goods_season")
 
 
+def _goods_struct(weeks: int) -> str:
+    """A goods' values in one window."""
+    of = partial(in_window, weeks=weeks)
+    fields = [
+        "goods_season",
+        *(f"{of(name)} AS {name}" for name in ("goods_units", *TRAFFIC_COUNTS)),
+        f"{ratios.mean_price(of('offer_cents'), of('n_offer'))} AS offer_price",
+        f"{ratios.mean_price(of('usual_cents'), of('n_usual'))} AS usual_price",
+    ]
+    return f"struct({', '.join(fields)}) AS {of('goods')}"
+
+
 def goods_totals(sums: Extracts, windows: TrailingWindows) -> DataFrame:
-    """Units, traffic, promotion sums and season per anchor and goods.
+    """Season, units, traffic and mean offer prices per anchor and goods, one struct per window.
 
     ``sums`` come from :func:`condense`. A goods' units cover whichever SKUs those still hold, so
     restricting them to the universe changes the features of SKUs with unlisted siblings. The three
@@ -111,21 +123,14 @@ def goods_totals(sums: Extracts, windows: TrailingWindows) -> DataFrame:
     )
     per_stretch = stacked.groupBy("goods_id", "first_day", "last_day").agg(*sums_of(_GOODS_SUMS))
     totals = window_totals(per_stretch, ["goods_id"], _GOODS_SUMS, windows, "first_day", "last_day")
-    return totals.join(sums.goods.select("goods_id", "goods_season"), "goods_id", "left")
+    with_season = totals.join(sums.goods.select("goods_id", "goods_season"), "goods_id", "left")
+    return with_season.selectExpr("anchor", "goods_id", *map(_goods_struct, windows.lengths))
 
 
-def _goods_block(weeks: int) -> str:
-    """An aggregate that picks the values of the smallest goods an SKU sold under in a window."""
-    of = partial(in_window, weeks=weeks)
-    fields = [
-        "goods_id",
-        "goods_season",
-        *(f"{of(name)} AS {name}" for name in ("goods_units", *TRAFFIC_COUNTS)),
-        f"{ratios.mean_price(of('offer_cents'), of('n_offer'))} AS offer_price",
-        f"{ratios.mean_price(of('usual_cents'), of('n_usual'))} AS usual_price",
-    ]
-    sold_under = f"{of('n_rows')} > 0 AND goods_id IS NOT NULL"
-    return f"min(if({sold_under}, struct({', '.join(fields)}), NULL)) AS {of('goods')}"
+def _smallest_goods(weeks: int) -> Column:
+    """Picks the values of the smallest goods that an SKU sold under in one window."""
+    goods, n_rows = in_window("goods", weeks), in_window("n_rows", weeks)
+    return F.expr(f"min_by({goods}, if({n_rows} > 0, goods_id, NULL)) AS {goods}")
 
 
 def sku_totals(sales: DataFrame, goods: DataFrame, windows: TrailingWindows) -> DataFrame:
@@ -136,11 +141,8 @@ def sku_totals(sales: DataFrame, goods: DataFrame, windows: TrailingWindows) ->
     """
     per_goods = window_totals(sales, ["sku_id", "goods_id"], SALES_SUMS, windows)
     own_sums = sums_of(in_window(name, w) for w in windows.lengths for name in SALES_SUMS)
-    return (
-        lookup(per_goods, goods, ["anchor", "goods_id"])
-        .groupBy("sku_id", "anchor")
-        .agg(*own_sums, *(F.expr(_goods_block(weeks)) for weeks in windows.lengths))
-    )
+    paired = lookup(per_goods, goods, ["anchor", "goods_id"])
+    return paired.groupBy("sku_id", "anchor").agg(*own_sums, *map(_smallest_goods, windows.lengths))
 
 
 def listed_totals(extracts: Extracts, windows: TrailingWindows) -> DataFrame:
@@ -150,7 +152,10 @@ def listed_totals(extracts: Extracts, windows: TrailingWindows) -> DataFrame:
 
 
 def restricted_totals(sums: Extracts, windows: TrailingWindows) -> DataFrame:
-    """:func:`sku_totals` as the models see them: from condensed facts cut down to the universe."""
+    """:func:`sku_totals` as the models see them: from extracts cut down to the universe.
+
+    Cutting the ``sums`` of :func:`condense` gives the same as cutting the facts, from fewer rows.
+    """
     kept = restrict(sums)
     return sku_totals(kept.sales, goods_totals(kept, windows), windows)
 
@@ -187,7 +192,7 @@ BLOCK_FEATURES = tuple(formulas(weeks=1))
 
 
 def feature_names(window_weeks: Sequence[int]) -> list[str]:
-    """The columns of :func:`with_all_blocks`: one block after another, shortest window first."""
+    """The columns of :func:`all_blocks`: one block after another, shortest window first."""
     return [in_window(name, w) for w in sorted(set(window_weeks)) for name in BLOCK_FEATURES]
 
 
@@ -196,21 +201,37 @@ def one_block(weeks: int) -> list[str]:
     return [f"{formula} AS {name}" for name, formula in formulas(weeks).items()]
 
 
-def with_all_blocks(rows: DataFrame, totals: DataFrame, windows: TrailingWindows) -> DataFrame:
-    """Appends the features of all window lengths to ``rows``, which name an SKU and an anchor."""
-    blocks = (
+def all_blocks(windows: TrailingWindows) -> list[str]:
+    """Select items for the features of all window lengths side by side."""
+    return [
         f"{formula} AS {in_window(name, weeks)}"
         for weeks in windows.lengths
         for name, formula in formulas(weeks).items()
-    )
-    return rows.join(totals, ["sku_id", "anchor"], "left").selectExpr(*rows.columns, *blocks)
+    ]
+
 
+def wide_features(extracts: Extracts, windows: TrailingWindows) -> DataFrame:
+    """``anchor, sku_id`` and :func:`all_blocks` for every anchor and listed SKU."""
+    totals = listed_totals(extracts, windows)
+    rows = for_every_sku(totals, extracts.universe, anchor=windows.anchors)
+    return rows.selectExpr("anchor", "sku_id", *all_blocks(windows))
 
-def normalize(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Scales each row's ``features`` to Euclidean length 1. A row of zeros stays as it is."""
-    others = [column for column in rows.columns if column not in features]
-    squares = " + ".join(f"{name} * {name}" for name in features)
-    measured = rows.selectExpr("*", f"sqrt({squares}) AS _length")
-    return measured.selectExpr(
-        *others, *(f"if(_length = 0, 0D, {name} / _length) AS {name}" for name in features)
+
+def with_feature_vector(rows: DataFrame, totals: DataFrame, windows: TrailingWindows) -> DataFrame:
+    """Gives ``rows`` of ``sku_id, anchor`` their ``features``: all blocks as one array.
+
+    The array is scaled to Euclidean length 1 unless it is all zeros. Spark copies it as one run of
+    bytes, so the steps after this no longer pay for the number of features.
+    """
+    names, keys = feature_names(windows.lengths), ["sku_id", "anchor"]
+    squares = " + ".join(f"{name} * {name}" for name in names)
+    scaled = ", ".join(f"{name} * scale" for name in names)
+    vectors = (
+        totals.selectExpr(*keys, *all_blocks(windows))
+        .selectExpr("*", f"coalesce(try_divide(1, sqrt({squares})), 0) AS scale")
+        .selectExpr(*keys, f"array({scaled}) AS features")
     )
+    zeros = F.array_repeat(F.lit(0.0), len(names))
+    # Spark takes any array to hold one element, and would broadcast far more than it means to.
+    joined = rows.join(vectors.hint("merge"), keys, "left")
+    return joined.withColumn("features", F.coalesce("features", zeros))

@@ -7,9 +7,9 @@ a partition is never longer than the calendar.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from decimal import Decimal
+from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions import dates
@@ -23,8 +23,8 @@ from shelfcast.periods import Weeks
 from shelfcast.sources.workspace import materialize
 
 # The class limits of Syntetos, Boylan and Croston (2005).
-INTERVAL_LIMIT = Decimal("1.32")
-VARIATION_LIMIT = Decimal("0.49")
+INTERVAL_LIMIT = Fraction("1.32")
+VARIATION_LIMIT = Fraction("0.49")
 
 
 def weekly_quantiles(
@@ -42,11 +42,13 @@ def weekly_quantiles(
     )
 
 
-def demand_classes(sales: DataFrame, universe: DataFrame, weeks: Weeks) -> DataFrame:
-    """Smooth, erratic, intermittent or lumpy, by the wait between selling weeks and their size.
+def _below(numerator: Column, denominator: Column, limit: Fraction) -> Column:
+    """Compares in whole numbers, because quotients of small counts often hit a limit exactly."""
+    return numerator * limit.denominator < denominator * limit.numerator
 
-    The limits are compared in decimal arithmetic, because small whole numbers often hit them.
-    """
+
+def demand_classes(sales: DataFrame, universe: DataFrame, weeks: Weeks) -> DataFrame:
+    """Smooth, erratic, intermittent or lumpy, by the wait between selling weeks and their size."""
     units = F.col("units").cast("decimal(19,0)")
     sums = (
         weekly_units(sales, weeks)
@@ -61,8 +63,8 @@ def demand_classes(sales: DataFrame, universe: DataFrame, weeks: Weeks) -> DataF
     )
     count, squared_sum = F.col("selling_weeks"), F.col("squared_sum")
     spread = count * F.col("sum_of_squares") - squared_sum
-    frequent = F.col("span") < count * INTERVAL_LIMIT
-    steady = spread < squared_sum * VARIATION_LIMIT
+    frequent = _below(F.col("span"), count, INTERVAL_LIMIT)
+    steady = _below(spread, squared_sum, VARIATION_LIMIT)
     demand_class = (
         F.when(count.isNull(), "none")
         .when(frequent, F.when(steady, "smooth").otherwise("erratic"))
@@ -127,8 +129,8 @@ def with_gap_clicks(gaps: DataFrame, relation: DataFrame, traffic: DataFrame) ->
     columns = gaps.columns
     located = gaps.join(relation.select("sku_id", "goods_id"), "sku_id", "left")
     located = materialize(located.withColumn("gap_eve", F.date_sub("gap_start", 1)), "gaps")
-    ends = located.select(
-        "goods_id", F.explode(F.array("gap_eve", "gap_end")).alias("day"), F.lit(True).alias("asked")
+    ends = located.selectExpr(
+        "goods_id", "explode(array(gap_eve, gap_end)) AS day", "true AS asked"
     )
     clicks = dated(traffic).select("goods_id", F.col("data_date").alias("day"), "goods_click")
     so_far = Window.partitionBy("goods_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
@@ -141,6 +143,7 @@ def with_gap_clicks(gaps: DataFrame, relation: DataFrame, traffic: DataFrame) ->
         .drop("asked")
     )
     for end in ("gap_eve", "gap_end"):
-        located = located.join(running.toDF("goods_id", end, f"by_{end}"), ["goods_id", end], "left")
+        keys = ["goods_id", end]
+        located = located.join(running.toDF(*keys, f"by_{end}"), keys, "left")
     gap_clicks = F.coalesce(F.col("by_gap_end") - F.col("by_gap_eve"), F.lit(0))
     return located.select(*columns, gap_clicks.alias("gap_clicks"))

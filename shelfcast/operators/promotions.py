@@ -46,10 +46,9 @@ def window_means(promotions: DataFrame, windows: TrailingWindows) -> DataFrame:
         "shop_price_mean": usual_price,
         "promote_discount_mean": ratios.discount_ratio(offer_price, usual_price),
     }
-    return (
-        totals.select("anchor", "goods_id", per_length)
-        .where(F.col("n_promotions") > 0)
-        .selectExpr("anchor", "window_weeks", "goods_id", "n_promotions", *ratios.zero_filled(means))
+    rows = totals.select("anchor", "goods_id", per_length).where(F.col("n_promotions") > 0)
+    return rows.selectExpr(
+        "anchor", "window_weeks", "goods_id", "n_promotions", *ratios.zero_filled(means)
     )
 
 
@@ -111,7 +110,8 @@ def with_offers(sales: DataFrame, promotions: DataFrame) -> DataFrame:
     """Every dated sale with the number of promotions in force and the best price on offer."""
     columns = ["data_date", "goods_id", "sku_id", "goods_num", "goods_price"]
     rows = with_prices(dated(sales).select(columns), ["goods_price"])
-    offers = _offers_by_day(promotions, _ranges_sold(sales))
+    # Size estimates miss the expansion into days, so Spark would broadcast more than it means to.
+    offers = _offers_by_day(promotions, _ranges_sold(sales)).hint("merge")
     return lookup(rows, offers, ["goods_id", "data_date"]).select(
         *columns,
         or_zero("active_promotions").alias("active_promotions"),

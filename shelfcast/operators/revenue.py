@@ -84,5 +84,9 @@ def price_elasticity(sales: DataFrame, segments: DataFrame) -> DataFrame:
         per_sku.where(F.col("n_rows") > 0)
         .join(segments, "sku_id", "left")
         .groupBy("category_id")
-        .agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_skus"), slope.alias("elasticity"))
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.count("*").alias("n_skus"),
+            slope.alias("elasticity"),
+        )
     )

@@ -23,7 +23,9 @@ _QUANTILE_ACCURACY = 1000
 _TRACKED_PER_FREQUENT_ITEM = 50
 
 
-def quantiles(rows: DataFrame, keys: Sequence[str], value: Column, percents: Sequence[int]):
+def quantiles(
+    rows: DataFrame, keys: Sequence[str], value: Column, percents: Sequence[int]
+) -> DataFrame:
     """``keys, percent_point, n_values, estimate``. Each estimate is one of the non-null values."""
     fractions = [percent / 100 for percent in percents]
     groups = rows.groupBy(*keys).agg(

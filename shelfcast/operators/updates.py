@@ -18,7 +18,7 @@ _PRECEDENCE = ("received_at", "update_id")
 
 def sales_month() -> Column:
     """The month of a raw ``data_date``, by which tables of sales and updates are partitioned."""
-    return dates.month_start(dates.day_from_key(F.col("data_date")))
+    return dates.month_start(dates.day_from_key("data_date"))
 
 
 def _fault(updates: DataFrame) -> Column:

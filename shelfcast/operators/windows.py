@@ -20,8 +20,9 @@ from shelfcast.periods import Period, TrailingWindows, boundaries_of
 def stretch_start(day: Column | str, periods: Iterable[Period]) -> Column:
     """The first day of ``day``'s stretch. It lies in exactly the same ``periods`` as ``day``."""
     boundaries = boundaries_of(periods)
-    days_into_stretch = (n for start, end in pairwise(boundaries) for n in range((end - start).days))
-    offset = F.get(array_of(days_into_stretch), F.datediff(day, F.lit(boundaries[0])))
+    lengths = ((end - start).days for start, end in pairwise(boundaries))
+    days_into_stretch = array_of(offset for length in lengths for offset in range(length))
+    offset = F.get(days_into_stretch, F.datediff(day, F.lit(boundaries[0])))
     return F.date_sub(day, F.coalesce(offset, F.lit(0)))
 
 

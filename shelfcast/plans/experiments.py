@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.models import challengers, cold_start, huber, linear
+from shelfcast.models import challengers, cold_start, huber, ridge
 from shelfcast.operators.catalog import sku_segments
 from shelfcast.operators.examples import LABEL, Examples, cached_examples
 from shelfcast.schedule import DEFAULT_SCHEDULE, Phase, Schedule
@@ -23,7 +23,7 @@ def robust_horizon_models(
     """Fit the linear models so that errors above ``threshold`` units count only linearly."""
     examples = Examples.build(Extracts.read(spark, input_dir), schedule, Phase.TRAIN)
     rows = examples.of(Phase.TRAIN)
-    return huber.fit_horizons(rows, examples.features, LABEL, threshold, penalty)
+    return huber.fit_horizons(rows, len(examples.feature_names), LABEL, threshold, penalty)
 
 
 def ridge_model_selection(
@@ -41,8 +41,8 @@ def ridge_model_selection(
     output = output_folder(spark, output_dir, "ridge_model_selection")
     extracts = Extracts.read(spark, input_dir)
     with cached_examples(extracts, schedule, Phase.TRAIN, Phase.VALIDATE) as examples:
-        models = save_table(linear.fit_ridge_path(examples, exponents), output / "ridge_models")
-        return materialize(linear.compare_penalties(examples, models), "ridge")
+        models = save_table(ridge.fit_path(examples, exponents), output / "ridge_models")
+        return materialize(ridge.compare_penalties(examples, models), "ridge")
 
 
 def category_models(
@@ -63,8 +63,8 @@ def category_models(
     categories = sku_segments(extracts.relation, extracts.goods).select("sku_id", "category_id")
     with cached(built.rows.join(categories, "sku_id", "left")) as rows:
         examples = Examples(rows, schedule)
-        models = save_table(linear.fit_categories(examples, penalty), output / "category_models")
-        return materialize(linear.validate_categories(examples, models), "categories")
+        models = save_table(ridge.fit_categories(examples, penalty), output / "category_models")
+        return materialize(ridge.validate_categories(examples, models), "categories")
 
 
 def nonlinear_forecast(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.models import diagnostics
 from shelfcast.operators import features, promotions, traffic
-from shelfcast.operators.catalog import every_sku, for_every_sku
+from shelfcast.operators.catalog import for_every_sku
 from shelfcast.operators.demand import weekly_series
 from shelfcast.operators.examples import Examples, cached_examples
 from shelfcast.periods import TrailingWindows, Weeks
@@ -55,9 +55,7 @@ def multi_window_features(
     spark: SparkSession, input_dir: str, *, schedule: Schedule = DEFAULT_SCHEDULE
 ) -> DataFrame:
     """Build every listed SKU's features for all window lengths at all anchors of the schedule."""
-    extracts, windows = Extracts.read(spark, input_dir), schedule.windows(*Phase)
-    rows = every_sku(extracts.universe, anchor=windows.anchors).select("anchor", "sku_id")
-    return features.with_all_blocks(rows, features.listed_totals(extracts, windows), windows)
+    return features.wide_features(Extracts.read(spark, input_dir), schedule.windows(*Phase))
 
 
 def training_set(
@@ -67,7 +65,8 @@ def training_set(
 
     The extracts are first cut down to the listed SKUs and their goods.
     """
-    return Examples.build(Extracts.read(spark, input_dir), schedule, Phase.TRAIN).of(Phase.TRAIN)
+    examples = Examples.build(Extracts.read(spark, input_dir), schedule, Phase.TRAIN)
+    return examples.unpack(examples.of(Phase.TRAIN))
 
 
 def feature_backfill(
@@ -80,7 +79,7 @@ def feature_backfill(
     anchors_per_commit: int = 32,
     rebuild: bool = False,
 ) -> DataFrame:
-    """Fill the stored table ``features`` for weekly anchors, for the listed SKUs that sold.
+    """Fill the stored table ``features_<weeks>_weeks`` for the listed SKUs that sold.
 
     Anchors that the table has are skipped, so a stopped backfill carries on from its last commit.
     With ``rebuild`` the given anchors are replaced and all others stay.
@@ -97,7 +96,9 @@ def feature_backfill(
     return table.read([str(anchor) for anchor in anchors.starts])
 
 
-def weekly_labels(spark: SparkSession, input_dir: str, *, weeks: Weeks = HISTORY_WEEKS) -> DataFrame:
+def weekly_labels(
+    spark: SparkSession, input_dir: str, *, weeks: Weeks = HISTORY_WEEKS
+) -> DataFrame:
     """Give every listed SKU's units in every week, 0 where it sold nothing."""
     series = weekly_series(*read_tables(spark, input_dir, SALES, UNIVERSE), weeks)
     cells = series.select("sku_id", F.posexplode("series").alias("weeks_before", "goods_num"))

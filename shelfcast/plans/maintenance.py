@@ -31,7 +31,9 @@ def _usable_updates(spark: SparkSession, input_dir: str, output: Location) -> Da
     return updates.usable(delivered)
 
 
-def merge_sales_updates(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_sales_updates(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Apply late, corrected and withdrawn sales to the stored table ``sales_ledger``.
 
     Only months with updates are rewritten. Updates that cannot be used are kept in
@@ -45,7 +47,9 @@ def merge_sales_updates(spark: SparkSession, input_dir: str, output_dir: str | N
     return updates.current_sales(ledger.read())
 
 
-def refresh_weekly_units(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def refresh_weekly_units(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Bring the stored table ``weekly_units`` up to date after sales corrections.
 
     Only weeks that the delivered updates touch are recomputed, from the sales and all updates seen
@@ -61,7 +65,7 @@ def refresh_weekly_units(spark: SparkSession, input_dir: str, output_dir: str |
     winning = StoredTable(output / "winning_updates", updates.sales_month())
     winning.merge(delivered, updates.winners)
 
-    week = dates.week_start(dates.day_from_key(F.col("data_date")), WEEK_ORIGIN)
+    week = dates.week_start(dates.day_from_key("data_date"), WEEK_ORIGIN)
     touched = weekly.partitions_of(delivered.select(week.alias("week_start")))
     before = weekly.read(touched)
     if touched:

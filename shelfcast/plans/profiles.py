@@ -153,6 +153,8 @@ def approx_sales_quantiles(
     return sketches.monthly_sales_quantiles(read_table(spark, input_dir, SALES), percents)
 
 
-def approx_top_goods(spark: SparkSession, input_dir: str, *, least_share: float = 0.01) -> DataFrame:
+def approx_top_goods(
+    spark: SparkSession, input_dir: str, *, least_share: float = 0.01
+) -> DataFrame:
     """Find the goods that take a large share of each month's sales rows."""
     return sketches.frequent_goods(read_table(spark, input_dir, SALES), least_share)

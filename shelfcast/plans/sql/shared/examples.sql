@@ -1,6 +1,7 @@
 -- Labels and normalised features at the caller's anchors(phase, horizon, anchor).
 WITH windows AS (
-    SELECT DISTINCT anchor, weeks::INT AS weeks, true AS restricted FROM anchors, range(5, 9) AS t(weeks)
+    SELECT DISTINCT anchor, weeks::INT AS weeks, true AS restricted
+    FROM anchors, range(5, 9) AS t(weeks)
 ), measured AS (
     SELECT *, sqrt(list_sum([x * x FOR x IN list_value(*COLUMNS('_window_size_'))])) AS length
     FROM ${wide_features}

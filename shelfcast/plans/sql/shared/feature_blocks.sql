@@ -26,12 +26,14 @@ WITH sold AS (
     WHERE NOT restricted OR goods_id IN ${listed_goods}
 ), blocks AS (
     SELECT anchor, weeks, sku_id, n_rows IS NOT NULL AS has_sales,
-           mean_units AS goods_num_mean, paid AS goods_price_mean, listed AS orginal_shop_price_mean,
+           mean_units AS goods_num_mean, paid AS goods_price_mean,
+           listed AS orginal_shop_price_mean,
            paid / nullif(listed + 0.001, 0) AS sku_discount,
            units AS sku_num, goods_units AS goods_num,
            units / nullif(goods_units, 0) AS sku_sale_percent_in_goods,
            offer AS promote_price_mean, offer / nullif(usual + 0.001, 0) AS promote_discount_mean,
-           page AS goods_click, cart AS cart_click, favourite AS favorites_click, buyers AS sales_uv,
+           page AS goods_click, cart AS cart_click, favourite AS favorites_click,
+           buyers AS sales_uv,
            page + cart + favourite AS total_click,
            page / nullif(total_click, 0) AS goods_click_percent,
            cart / nullif(total_click, 0) AS goods_cart_click_percent,

@@ -1,5 +1,6 @@
 SELECT run_id, count(DISTINCT sku_id) AS row_count,
-       (SELECT count(*) FROM submit_example) - count(DISTINCT sku_id) FILTER (listed) AS missing_skus,
+       (SELECT count(*) FROM submit_example) - count(DISTINCT sku_id) FILTER (listed)
+           AS missing_skus,
        count(DISTINCT sku_id) FILTER (NOT listed) AS unlisted_skus,
        count(*) FILTER (x IS NULL OR isnan(x)) AS missing_values,
        count(*) FILTER (isinf(x)) AS infinite_values,

@@ -111,7 +111,7 @@ def format_price(spark: SparkSession, input_dir: str) -> DataFrame:
 def date_key_convert(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show the day that each raw day key of the sales names, and that day's key."""
     keys = read_table(spark, input_dir, SALES).groupBy("data_date").count()
-    days = keys.withColumn("day", dates.day_from_key(F.col("data_date")))
+    days = keys.withColumn("day", dates.day_from_key("data_date"))
     return days.withColumn("day_key", dates.key_from_day(F.col("day")))
 
 
@@ -308,9 +308,8 @@ def rename_columns(
     spark: SparkSession, input_dir: str, *, anchor: date = _ANCHOR, weeks: int = _WEEKS
 ) -> DataFrame:
     """Give one window's features under the names that they have in the models."""
-    extracts, window = Extracts.read(spark, input_dir), TrailingWindows.at([anchor], [weeks])
-    rows = catalog.every_sku(extracts.universe, anchor=window.anchors)
-    return features.with_all_blocks(rows, features.listed_totals(extracts, window), window)
+    window = TrailingWindows.at([anchor], [weeks])
+    return features.wide_features(Extracts.read(spark, input_dir), window)
 
 
 # Models
@@ -328,7 +327,7 @@ def l2_normalize(
 ) -> DataFrame:
     """Give the normalised features that the models are applied to at the prediction anchors."""
     built = examples.Examples.build(Extracts.read(spark, input_dir), schedule, Phase.PREDICT)
-    return built.of(Phase.PREDICT).drop(examples.LABEL)
+    return built.unpack(built.of(Phase.PREDICT)).drop(examples.LABEL)
 
 
 def ols_fit(
@@ -337,7 +336,7 @@ def ols_fit(
     """Fit the model of the first training anchor alone and list its coefficients by name."""
     extracts = Extracts.read(spark, input_dir)
     built = examples.Examples.build(extracts, replace(schedule, horizons=1), Phase.TRAIN)
-    terms = F.lit(["intercept", *built.features])
+    terms = F.lit(["intercept", *built.feature_names])
     weights = F.map_from_arrays(terms, F.array_prepend("coef", F.col("intercept")))
     return linear.fit_horizons(built).select(F.explode(weights).alias("term", "weight"))
 
@@ -349,14 +348,16 @@ def ols_predict(
     extracts = Extracts.read(spark, input_dir)
     with examples.cached_examples(extracts, schedule, Phase.TRAIN, Phase.PREDICT) as built:
         models = materialize(linear.fit_horizons(built), "models")
-        scored = linear.predict(built.of(Phase.PREDICT), models, built.features)
+        scored = linear.predict(built.of(Phase.PREDICT), models, len(built.feature_names))
         return materialize(scored.select("horizon", "sku_id", "prediction"), "predictions")
 
 
 # Saved forecasts
 
 
-def _map_weeks(spark: SparkSession, input_dir: str, change: Callable[[Column], Column]):
+def _map_weeks(
+    spark: SparkSession, input_dir: str, change: Callable[[Column], Column]
+) -> DataFrame:
     saved = read_table(spark, input_dir, SAVED_FORECASTS)
     return saved.withColumns({week: change(F.col(week)) for week in forecasts.weeks_of(saved)})
 

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,11 @@ from shelfcast.sources.files import Location
 
 logger = logging.getLogger(__name__)
 
+# Without this, a cached result keeps all shuffle partitions, however empty, for every pass.
+_COALESCE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
+_changing_settings = Lock()
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -53,10 +59,22 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
 
 
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    with _changing_settings:
+        previous = spark.conf.get(key)
+        spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(key, previous)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keeps ``rows`` on the executors for several passes; lost blocks are recomputed."""
-    rows.persist()
+    with _setting(rows.sparkSession, _COALESCE_CACHED_PARTITIONS, "true"):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         session_builder()
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
@@ -48,6 +49,12 @@ def tiny_shop(tmp_path_factory) -> str:
     return shops.write(tmp_path_factory.mktemp("tiny"), **shops.TINY_TABLES)
 
 
+@pytest.fixture(scope="session")
+def new_shop(tmp_path_factory) -> str:
+    """Lists SKUs, but has no other rows yet."""
+    return shops.write(tmp_path_factory.mktemp("new"), submit_example=[("K1",), ("K2",)])
+
+
 @pytest.fixture
 def configure(spark):
     """Changes session settings for one test."""

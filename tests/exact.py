@@ -15,7 +15,8 @@ HORIZONS = range(1, 6)
 _EXAMPLES = """
 WITH anchors AS ${schedule_anchors}
 SELECT e.*, coalesce(category_id, -1) AS category
-FROM ${examples} AS e LEFT JOIN goods_sku_relation USING (sku_id) LEFT JOIN goodsinfo USING (goods_id)
+FROM ${examples} AS e
+LEFT JOIN goods_sku_relation USING (sku_id) LEFT JOIN goodsinfo USING (goods_id)
 """
 
 

@@ -63,8 +63,8 @@ def add_part(folder: Path, name: str, rows: list[tuple]) -> None:
     schema = pa.schema(SCHEMAS[name])
     parts = folder / f"{name}.parquet"
     parts.mkdir(parents=True, exist_ok=True)
-    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
-    pq.write_table(table, parts / "_arriving")
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), parts / "_arriving")
     (parts / "_arriving").rename(parts / f"part-{len(list(parts.iterdir()))}.parquet")
 
 
@@ -171,7 +171,8 @@ TRAFFIC_FILES = {
 
 ODD_DAYS = [None, 0, -20171201, 201712, 20171131, 20171200, 20180229, 20171301, 99999999]
 _STRAY_DAYS = [19700101, 20160229, 20170228, 20991231]
-_ODD_PRICES = [None, "", "n/a", "NaN", "0", "-3.005", " 2.675 ", "1,200.5", "1 200.50", "7\n", "9" * 40]
+_UNREADABLE_PRICES = [None, "", "n/a", "NaN", "1 200.50", "7\n", "9" * 40]
+_ODD_PRICES = [*_UNREADABLE_PRICES, "0", "-3.005", " 2.675 ", "1,200.5"]
 _ODD_TIMES = [None, "", "0000-00-00", "2017/12/05", "2018-02-30", " 2017-12-05", "2099-12-31"]
 _ODD_TITLES = [None, "", " padded ", 'a "b", c', "back\\", "two\nlines", "cr\r\nlf", "#頭巾"]
 _ODD_FORECASTS = [None, float("nan"), float("inf"), float("-inf"), -1.5, 0.0, 500.0]
@@ -179,7 +180,7 @@ _ODD_FORECASTS = [None, float("nan"), float("inf"), float("-inf"), -1.5, 0.0, 50
 
 def archived(files: dict[str, list[str]]) -> list[tuple]:
     """The files as rows of a line archive, out of order and with gaps in the numbering."""
-    rows = [(name, 5 + 2 * n, line) for name, lines in files.items() for n, line in enumerate(lines)]
+    rows = [(name, 5 + 2 * n, line) for name in files for n, line in enumerate(files[name])]
     return rows[::-1]
 
 
@@ -253,7 +254,9 @@ class _AwkwardShop:
         return {
             "submit_example": [(sku,) for n, sku in enumerate(self.skus) if n % 7 not in (2, 5)],
             "goods_sku_relation": [
-                (sku, self.or_odd(goods, [None])) for sku, goods in self.goods_of.items() if sku != "K3"
+                (sku, self.or_odd(goods, [None]))
+                for sku, goods in self.goods_of.items()
+                if sku != "K3"
             ],
             "goodsale": sales,
             "goodsdaily": self.with_copies([self.visit() for _ in range(3000)]),

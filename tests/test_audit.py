@@ -27,7 +27,7 @@ def test_wide_statistics_are_the_numbers_behind_the_envelope(spark, awkward_shop
     assert_same_table(wide.select(narrow.columns), narrow)
 
 
-def test_audit_of_a_forecast_file_scores_each_week_against_its_own_sales(spark, tiny_shop, tmp_path):
+def test_each_week_of_a_forecast_file_is_scored_on_its_own_sales(spark, tiny_shop, tmp_path):
     content = "week2,sku_id,week1\n90,K1,4\n0.5,K3,5\n7,K9,7\n"
     original = tmp_path / "submit_20171220_080000.csv"
     original.write_text(content)
@@ -47,7 +47,7 @@ def test_audit_of_a_forecast_file_scores_each_week_against_its_own_sales(spark,
     assert headers == {"sku_id,week1,week2"}
     assert [line[:10] for line in lines] == ["K1,4.0,17.", "K3,0.99891", "K9,7.0,7.0"]
     with pytest.raises(ValueError, match="under audit"):
-        audit.audit_forecast(spark, tiny_shop, str(tmp_path), forecast_file=str(capped), weeks=weeks)
+        audit.audit_forecast(spark, tiny_shop, str(tmp_path), forecast_file=str(capped))
 
 
 def test_capping_twice_changes_nothing(spark, awkward_shop, tmp_path):

@@ -34,12 +34,13 @@ def test_only_keys_of_calendar_days_are_read(spark):
     keys = [year * 10_000 + rest for year in years for rest in range(1400)]
     keys += [None, 0, -20170101, 201712, 2**31 - 1, -(2**31)]
     expected = list(map(python_day, keys))
-    assert evaluate(spark, dates.day_from_key, keys, "int") == expected
+    assert evaluate(spark, lambda _: dates.day_from_key("value"), keys, "int") == expected
     assert evaluate(spark, dates.day_from_text, map(str, keys)) == expected
 
 
 def test_day_text_must_be_exact(spark):
-    texts = ["20171205", " 20171205", "20171205\n", "2017-12-05", "201712051", "２０１７１２０５", "", None]
+    texts = ["20171205", " 20171205", "20171205\n", "2017-12-05", "201712051"]
+    texts += ["２０１７１２０５", "", None]
     assert evaluate(spark, dates.day_from_text, texts) == [date(2017, 12, 5)] + [None] * 7
 
 
@@ -63,7 +64,7 @@ def test_prices(spark):
         "9" * 15 + ".995": "1" + "0" * 15 + ".00",
     }
     assert evaluate(spark, numbers.parse_price, readable) == list(map(Decimal, readable.values()))
-    written = evaluate(spark, lambda text: numbers.format_price(numbers.parse_price(text)), readable)
+    written = evaluate(spark, lambda raw: numbers.format_price(numbers.parse_price(raw)), readable)
     assert written == list(readable.values())
     unreadable = [None, "", "NaN", "1 200.50", "1e3", ".5", "5.", "\t1", "1\n", "9" * 16, "٣"]
     assert set(evaluate(spark, numbers.parse_price, unreadable)) == {None}

@@ -25,8 +25,8 @@ def test_grouped_least_squares_with_dependent_and_constant_columns(spark, monkey
     rows = rows.assign(both=rows.a + rows.b, constant=0.1, group=[0] * 397 + [1, 1, 2])
     names = ["a", "b", "both", "constant"]
     monkeypatch.setattr(matrices, "_FAN_IN", 2)
-    scattered = spark.createDataFrame(rows).repartition(8)
-    models = by_key(least_squares.fit(scattered, ["group"], names, "y"), "group")
+    scattered = spark.createDataFrame(rows).repartition(8).withColumn("features", F.array(*names))
+    models = by_key(least_squares.fit(scattered, ["group"], "y"), "group")
     for group, own in rows.groupby("group"):
         centred = (own - own.mean()).assign(constant=0)
         shortest = np.linalg.lstsq(centred[names], centred.y, rcond=1e-10)[0]
@@ -39,19 +39,21 @@ def test_grouped_least_squares_with_dependent_and_constant_columns(spark, monkey
 def test_models_reach_their_rows_with_or_without_a_broadcast(spark, monkeypatch, configure, limit):
     monkeypatch.setattr(linear, "MAX_BROADCAST_COEFFICIENTS", limit)
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
-    rows = spark.createDataFrame([(1, 2.0), (None, 3.0)], "kind int, x double")
+    rows = spark.createDataFrame([(1, [2.0]), (None, [3.0])], "kind int, features array<double>")
     models = spark.createDataFrame(
         [(1, 1.0, [10.0]), (None, 1.0, [-1.0])], "kind int, intercept double, coef array<double>"
     )
-    scored = linear.predict(rows, models, ["x"], ["kind"])
+    scored = linear.predict(rows, models, 1, ["kind"])
     assert set(map(tuple, scored.collect())) == {(1, 21, 21), (None, -2, 0)}
 
 
 def test_ridge_selection(spark, awkward_shop):
-    result = by_key(experiments.ridge_model_selection(spark, awkward_shop), "horizon", "penalty_exponent")
+    selection = experiments.ridge_model_selection(spark, awkward_shop)
+    result = by_key(selection, "horizon", "penalty_exponent")
     assert len(result) == 35
     for (horizon, exponent), row in result.items():
-        train, held_out = (exact.examples(awkward_shop, at, horizon) for at in ("train", "validate"))
+        train = exact.examples(awkward_shop, "train", horizon)
+        held_out = exact.examples(awkward_shop, "validate", horizon)
         fitted = exact.predictions(train, train, 10.0**exponent)
         forecast = exact.forecasts(awkward_shop, "validate", horizon, 10.0**exponent)
         assert row.train_mse == pytest.approx(exact.mse(fitted, train.label_units))
@@ -86,7 +88,8 @@ def assert_least_huber_loss(model, x, y):
         weighted = design.T / np.maximum(np.abs(y - design @ weights), 1)
         weights = np.linalg.solve(weighted @ design + ridge, weighted @ y)
     assert model.n_skus == len(y)
-    assert model.objective == pytest.approx(huber_objective(x, y, np.r_[model.intercept, model.coef]))
+    returned = np.r_[model.intercept, model.coef]
+    assert model.objective == pytest.approx(huber_objective(x, y, returned))
     assert model.objective <= huber_objective(x, y, weights) * 1.0002
 
 
@@ -101,8 +104,8 @@ def test_robust_fit_when_nearly_every_row_is_an_outlier(spark):
     random = np.random.default_rng(2)
     x = random.uniform(size=(300, 2))
     y = 500 + x @ [200, -80] + 40 * random.standard_cauchy(300)
-    rows = spark.createDataFrame(pd.DataFrame({"horizon": 1, "a": x[:, 0], "b": x[:, 1], "y": y}))
-    assert_least_huber_loss(huber.fit_horizons(rows, ["a", "b"], "y", 1.0, 1e-4).first(), x, y)
+    rows = spark.createDataFrame(pd.DataFrame({"horizon": 1, "features": x.tolist(), "y": y}))
+    assert_least_huber_loss(huber.fit_horizons(rows, 2, "y", 1.0, 1e-4).first(), x, y)
 
 
 def test_collinearity(spark, tiny_shop):
@@ -182,7 +185,8 @@ def test_blend_weights_are_the_best_possible(errors):
 def test_blend_of_saved_runs(spark, awkward_shop):
     statement = """
         SELECT r.run_id, u.sku_id, u.horizon, coalesce(forecast, 0) - u.actual AS error
-        FROM (SELECT sku_id, horizon, coalesce(sum(goods_num) FILTER (day - anchor BETWEEN 38 AND 44), 0)
+        FROM (SELECT sku_id, horizon,
+                     coalesce(sum(goods_num) FILTER (day - anchor BETWEEN 38 AND 44), 0)
               FROM ${listed_sales}, ${schedule_anchors} WHERE phase = 'train'
               GROUP BY ALL) AS u(sku_id, horizon, actual)
         JOIN (SELECT DISTINCT run_id FROM saved_forecasts) AS r ON true
