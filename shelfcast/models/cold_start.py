@@ -1,9 +1,9 @@
 """Forecasts for *cold* SKUs: listed ones without a sales row in the longest feature window.
 
-Their features are all zero, so the linear models give them all the same forecast. Yet a variant
-whose siblings sell well, a goods that has not been launched and one that has died out have very
-different prospects. A cold SKU's forecast is what cold SKUs in the same situation went on to sell
-at the training anchors, with small groups shrunk towards the broader group that they belong to.
+Their features are all zero, so the linear models give them all the same forecast. Yet a variant of
+a goods that sells and draws clicks, a goods that has not been launched and one that has died out
+have very different prospects. A cold SKU's forecast is what cold SKUs in the same situation went on
+to sell at the training anchors, with small groups shrunk towards the broader group around them.
 """
 
 from __future__ import annotations
@@ -17,26 +17,48 @@ from shelfcast.functions import dates
 from shelfcast.functions.numbers import not_negative, or_zero, total
 from shelfcast.operators.catalog import known_skus, sku_segments
 from shelfcast.operators.demand import with_units_around
+from shelfcast.operators.features import traffic_sums
 from shelfcast.operators.joins import lookup
-from shelfcast.periods import Period
+from shelfcast.operators.windows import in_window, window_totals
+from shelfcast.periods import Period, TrailingWindows
 from shelfcast.schedule import Phase, Schedule
 from shelfcast.sources.extracts import Extracts
 from shelfcast.sources.workspace import materialize
 
+_FAMILY_KEY = ["goods_id", "anchor"]
+
 # An SKU or goods that sold nothing in this many weeks counts as not launched.
 _LOOKBACK_WEEKS = 52
 
-# Ever narrower groups of SKUs in a like situation.
+# Ever narrower groups of SKUs with like prospects.
 _PEER_GROUPS = (
     ("situation",),
-    ("situation", "sibling_band"),
-    ("situation", "sibling_band", "goods_season", "category_id"),
+    ("situation", "click_band"),
+    ("situation", "click_band", "sibling_band"),
+    ("situation", "click_band", "sibling_band", "goods_season", "category_id"),
 )
 
 
+def _families(members: DataFrame, traffic: DataFrame, windows: TrailingWindows) -> DataFrame:
+    """Per anchor and goods: its SKUs that sell or ever sold, and their mean units and clicks."""
+    last_week = TrailingWindows.at(windows.anchors, [1])
+    sums = traffic_sums(traffic, last_week)
+    clicks = window_totals(sums, ["goods_id"], ["goods_click"], last_week)
+    sibling_weeks = (F.count("*") - 1) * max(windows.lengths)
+    families = members.groupBy(_FAMILY_KEY).agg(
+        F.count("*").alias("size"),
+        F.count("recent").alias("selling"),
+        F.count("ever").alias("launched"),
+        F.try_divide(total("recent"), sibling_weeks).alias("sibling_units"),
+    )
+    clicks_per_sku = F.col(in_window("goods_click", 1)) / F.col("size")
+    return families.join(clicks, _FAMILY_KEY, "left").withColumn("clicks", clicks_per_sku)
+
+
 def cold_skus(extracts: Extracts, schedule: Schedule, *phases: Phase) -> DataFrame:
-    """Per anchor and cold SKU: its ``situation``, its siblings' weekly units and its ``actual``."""
-    window_weeks = max(schedule.window_weeks)
+    """Per anchor and cold SKU: the columns of its peer groups, and its ``actual`` units."""
+    windows = schedule.windows(*phases)
+    window_weeks = max(windows.lengths)
 
     def spans(anchor: date) -> dict[str, Period]:
         return {
@@ -46,28 +68,25 @@ def cold_skus(extracts: Extracts, schedule: Schedule, *phases: Phase) -> DataFra
         }
 
     skus = known_skus(sku_segments(extracts.relation, extracts.goods), extracts.universe)
-    members = with_units_around(skus, extracts.sales, schedule.windows(*phases).anchors, spans)
-    families = members.groupBy("goods_id", "anchor").agg(
-        F.count("recent").alias("selling"),
-        F.count("ever").alias("launched"),
-        F.try_divide(total("recent"), (F.count("*") - 1) * window_weeks).alias("sibling_units"),
-    )
+    members = with_units_around(skus, extracts.sales, windows.anchors, spans)
     situation = (
         F.when((F.col("selling") > 0) & F.col("ever").isNull(), "new_variant")
         .when(F.col("selling") > 0, "paused_variant")
         .when((F.col("launched") > 0) | F.col("ever").isNotNull(), "dormant_goods")
         .otherwise("new_goods")
     )
-    sibling_units = not_negative(or_zero("sibling_units"))
+    sibling_units, clicks = (not_negative(or_zero(name)) for name in ("sibling_units", "clicks"))
     cold = members.where(F.col("listed") & F.col("recent").isNull())
-    return lookup(cold, families, ["goods_id", "anchor"]).select(
+    return lookup(cold, _families(members, extracts.traffic, windows), _FAMILY_KEY).select(
         "anchor",
         "sku_id",
         "goods_season",
         "category_id",
         situation.alias("situation"),
         sibling_units.alias("sibling_weekly_units"),
+        clicks.alias("weekly_clicks_per_sku"),
         F.floor(F.log2(1 + sibling_units * window_weeks)).alias("sibling_band"),
+        F.ceil(F.log(4.0, 1 + clicks)).alias("click_band"),
         or_zero("actual").alias("actual"),
     )
 
@@ -95,6 +114,7 @@ def forecast(extracts: Extracts, schedule: Schedule, phase: Phase, prior_skus: i
         F.date_add("anchor", schedule.lead_days - 7).alias("week_start"),
         "situation",
         "sibling_weekly_units",
+        "weekly_clicks_per_sku",
         "forecast",
         "actual",
     )

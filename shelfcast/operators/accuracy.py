@@ -130,6 +130,21 @@ def errors_by(cells: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def leaderboard(cells: DataFrame) -> DataFrame:
+    """Per ``method``: its ``total_mse`` over the anchors, its ``mae`` and its relative ``bias``."""
+    sold = F.sum("actual_units")
+    return (
+        errors_by(cells, "method", "anchor")
+        .groupBy("method")
+        .agg(
+            F.sum("mse").alias("total_mse"),
+            F.avg("mae").alias("mae"),
+            F.try_divide(F.sum("forecast_units") - sold, sold).alias("bias"),
+        )
+        .orderBy("total_mse", "method")
+    )
+
+
 def worst_skus(cells: DataFrame, top: int) -> DataFrame:
     """The ``top`` SKUs of each run by squared error, with their share of the run's error.
 

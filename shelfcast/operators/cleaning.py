@@ -36,7 +36,7 @@ def _in_any(column: str, ranges: Iterable[tuple[object, object]]) -> Column:
     return reduce(or_, (F.col(column).between(first, last) for first, last in ranges))
 
 
-def narrowed(facts: DataFrame, periods: Sequence[Period]) -> DataFrame:
+def _narrowed(facts: DataFrame, periods: Sequence[Period]) -> DataFrame:
     """The rows whose ``data_date`` sorts into one of the ``periods``, unchanged.
 
     Columns are compared as they are stored, so that the filter reaches the scan.
@@ -53,7 +53,7 @@ def narrowed(facts: DataFrame, periods: Sequence[Period]) -> DataFrame:
 def dated(facts: DataFrame, *periods: Period) -> DataFrame:
     """The rows on a real day, in one of the ``periods`` if given, with ``data_date`` as a date."""
     if periods:
-        facts = narrowed(facts, periods)
+        facts = _narrowed(facts, periods)
     real = facts.where(has_real_day(facts))
     if _holds_days(facts, "data_date"):
         return real

@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions import dates
 from shelfcast.operators import forecasts, updates
-from shelfcast.operators.cleaning import narrowed
 from shelfcast.operators.demand import calendar_week_units
-from shelfcast.periods import Weeks
 from shelfcast.schedule import WEEK_ORIGIN
 from shelfcast.sources.extracts import read_table
 from shelfcast.sources.files import Location
@@ -27,7 +25,7 @@ from shelfcast.sources.workspace import output_folder
 
 def _usable_updates(spark: SparkSession, input_dir: str, output: Location) -> DataFrame:
     delivered = read_table(spark, input_dir, SALES_UPDATES)
-    quarantine(updates.unusable(delivered), output / "unusable_updates")
+    quarantine(updates.unusable(delivered), output / "unusable_updates", updates.sales_month())
     return updates.usable(delivered)
 
 
@@ -69,9 +67,13 @@ def refresh_weekly_units(
     touched = weekly.partitions_of(delivered.select(week.alias("week_start")))
     before = weekly.read(touched)
     if touched:
-        weeks = [Weeks(date.fromisoformat(start), 1).period for start in touched]
-        entries = updates.open_ledger(sales).unionByName(winning.read())
-        merged = updates.current_sales(updates.settle(narrowed(entries, weeks)))
+        entries = (
+            updates.open_ledger(sales)
+            .unionByName(winning.read())
+            .where(F.col("data_date") >= dates.key_of(date.fromisoformat(min(touched))))
+            .where(week.cast("string").isin(touched))
+        )
+        merged = updates.current_sales(updates.settle(entries))
         weekly.replace(calendar_week_units(merged), touched)
     return updates.changed_weeks(before, weekly.read(touched))
 

@@ -40,7 +40,7 @@ def read_csv(source: Location, types: Mapping[str, str], *, free_text: bool = Fa
 def write_csv(rows: DataFrame, target: Location, *folders_by: str) -> None:
     """Writes a folder of headed CSV parts in place of an earlier output."""
     rows.write.partitionBy(*folders_by).csv(
-        str(target),
+        target.for_overwrite(),
         mode="overwrite",
         header=True,
         escape='"',

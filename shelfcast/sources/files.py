@@ -45,6 +45,12 @@ class Location:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def for_overwrite(self) -> str:
+        """The path for Spark's overwrite mode; raises if it holds anything but Spark's parts."""
+        if not all(name.startswith("part-") or "=" in name for name in self.names()):
+            raise FileExistsError(f"{self} is not an earlier output and will not be replaced")
+        return str(self)
+
     def read_bytes(self) -> bytes:
         stream = self._fs.open(self._path)
         try:

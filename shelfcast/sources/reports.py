@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from shelfcast.sources.files import Location
 from shelfcast.sources.stored_table import StoredTable
@@ -31,6 +31,6 @@ def report_rows(rows: DataFrame, target: Location, what: str, *, strict: bool =
     return count
 
 
-def quarantine(rows: DataFrame, target: Location) -> None:
+def quarantine(rows: DataFrame, target: Location, partition: Column | None = None) -> None:
     """Adds ``rows`` to a stored table that keeps one copy of whatever any run has set aside."""
-    StoredTable(target).merge(rows, DataFrame.distinct)
+    StoredTable(target, partition).merge(rows, DataFrame.distinct)

@@ -83,7 +83,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def save_table(rows: DataFrame, target: Location) -> DataFrame:
     """Writes ``rows`` as Parquet in place of an earlier output, and reads them back."""
-    rows.write.parquet(str(target), mode="overwrite")
+    rows.write.parquet(target.for_overwrite(), mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(str(target))
 
 

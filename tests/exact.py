@@ -31,6 +31,11 @@ def examples(input_dir: str, phase: str, horizon: int) -> pd.DataFrame:
     return rows[(rows.phase == phase) & (rows.horizon == horizon)].set_index("sku_id").sort_index()
 
 
+def labels(input_dir: str, phase: str) -> np.ndarray:
+    """The phase's labels, one row per horizon."""
+    return np.array([examples(input_dir, phase, horizon).label_units for horizon in HORIZONS])
+
+
 def matrix(rows: pd.DataFrame) -> np.ndarray:
     return rows.filter(like="_window_size_").to_numpy()
 

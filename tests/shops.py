@@ -170,7 +170,7 @@ TRAFFIC_FILES = {
 }
 
 ODD_DAYS = [None, 0, -20171201, 201712, 20171131, 20171200, 20180229, 20171301, 99999999]
-_STRAY_DAYS = [19700101, 20160229, 20170228, 20991231]
+_STRAY_DAYS = [10000101, 19700101, 20160229, 20170228, 20991231, 99991231]
 _UNREADABLE_PRICES = [None, "", "n/a", "NaN", "1 200.50", "7\n", "9" * 40]
 _ODD_PRICES = [*_UNREADABLE_PRICES, "0", "-3.005", " 2.675 ", "1,200.5"]
 _ODD_TIMES = [None, "", "0000-00-00", "2017/12/05", "2018-02-30", " 2017-12-05", "2099-12-31"]

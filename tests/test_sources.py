@@ -13,6 +13,7 @@ from shelfcast.sources.files import Location
 from shelfcast.sources.forecast_files import forecast_name
 from shelfcast.sources.schemas import GOODS, RELATION, TRAFFIC, MissingColumnsError
 from shelfcast.sources.workspace import materialize, shared_folder, write_once
+from tests import shops
 from tests.support import rows_of
 
 
@@ -58,6 +59,14 @@ def test_absent_tables_and_columns_are_named(spark, tmp_path):
         read_table(spark, str(tmp_path), RELATION)
 
 
+@pytest.mark.parametrize("path", ["sales.csv", "sales.csv/notes.txt"])
+def test_a_rerun_never_replaces_files_that_are_no_output(spark, tmp_path, path):
+    shops.write_files(tmp_path, {path: ["kept"]})
+    with pytest.raises(FileExistsError):
+        save_csv(spark.range(1), Location(spark, tmp_path / "sales.csv"))
+    assert (tmp_path / path).read_text() == "kept\n"
+
+
 def test_a_run_id_cannot_leave_the_output_folder():
     with pytest.raises(ValueError):
         forecast_name("../elsewhere")
