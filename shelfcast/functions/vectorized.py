@@ -32,3 +32,17 @@ def on_series(
         return pa.StructArray.from_arrays(list(results.values()), names=list(results))
 
     return F.arrow_udf(apply, fields)(series)
+
+
+def dot(left: str, right: str) -> Column:
+    """The dot product of two columns of equally long arrays.
+
+    For a hundred elements this is at least twice as fast as either form that SQL offers: Spark
+    interprets ``zip_with`` and ``aggregate``, and a written-out sum is too long for the JIT.
+    """
+    ship_package(SparkSession.active())
+
+    def multiply(a: pa.Array, b: pa.Array) -> pa.Array:
+        return pa.array(np.einsum("ij,ij->i", to_matrix(a), to_matrix(b)))
+
+    return F.arrow_udf(multiply, "double")(left, right)

@@ -17,6 +17,7 @@ from shelfcast.functions.literals import sql_literal, sql_rows
 from shelfcast.functions.numbers import total
 from shelfcast.operators.catalog import for_every_sku
 from shelfcast.operators.cleaning import dated
+from shelfcast.operators.joins import never_broadcast
 from shelfcast.operators.windows import stretch_start
 from shelfcast.periods import Period, Weeks
 from shelfcast.schedule import WEEK_ORIGIN
@@ -103,15 +104,14 @@ def with_units_around(
 
 def series_of(facts: DataFrame, weeks: Weeks, key: str, measure: str) -> DataFrame:
     """Per ``key`` with facts in ``weeks``, the ``series``: an array of one sum per week, or 0."""
-    return _as_series(sums_in_periods(facts, week_periods(weeks), key, measure))
+    periods = week_periods(weeks)
+    values = ", ".join(f"coalesce({week}, 0)" for week in periods)
+    sums = sums_in_periods(facts, periods, key, measure)
+    return sums.selectExpr(key, f"array({values}) AS series")
 
 
 def weekly_series(sales: DataFrame, universe: DataFrame, weeks: Weeks) -> DataFrame:
     """``sku_id, series`` for every listed SKU: an array of its units in each of ``weeks``."""
-    return _as_series(for_every_sku(units_in_periods(sales, week_periods(weeks)), universe))
-
-
-def _as_series(wide: DataFrame) -> DataFrame:
-    key, *weeks = wide.columns
-    values = ", ".join(f"coalesce({week}, 0)" for week in weeks)
-    return wide.selectExpr(key, f"array({values}) AS series")
+    sold = never_broadcast(series_of(sales, weeks, "sku_id", "goods_num"))
+    zeros = F.array_repeat(F.lit(0), weeks.count)
+    return for_every_sku(sold, universe).withColumn("series", F.coalesce("series", zeros))

@@ -17,7 +17,7 @@ from shelfcast.functions import ratios
 from shelfcast.functions.numbers import cents, sums_of
 from shelfcast.operators.catalog import for_every_sku, listed, restrict
 from shelfcast.operators.cleaning import dated, with_prices, with_promotion_days
-from shelfcast.operators.joins import lookup
+from shelfcast.operators.joins import lookup, never_broadcast
 from shelfcast.operators.windows import in_window, stretch_start, window_totals
 from shelfcast.periods import Period, TrailingWindows
 from shelfcast.sources.extracts import Extracts
@@ -232,6 +232,5 @@ def with_feature_vector(rows: DataFrame, totals: DataFrame, windows: TrailingWin
         .selectExpr(*keys, f"array({scaled}) AS features")
     )
     zeros = F.array_repeat(F.lit(0.0), len(names))
-    # Spark takes any array to hold one element, and would broadcast far more than it means to.
-    joined = rows.join(vectors.hint("merge"), keys, "left")
+    joined = rows.join(never_broadcast(vectors), keys, "left")
     return joined.withColumn("features", F.coalesce("features", zeros))

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how="left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left"
+) -> DataFrame:
     """Joins ``rows``, whose keys may be hot, to a ``table`` that has one row per key.
 
     Spark broadcasts the table if it measures it to be small. Otherwise adaptive execution splits
@@ -20,6 +22,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how="le
     return rows.join(table.hint("rebalance"), keys, how)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Marks a join side that is far larger than Spark thinks.
+
+    Its size estimates take any array to hold one element, and any explode to keep the row count.
+    """
+    return rows.hint("merge")
+
+
 def with_report_totals(report: DataFrame, by: Sequence[str] = (), **totals: Column) -> DataFrame:
     """Repeats aggregates of a short report, such as one row per week, on each of its rows.
 

@@ -93,7 +93,9 @@ def with_goods_total(sku_units: DataFrame, *within: str) -> DataFrame:
     A window would bring all SKUs of a hot goods into one task; aggregating and joining does not.
     """
     keys = [*within, "goods_id"]
-    return lookup(sku_units, sku_units.groupBy(keys).agg(total("sku_num").alias("goods_num")), keys)
+    totals = sku_units.groupBy(keys).agg(total("sku_num").alias("goods_num"))
+    # An inner join infers the same filters for both sides, which can then share one scan.
+    return lookup(sku_units, totals, keys, "inner")
 
 
 def sku_share_of_goods(sales: DataFrame) -> DataFrame:

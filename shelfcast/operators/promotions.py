@@ -15,7 +15,7 @@ from shelfcast.functions.numbers import or_zero, total
 from shelfcast.operators.cleaning import dated, with_prices, with_promotion_days
 from shelfcast.operators.demand import daily_units
 from shelfcast.operators.features import PROMOTION_SUMS, promotion_sums
-from shelfcast.operators.joins import lookup
+from shelfcast.operators.joins import lookup, never_broadcast
 from shelfcast.operators.windows import in_window, window_totals
 from shelfcast.periods import Period, TrailingWindows
 
@@ -110,8 +110,7 @@ def with_offers(sales: DataFrame, promotions: DataFrame) -> DataFrame:
     """Every dated sale with the number of promotions in force and the best price on offer."""
     columns = ["data_date", "goods_id", "sku_id", "goods_num", "goods_price"]
     rows = with_prices(dated(sales).select(columns), ["goods_price"])
-    # Size estimates miss the expansion into days, so Spark would broadcast more than it means to.
-    offers = _offers_by_day(promotions, _ranges_sold(sales)).hint("merge")
+    offers = never_broadcast(_offers_by_day(promotions, _ranges_sold(sales)))
     return lookup(rows, offers, ["goods_id", "data_date"]).select(
         *columns,
         or_zero("active_promotions").alias("active_promotions"),

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions import dates, ratios
 from shelfcast.functions.literals import each_of
-from shelfcast.functions.numbers import ratio, sums_of
+from shelfcast.functions.numbers import or_zero, ratio, sums_of
 from shelfcast.functions.statistics import correlation
 from shelfcast.operators.cleaning import dated
 from shelfcast.operators.demand import series_of
+from shelfcast.operators.joins import never_broadcast
 from shelfcast.periods import Weeks
 from shelfcast.sources.schemas import CLICK_COLUMNS, TRAFFIC_COUNTS
 
@@ -21,11 +22,6 @@ def _of_known_goods(facts: DataFrame) -> DataFrame:
     return dated(facts).where(F.col("goods_id").isNotNull())
 
 
-def daily_traffic(traffic: DataFrame) -> DataFrame:
-    """The four counts per goods and day."""
-    return _of_known_goods(traffic).groupBy("goods_id", "data_date").agg(*sums_of(TRAFFIC_COUNTS))
-
-
 def weekly_traffic(traffic: DataFrame, origin: date) -> DataFrame:
     """The four counts per goods and ``week_start``."""
     week_start = dates.week_start(F.col("data_date"), origin).alias("week_start")
@@ -53,19 +49,20 @@ def trailing_traffic(traffic: DataFrame, any_anchor: date, window_weeks: int) ->
     return totals.withColumn("total_click", F.expr(" + ".join(CLICK_COLUMNS)))
 
 
-def units_and_buyers(sales: DataFrame, traffic: DataFrame, origin: date) -> DataFrame:
-    """Both kinds of facts, batch or streaming, as rows of ``goods_id, week_start, units, buyers``.
+def units_and_buyers(sales: DataFrame, traffic: DataFrame) -> DataFrame:
+    """Both kinds of facts, batch or streaming, as rows of ``goods_id, data_date, units, buyers``.
 
-    Stacking instead of joining lets either stream run ahead of the other by any distance.
+    Only the other kind's measure is null. Stacking instead of joining takes one shuffle to sum, and
+    lets either stream run ahead of the other by any distance.
     """
-    keys = ["goods_id", dates.week_start(F.col("data_date"), origin).alias("week_start")]
-    units = _of_known_goods(sales).select(*keys, F.col("goods_num").alias("units"))
-    buyers = _of_known_goods(traffic).select(*keys, F.col("sales_uv").alias("buyers"))
+    keys = ["goods_id", "data_date"]
+    units = _of_known_goods(sales).select(*keys, or_zero("goods_num").alias("units"))
+    buyers = _of_known_goods(traffic).select(*keys, or_zero("sales_uv").alias("buyers"))
     return units.unionByName(buyers, allowMissingColumns=True)
 
 
 def units_per_buyer(rows: DataFrame) -> DataFrame:
-    """Sums :func:`units_and_buyers`, or earlier results of its own, per goods and week."""
+    """Sums ``units`` and ``buyers`` per goods and ``week_start``, and adds their ratio."""
     totals = rows.groupBy("goods_id", "week_start").agg(*sums_of(["units", "buyers"]))
     return totals.withColumn("units_per_buyer", ratio("units", "buyers"))
 
@@ -80,7 +77,7 @@ def click_lead_correlation(
     units = series_of(sales, weeks, "goods_id", "goods_num").toDF("goods_id", "units")
     lead = F.col("lead_weeks")
     pairs = (
-        clicks.join(units, "goods_id")
+        clicks.join(never_broadcast(units), "goods_id")
         .withColumn("lead_weeks", each_of(range(max_lead_weeks + 1)))
         .withColumn("week", each_of(range(weeks.count)))
         .where(F.col("week") + lead < weeks.count)
