@@ -47,13 +47,19 @@ def _syntax(annotation: type) -> dict[str, object]:
     return {"action": "store_true"} if annotation is bool else {"type": annotation}
 
 
+def _as_written(value: object) -> str:
+    if isinstance(value, Weeks | Months):
+        return f"{value.start}:{value.count}"
+    return ",".join(map(str, value)) if isinstance(value, tuple) else str(value)
+
+
 def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
     for option in _options_of(function):
         if option.annotation in _OPTION_GROUPS:
             _add_options(parser, option.annotation)
         else:
             flag = f"--{option.name.replace('_', '-')}"
-            hint = "default: %(default)s" if option.default else None
+            hint = f"default: {_as_written(option.default)}" if option.default else None
             syntax = _syntax(option.annotation)
             parser.add_argument(flag, default=option.default, help=hint, **syntax)
 
@@ -74,6 +80,7 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
+        command.formatter_class = argparse.RawDescriptionHelpFormatter
         command.add_argument("input_dir", help="the folder that holds the input tables")
         command.add_argument("--save", metavar="PATH", help="write the result as Parquet instead")
         _add_options(command, job)

@@ -28,8 +28,9 @@ _shipped_to: set[str] = set()
 
 
 def session_builder() -> SparkSession.Builder:
-    """A tuned builder. Master, memory and ``spark.checkpoint.dir`` are left to the deployment."""
-    return SparkSession.builder.appName("shelfcast").config(map=TUNING)
+    """A tuned builder without a web page. Master, memory and folders are the deployment's."""
+    builder = SparkSession.builder.appName("shelfcast").config(map=TUNING)
+    return builder.config("spark.ui.enabled", "false")
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 
 from shelfcast.sources.files import Location
 
-# By default Spark reads both a bare empty field and "" as null. Naming a Unicode noncharacter as
-# the null marker leaves the first null and lets the second stay an empty string.
-_UNUSED_NULL_MARKER = chr(0xFFFF)
+# By default Spark reads "" as null, like a bare empty field, and drops NUL inside quotes.
+# Giving both special roles to Unicode noncharacters, which text does not hold, keeps such values.
+_READ_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "nullValue": chr(0xFFFF),
+    "charToEscapeQuoteEscaping": chr(0xFFFE),
+}
 
 
 def read_csv(source: Location, types: Mapping[str, str], *, free_text: bool = False) -> DataFrame:
@@ -25,14 +30,8 @@ def read_csv(source: Location, types: Mapping[str, str], *, free_text: bool = Fa
     file must hold one record per line, so that many tasks can share it.
     """
     line_breaks = free_text or (source.is_folder() and (source / "_SUCCESS").exists())
-    text = source.spark.read.csv(
-        str(source),
-        header=True,
-        enforceSchema=False,
-        escape='"',
-        multiLine=line_breaks,
-        nullValue=_UNUSED_NULL_MARKER,
-    )
+    reader = source.spark.read.options(**_READ_OPTIONS, multiLine=line_breaks, enforceSchema=False)
+    text = reader.csv(str(source))
     declared = [name for name in text.columns if name in types]
     return text.withColumns({name: F.col(name).try_cast(types[name]) for name in declared})
 
@@ -52,11 +51,5 @@ def write_csv(rows: DataFrame, target: Location, *folders_by: str) -> None:
 def save_csv(rows: DataFrame, target: Location) -> DataFrame:
     """Writes ``rows`` with :func:`write_csv` and reads them back under the same schema."""
     write_csv(rows, target)
-    return rows.sparkSession.read.csv(
-        str(target),
-        schema=rows.schema,
-        header=True,
-        escape='"',
-        multiLine=True,
-        nullValue=_UNUSED_NULL_MARKER,
-    )
+    reader = rows.sparkSession.read.options(**_READ_OPTIONS, multiLine=True)
+    return reader.schema(rows.schema).csv(str(target))

@@ -6,10 +6,14 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import settings
 
 from shelfcast.cluster import session_builder
 from tests import shops
 
+settings.register_profile("repeatable", derandomize=True)
+settings.load_profile("repeatable")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -18,7 +18,7 @@ from tests.support import rows_of
 
 
 @settings(max_examples=5, deadline=None)
-@given(texts=st.lists(st.none() | st.text(' a,"\\\n\r\t#é😀'), min_size=30))
+@given(texts=st.lists(st.none() | st.text(' a,"\\\n\r\t\0#é😀'), min_size=30))
 def test_any_text_survives_a_round_trip(spark, tmp_path_factory, texts):
     rows = [(None, None, None), *((text, index, text) for index, text in enumerate(texts))]
     target = Location(spark, tmp_path_factory.mktemp("csv") / "table")
