@@ -97,5 +97,5 @@ def publish_latest_forecast(
 
 
 def update_lateness(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show how many days after a sale its corrections arrive, to judge when labels are final."""
+    """Show how many days after a sale its corrections arrive, to tell when labels are final."""
     return updates.lateness(updates.usable(read_table(spark, input_dir, SALES_UPDATES)))
