@@ -14,8 +14,10 @@ from pyspark.sql import SparkSession
 
 from shelfcast.sources.workspace import new_folder
 
-# Every job is right without these. They make wide plans cheaper to build and to compile.
+# Every job is right without these. They make wide plans cheaper to build and to compile, and let
+# Spark split a hot join key even where that costs another shuffle.
 TUNING = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

@@ -9,9 +9,6 @@ from __future__ import annotations
 # Added to a list price before dividing by it.
 PRICE_EPSILON = 0.001
 
-# What the features of page, cart and favourite clicks are called.
-_CLICK_KINDS = ("goods_click", "goods_cart_click", "goods_fav_click")
-
 
 def quotient(numerator: str, denominator: str) -> str:
     """Null where either side is null or the denominator is 0."""
@@ -29,15 +26,22 @@ def discount_ratio(price: str, list_price: str) -> str:
 
 def click_mix(page: str, cart: str, favourite: str) -> dict[str, str]:
     """The total of the three click counts and each one's share of it."""
-    clicks = (page, cart, favourite)
-    all_clicks = " + ".join(clicks)
-    shares = {f"{kind}_percent": quotient(n, all_clicks) for kind, n in zip(_CLICK_KINDS, clicks)}
-    return {"total_click": all_clicks, **shares}
+    all_clicks = f"{page} + {cart} + {favourite}"
+    return {
+        "total_click": all_clicks,
+        "goods_click_percent": quotient(page, all_clicks),
+        "goods_cart_click_percent": quotient(cart, all_clicks),
+        "goods_fav_click_percent": quotient(favourite, all_clicks),
+    }
 
 
 def clicks_per_buyer(page: str, cart: str, favourite: str, buyers: str) -> dict[str, str]:
-    clicks = (page, cart, favourite)
-    return {f"{kind}_per_uv": quotient(n, buyers) for kind, n in zip(_CLICK_KINDS, clicks)}
+    """Each of the three click counts per buyer."""
+    return {
+        "goods_click_per_uv": quotient(page, buyers),
+        "goods_cart_click_per_uv": quotient(cart, buyers),
+        "goods_fav_click_per_uv": quotient(favourite, buyers),
+    }
 
 
 def zero_filled(formulas: dict[str, str]) -> list[str]:

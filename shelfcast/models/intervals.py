@@ -34,4 +34,5 @@ def with_interval(cells: DataFrame, history: DataFrame, coverage: float) -> Data
         F.percentile_approx(sold, tail).alias("lower"),
         F.percentile_approx(sold, 1 - tail).alias("upper"),
     )
+    # There is at most one range per band.
     return cells.withColumn("band", _band(limits)).join(F.broadcast(ranges), "band").drop("band")

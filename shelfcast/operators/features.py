@@ -23,9 +23,40 @@ from shelfcast.periods import Period, TrailingWindows
 from shelfcast.sources.extracts import Extracts
 from shelfcast.sources.schemas import CLICK_COLUMNS, PROMOTION_TIMES, TRAFFIC_COUNTS
 
+# The features of one window, in the order of table columns and model coefficients.
+BLOCK_FEATURES = (
+    "goods_num_mean",
+    "goods_price_mean",
+    "orginal_shop_price_mean",
+    "sku_discount",
+    "sku_num",
+    "goods_num",
+    "sku_sale_percent_in_goods",
+    "promote_price_mean",
+    "promote_discount_mean",
+    "goods_click",
+    "cart_click",
+    "favorites_click",
+    "sales_uv",
+    "total_click",
+    "goods_click_percent",
+    "goods_cart_click_percent",
+    "goods_fav_click_percent",
+    "goods_click_per_uv",
+    "goods_cart_click_per_uv",
+    "goods_fav_click_per_uv",
+    "goods_num_per_uv",
+    "season_0",
+    "season_1",
+    "season_2",
+    "season_3",
+    "season_4",
+)
+
 # Season codes: 0 is all year, 1 to 4 are spring to winter.
 SEASONS = (0, 1, 2, 3, 4)
 
+# What means are made of: sums, with prices in cents, and counts of the values that are not null.
 SALES_SUMS = ("n_rows", "units", "n_units", "paid_cents", "n_paid", "list_cents", "n_list")
 PROMOTION_SUMS = ("n_promotions", "offer_cents", "n_offer", "usual_cents", "n_usual")
 _GOODS_SUMS = ("goods_units", *TRAFFIC_COUNTS, *PROMOTION_SUMS)
@@ -161,7 +192,7 @@ def restricted_totals(sums: Extracts, windows: TrailingWindows) -> DataFrame:
 
 
 def formulas(weeks: int) -> dict[str, str]:
-    """The features of one window, in order, as SQL over :func:`sku_totals`. None gives null."""
+    """The features of one window as SQL over :func:`sku_totals`. Whatever is undefined is 0."""
     own = partial(in_window, weeks=weeks)
     goods = own("goods")
     paid_price = ratios.mean_price(own("paid_cents"), own("n_paid"))
@@ -185,10 +216,7 @@ def formulas(weeks: int) -> dict[str, str]:
         "goods_num_per_uv": ratios.quotient(goods_units, buyers),
         **season_flags(f"{goods}.goods_season"),
     }
-    return {name: f"coalesce({formula}, 0D)" for name, formula in block.items()}
-
-
-BLOCK_FEATURES = tuple(formulas(weeks=1))
+    return {name: f"coalesce({block[name]}, 0D)" for name in BLOCK_FEATURES}
 
 
 def feature_names(window_weeks: Sequence[int]) -> list[str]:

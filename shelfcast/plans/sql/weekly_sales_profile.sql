@@ -1,5 +1,2 @@
-SELECT week_start, count(goods_num) AS n_rows, avg(goods_num) AS mean_units,
-       count(avg(goods_num)) OVER () AS weeks_used,
-       avg(avg(goods_num)) OVER () AS mean_of_weekly_means
-FROM ${history_weeks} LEFT JOIN ${sales} ON day BETWEEN week_start AND week_start + 6
-GROUP BY week_start
+SELECT *, count(mean_units) OVER () AS weeks_used, avg(mean_units) OVER () AS mean_of_weekly_means
+FROM ${weekly_means}

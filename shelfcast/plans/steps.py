@@ -195,6 +195,21 @@ def anchored_weeks(
     )
 
 
+def weekly_mean(
+    spark: SparkSession, input_dir: str, *, history: Weeks = HISTORY_WEEKS
+) -> DataFrame:
+    """Give the mean quantity on a sales row in each week of the history."""
+    return profiles.weekly_means(read_table(spark, input_dir, SALES), history)
+
+
+def mean_of_weekly_means(
+    spark: SparkSession, input_dir: str, *, history: Weeks = HISTORY_WEEKS
+) -> DataFrame:
+    """Give one figure for the quantity on a sales row, weighing all weeks with sales alike."""
+    weeks = weekly_mean(spark, input_dir, history=history)
+    return weeks.agg(F.avg("mean_units").alias("mean_of_weekly_means"))
+
+
 # The parts of a feature block
 
 

@@ -42,9 +42,12 @@ def stream_table(
     spark: SparkSession, input_dir: str, table: Table, options: Mapping[str, object]
 ) -> DataFrame:
     """The Parquet table as a stream that picks up parts as they are added."""
+    source = Location(spark, f"{input_dir}/{table.name}.parquet")
+    if not source.exists():
+        raise FileNotFoundError(f"only Parquet tables can be streamed, and there is no {source}")
     reader = spark.readStream.schema(read_table(spark, input_dir, table).schema).options(**options)
-    # A stream refuses the plain path of a single file, but follows a glob to a file or a folder.
-    return reader.parquet(f"{input_dir}/{{{table.name}.parquet}}")
+    # A stream refuses the plain path of a single file, but follows a glob that matches it.
+    return reader.parquet(str(source) if source.is_folder() else f"{input_dir}/{{{source.name}}}")
 
 
 @dataclass(frozen=True)

@@ -117,6 +117,7 @@ def test_hot_keys_are_split_when_nothing_can_be_broadcast(spark, skewed_shop, co
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
             "spark.sql.shuffle.partitions": 32,
             "spark.sql.files.minPartitionNum": 16,
             "spark.sql.adaptive.coalescePartitions.enabled": False,
