@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions import dates
 from shelfcast.functions.literals import sql_literal, sql_rows
-from shelfcast.functions.numbers import total
+from shelfcast.functions.numbers import or_zero, sums_of, total
 from shelfcast.operators.catalog import for_every_sku
 from shelfcast.operators.cleaning import dated
 from shelfcast.operators.joins import never_broadcast
@@ -22,6 +22,10 @@ from shelfcast.operators.windows import stretch_start
 from shelfcast.periods import Period, Weeks
 from shelfcast.schedule import WEEK_ORIGIN
 
+# A task that reads a few days fills few of a row's sums. Rows with more sums than this are
+# therefore not shuffled, but put together afterwards from narrow sums per stretch.
+_MAX_SHUFFLED_SUMS = 10
+
 
 def daily_units(sales: DataFrame, *periods: Period, key: str = "sku_id") -> DataFrame:
     """``key, data_date, units`` for the days that have sales rows."""
@@ -55,18 +59,22 @@ def sums_in_periods(
 ) -> DataFrame:
     """One row per ``key`` with facts in any of the ``periods``, and one column of sums for each.
 
-    A sum is null if the period has no rows of the key. The periods may overlap. Facts are read
-    once and shuffled as narrow sums per stretch; the wide row is put together only after that.
+    A sum is null if the period has no rows of the key. The periods may overlap.
     """
-    rows = dated(facts, *periods.values()).where(F.col(key).isNotNull())
-    stretch = stretch_start("data_date", periods.values()).alias("day")
-    sums = rows.groupBy(key, stretch).agg(total(measure).alias("amount"))
+    amounts = (
+        dated(facts, *periods.values())
+        .where(F.col(key).isNotNull())
+        .select(key, F.col("data_date").alias("day"), or_zero(measure).alias("amount"))
+    )
+    if len(periods) > _MAX_SHUFFLED_SUMS:
+        stretch = stretch_start("day", periods.values()).alias("day")
+        amounts = amounts.groupBy(key, stretch).agg(*sums_of(["amount"])).repartition(key)
 
     def sum_in(name: str, period: Period) -> Column:
         inside = f"day >= {sql_literal(period.start)} AND day < {sql_literal(period.end)}"
         return F.expr(f"sum(if({inside}, amount, NULL)) AS {name}")
 
-    return sums.repartition(key).groupBy(key).agg(*starmap(sum_in, periods.items()))
+    return amounts.groupBy(key).agg(*starmap(sum_in, periods.items()))
 
 
 def units_in_periods(sales: DataFrame, periods: Mapping[str, Period]) -> DataFrame:

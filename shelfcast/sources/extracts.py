@@ -45,7 +45,8 @@ def stream_table(
     source = Location(spark, f"{input_dir}/{table.name}.parquet")
     if not source.exists():
         raise FileNotFoundError(f"only Parquet tables can be streamed, and there is no {source}")
-    reader = spark.readStream.schema(read_table(spark, input_dir, table).schema).options(**options)
+    schema = read_table(spark, input_dir, table).schema if source.names() else table.raw_schema
+    reader = spark.readStream.schema(schema).options(**options)
     # A stream refuses the plain path of a single file, but follows a glob that matches it.
     return reader.parquet(str(source) if source.is_folder() else f"{input_dir}/{{{source.name}}}")
 

@@ -42,6 +42,10 @@ class Table:
     def columns(self) -> list[str]:
         return list(self.raw_types)
 
+    @property
+    def raw_schema(self) -> str:
+        return ", ".join(f"{name} {data_type}" for name, data_type in self.raw_types.items())
+
     @property
     def clean_types(self) -> dict[str, str]:
         return {**self.raw_types, **self.retyped}
