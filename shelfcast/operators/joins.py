@@ -16,10 +16,10 @@ def lookup(
     Spark broadcasts the table if it measures it to be small. Otherwise adaptive execution splits
     the oversized partitions of ``rows`` among many tasks. It does so only when both sides come
     straight from a shuffle, which a table that was just aggregated by the same keys does not.
-    Rebalancing the table first restores that, at the price of moving the small side once more.
+    Spreading the table by another hash first restores that, for one more move of the small side.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    return rows.join(table.hint("rebalance"), keys, how)
+    return rows.join(table.repartition(F.xxhash64(*keys)), keys, how)
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
