@@ -60,7 +60,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Changes one setting of the session for the length of a block."""
     with _changing_settings:
         previous = spark.conf.get(key)
         spark.conf.set(key, value)
@@ -73,7 +74,7 @@ def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keeps ``rows`` on the executors for several passes; lost blocks are recomputed."""
-    with _setting(rows.sparkSession, _COALESCE_CACHED_PARTITIONS, "true"):
+    with session_setting(rows.sparkSession, _COALESCE_CACHED_PARTITIONS, "true"):
         rows.persist()
     try:
         yield rows
