@@ -34,6 +34,18 @@ def block_share(payload_bytes: Column) -> Column:
     return F.least(share, F.lit(1)).cast("float").alias("weight")
 
 
+def with_first_copy(documents: DataFrame, scratch: Scratch) -> DataFrame:
+    """Adds as ``node`` the smallest ``doc_id`` with the same ``digest``, which stands for all.
+
+    A null digest equals no other, and a row without an id has no node.
+    """
+    groups = documents.dropna(subset=["doc_id", "digest"]).groupBy("digest")
+    copies = groups.agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
+    copies = scratch.save(copies.where(F.col("size") > 1).drop("size"), "copies")
+    rows = attach(documents, copies.rows, "digest", "left", at_most=copies.count)
+    return rows.withColumn("node", F.when(F.isnotnull("doc_id"), F.coalesce("first", "doc_id")))
+
+
 def link_buckets(
     members: DataFrame,
     load: Callable[[Saved], DataFrame],

@@ -86,9 +86,10 @@ class MinMaxHash:
         for row in signatures.reshape(-1, self.rows).T:
             buckets = mix(buckets + row)
         bounds = np.arange(len(sets) + 1) * self.bands
+        digests = [xxhash.xxh3_128_digest(shingles) if len(shingles) else None for shingles in sets]
         return struct_of(
             n_shingles=pa.array(map(len, sets), pa.int64()),
-            digest=pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
+            digest=pa.array(digests, pa.binary()),
             buckets=pa.ListArray.from_arrays(bounds, buckets.view(np.int64)),
         )
 
@@ -134,7 +135,7 @@ def near_duplicate_classes(documents: DataFrame, method: MinMaxHash = MinMaxHash
 
     with Scratch() as scratch:
         sketches = texts.select("doc_id", sketch.alias("sketch")).select("doc_id", "sketch.*")
-        sketches = _with_first_copy(scratch.save(sketches, "sketches").rows, scratch)
+        sketches = linking.with_first_copy(scratch.save(sketches, "sketches").rows, scratch)
         members = sketches.where((F.col("doc_id") == F.col("node")) & (F.col("n_shingles") > 0))
         members = members.select(
             F.explode("buckets").alias("bucket"),
@@ -161,16 +162,3 @@ def drop_near_duplicates(documents: DataFrame, method: MinMaxHash = MinMaxHash()
     dropped = near_duplicate_classes(documents, method).where(~F.col("kept")).select("doc_id")
     kept = attach(documents, dropped, "doc_id", "anti", at_most=dropped.count())
     return kept.select(documents["*"])
-
-
-def _with_first_copy(sketches: DataFrame, scratch: Scratch) -> DataFrame:
-    """Adds as ``node`` the smallest id with the same set, so that copies are compared only once."""
-    copies = (
-        sketches.where(F.col("n_shingles") > 0)
-        .groupBy("digest")
-        .agg(F.min("doc_id").alias("first"), F.count("doc_id").alias("copies"))
-        .where(F.col("copies") > 1)
-    )
-    copies = scratch.save(copies.drop("copies"), "copies")
-    rows = attach(sketches, copies.rows, "digest", "left", at_most=copies.count)
-    return rows.withColumn("node", F.when(F.isnotnull("doc_id"), F.coalesce("first", "doc_id")))

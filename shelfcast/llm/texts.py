@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -93,6 +93,14 @@ def binaries_of(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
+def after_ascii_words(data: np.ndarray) -> np.ndarray:
+    """Which bytes are ASCII, follow a letter and are none themselves."""
+    is_letter = (data | 0x20) - ord("a") < 26
+    ends = ~is_letter & (data < 0x80)
+    ends[1:] &= is_letter[:-1]
+    return ends
+
+
 def mix(hashes: np.ndarray) -> np.ndarray:
     """Scrambles unsigned 64-bit numbers one to one."""
     product = hashes * _GOLDEN
@@ -125,10 +133,18 @@ class Words:
         """Words are the runs of characters other than space and U+0009 to U+000D."""
         parts = pc.ascii_split_whitespace(texts)
         is_word = pc.binary_length(parts.values).to_numpy() > 0
-        return cls.listed(parts.values.filter(is_word), bounds_of(is_word)[parts.offsets])
+        return cls._listed(parts.values.filter(is_word), bounds_of(is_word)[parts.offsets])
 
     @classmethod
-    def listed(cls, words: pa.Array, bounds: np.ndarray) -> Words:
+    def between(cls, is_cut: np.ndarray, data: np.ndarray, bounds: np.ndarray) -> Words:
+        """Takes as words the stretches of the texts' bytes that begin where ``is_cut`` says."""
+        is_cut = np.append(is_cut, True)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        return cls._listed(binaries_of(data, cuts).view(pa.string()), np.searchsorted(cuts, bounds))
+
+    @classmethod
+    def _listed(cls, words: pa.Array, bounds: np.ndarray) -> Words:
         coded = words.dictionary_encode()
         return cls(coded.dictionary, coded.indices.to_numpy(), bounds)
 
@@ -145,40 +161,38 @@ class Words:
         """Adds up whole numbers, one for each word in turn, text by text."""
         return np.diff(bounds_of(values)[self.bounds])
 
-    def spell(self, lists: pa.ListArray) -> pa.ListArray:
-        """Strings together, text by text, the list that each vocabulary entry stands for."""
-        spelled = lists.take(self.codes)
-        return pa.ListArray.from_arrays(spelled.offsets.take(self.bounds), spelled.values)
-
 
 class WordMemo:
-    """Remembers the 32-bit numbers, given as bytes, that ``compute`` makes of each word.
+    """Remembers the list of numbers that ``compute`` makes of each word, in two Arrow arrays.
 
-    When it is full it forgets the words that it met last, which are the rarer ones.
+    When it is full it forgets the words that it met last, which are the rarer ones. A lookup scans
+    all that it knows, so texts should come in slices of ``SLICE_BYTES``.
     """
 
-    _CAPACITY_BYTES = 64 << 20
-    _ENTRY_BYTES = 140
+    SLICE_BYTES = 8 << 20
+    CAPACITY_BYTES = 40 << 20
 
-    def __init__(self, compute: Callable[[list], Iterable[bytes]]) -> None:
+    def __init__(self, compute: Callable[[list[str]], Iterable[Sequence[int]]]) -> None:
         self._compute = compute
-        self._known: dict[str | bytes, bytes] = {}
-        self._bytes = 0
+        self._words, self._lists = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
     def spell(self, words: Words) -> pa.ListArray:
-        """The numbers of all the words of each text."""
-        known, vocabulary = self._known, to_list(words.vocabulary)
-        found = list(map(known.get, vocabulary))
-        missing = [place for place, numbers in enumerate(found) if numbers is None]
-        for place, numbers in zip(missing, self._compute([vocabulary[i] for i in missing])):
-            found[place] = known[vocabulary[place]] = numbers
-            self._bytes += self._ENTRY_BYTES + len(vocabulary[place]) + len(numbers)
-        if self._bytes > self._CAPACITY_BYTES:
-            self._forget()
-        data, bounds = bytes_of(pa.array(found, pa.binary()))
-        return words.spell(pa.ListArray.from_arrays(bounds // 4, data.view(np.int32)))
-
-    def _forget(self) -> None:
-        while self._bytes > self._CAPACITY_BYTES * 3 // 4:
-            word, numbers = self._known.popitem()
-            self._bytes -= self._ENTRY_BYTES + len(word) + len(numbers)
+        """The numbers of all the words of each text, strung together."""
+        entry_of_known = pc.index_in(self._words, words.vocabulary).fill_null(-1).to_numpy()
+        known = np.flatnonzero(entry_of_known >= 0)
+        place_of_entry = np.full(len(words.vocabulary), -1)
+        place_of_entry[entry_of_known[known]] = known
+        missing = np.flatnonzero(place_of_entry < 0)
+        place_of_entry[missing] = len(self._words) + np.arange(len(missing))
+        self._learn(words.vocabulary.take(missing).cast(pa.string()))
+
+        spelled = self._lists.take(place_of_entry).take(words.codes)
+        if (size := self._words.nbytes + self._lists.nbytes) > self.CAPACITY_BYTES:
+            kept = len(self._words) * self.CAPACITY_BYTES // size * 7 // 8
+            self._words, self._lists = self._words[:kept], self._lists[:kept]
+        return pa.ListArray.from_arrays(spelled.offsets.take(words.bounds), spelled.values)
+
+    def _learn(self, words: pa.Array) -> None:
+        lists = pa.array(list(self._compute(to_list(words))), self._lists.type)
+        self._words = pa.concat_arrays([self._words, words])
+        self._lists = pa.concat_arrays([self._lists, lists])
