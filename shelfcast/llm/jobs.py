@@ -1,23 +1,163 @@
-"""The operators applied to the Parquet tables of an input folder."""
+"""The operators applied to the Parquet tables of an input folder.
+
+Where an operator's output is large, its job reports counts and digests by which runs can be
+compared. Jobs that learn leave a fixed part of the documents out, so that they can be scored.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+from collections.abc import Iterator
+from itertools import batched, chain, groupby
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import line_dedup, near_dedup
+from shelfcast.llm import bpe, chat, language, line_dedup, near_dedup, packing, pii, quality, toxicity
+from shelfcast.llm.vocabularies import vocabulary_path
+
+_BPE_RANKS = "byte_bpe_multi_50k.tiktoken"
+_CHAT_TOKENIZER = "byte_bpe_50k.json"
+_PACKING_TOKENIZER = "word_bpe_49k.json"
+_END_OF_DOCUMENT = 1
 
 
 def read_corpus(spark: SparkSession, input_dir: str, table: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{input_dir}/{table}.parquet")
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
+
+
+def personal_data(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's identifiers as ``kind:start:end``, with counts and a digest of plain ones."""
+    found = pii.find_personal_data(read_corpus(spark, input_dir))
+    plain = F.filter("spans", lambda span: ~span.disguised)
+
+    def listed(spans: Column) -> Column:
+        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(written, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda span: span.kind == kind)).cast("long")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in pii.KINDS),
+        F.sha2(listed(plain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        (F.size("spans") - F.size(plain)).cast("long").alias("n_disguised"),
+    )
+
+
+def languages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's language under a model that a quarter of them were held out from."""
+    documents, held_out = read_corpus(spark, input_dir), _in_fold(2, 4)
+    model = language.fit_language_model(documents.where(~held_out))
+    predictions = language.identify_languages(documents, model)
+    return predictions.select("doc_id", held_out, "lang_pred", "score", "rejected")
+
+
+def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's toxicity under a model that a fifth of the labels were held out from."""
+    documents, held_out = read_corpus(spark, input_dir), _in_fold(0, 5)
+    labels = read_corpus(spark, input_dir, "labels").where(~held_out)
+    scores = toxicity.score_toxicity(documents, toxicity.fit_toxicity_model(documents, labels))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out, "score", predicted, "n_clauses", "clause_weight")
+
+
+def bpe_round_trip(
+    spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's number of tokens, and digests of its ids and of what they decode to."""
+    ranks = vocabulary_path(_BPE_RANKS, tokenizer_dir)
+    return bpe.decode(bpe.encode(read_corpus(spark, input_dir), ranks), ranks).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def deduplicated_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's text without the lines that repeat earlier ones, and which lines went."""
     documents = line_dedup.dedup_lines(read_corpus(spark, input_dir).select("doc_id", "text"))
     return documents.withColumn("n_removed_lines", F.size("removed_lines").cast("long"))
 
 
+def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's statistics, and whether it passes the rules and resembles its peers."""
+    verdicts = quality.judge_quality(read_corpus(spark, input_dir))
+    first = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept".split()
+    return verdicts.select(*first, *(name for name in verdicts.columns if name not in first))
+
+
 def near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's class of near duplicates, and whether it is the one that is kept."""
     return near_dedup.near_duplicate_classes(read_corpus(spark, input_dir))
+
+
+def packed_pieces(
+    spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of each document lies in the packed windows, with a checksum of its ids."""
+    return pack(read_corpus(spark, input_dir), tokenizer_dir).drop("ids")
+
+
+def pack(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of windows of 2,048 tokens that each mirror the sources of ``documents``."""
+    tokenizer = vocabulary_path(_PACKING_TOKENIZER, tokenizer_dir)
+    pieces = packing.pack_documents(documents, tokenizer, _END_OF_DOCUMENT)
+    place = "doc_tokens", "sequence_id", "offset"
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, *place, "source", "ids")
+
+
+def audit_chat_format(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Formats conversations, and digests the turns and the trained text that their tokens hold.
+
+    A digest has to see a conversation's parts in order, but it needs only one of them at a time.
+    """
+    tokenizer = vocabulary_path(_CHAT_TOKENIZER, tokenizer_dir)
+    parts = chat.read_back(chat.format_conversations(turns, tokenizer), tokenizer)
+    order = "conv_id", "section", "part"
+    return (
+        parts.select(*order, "turns", "loss_text", F.length("formatted").alias("chars"))
+        .repartition("conv_id")
+        .sortWithinPartitions(*order)
+        .mapInArrow(
+            _digest_conversations,
+            "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
+            "formatted_chars long",
+        )
+    )
+
+
+def _digest_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = chain.from_iterable(batch.to_pylist() for batch in batches)
+    digests = (_digest(*group) for group in groupby(parts, lambda part: part["conv_id"]))
+    for rows in batched(digests, 1000):
+        batch = pa.RecordBatch.from_pylist(list(rows))
+        yield batch.set_column(0, "conv_id", batch["conv_id"].cast(pa.int64()))
+
+
+def _digest(conv_id: int | None, parts: Iterator[dict]) -> dict:
+    turns, loss = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = formatted_chars = 0
+    for part in parts:
+        turns.update("".join(f"{turn['role']}\n{turn['text']}\n" for turn in part["turns"]).encode())
+        loss.update(part["loss_text"].encode())
+        n_turns += len(part["turns"])
+        loss_chars += len(part["loss_text"])
+        formatted_chars += part["chars"]
+    return {
+        "conv_id": conv_id,
+        "n_turns": n_turns,
+        "turns_sha256": turns.hexdigest(),
+        "loss_chars": loss_chars,
+        "loss_sha256": loss.hexdigest(),
+        "formatted_chars": formatted_chars,
+    }

@@ -68,8 +68,10 @@ class FuzzyLines:
         return F.when(close & F.arrays_overlap(one.blocks, other.blocks), edits >= 0)
 
 
-def dedup_lines(documents: DataFrame, method: FuzzyLines = FuzzyLines()) -> DataFrame:
-    """Every row of ``documents`` without its repeated lines, whose numbers are ``removed_lines``.
+def dedup_lines(
+    documents: DataFrame, method: FuzzyLines = FuzzyLines(), numbers_column: str = "removed_lines"
+) -> DataFrame:
+    """Every row of ``documents`` without its repeated lines, and with a column of their numbers.
 
     Lines end at a line feed and count from 0. Of each group, the first line of the document with
     the smallest id stays as it was written; rows without an id come last.
@@ -101,7 +103,7 @@ def dedup_lines(documents: DataFrame, method: FuzzyLines = FuzzyLines()) -> Data
     shortened = _without_lines(F.col("text"), F.col(numbers))
     changes = {
         "text": F.when(F.isnull(numbers), F.col("text")).otherwise(shortened),
-        "removed_lines": F.coalesce(numbers, F.array().cast("array<int>")),
+        numbers_column: F.coalesce(numbers, F.array().cast("array<int>")),
     }
     return rows.withColumns(changes).drop(document, numbers)
 
