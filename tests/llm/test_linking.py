@@ -29,8 +29,8 @@ def test_paths_stars_and_loops(spark):
 def test_a_hot_bucket_is_cut_into_tiles_and_loses_no_link(spark, nothing_broadcast):
     """The bucket's smallest member is like no other, so the second pass must find every link."""
     random = Random(2)
-    value = {0: -1000} | {node: random.randrange(12) * 10 + node % 3 for node in range(1, 120)}
-    members = spark.range(120).selectExpr("5 AS bucket", "id AS node", "0.1F AS weight")
+    value = {0: -1000} | {node: random.randrange(12) * 10 + node % 3 for node in range(1, 600)}
+    members = spark.range(600).selectExpr("5 AS bucket", "id AS node", "0.02F AS weight")
     values = spark.createDataFrame(list(value.items()), "node long, value long")
     largest_tiles = []
 
@@ -43,4 +43,5 @@ def test_a_hot_bucket_is_cut_into_tiles_and_loses_no_link(spark, nothing_broadca
         found = dict(classes.rows.collect())
     expected = smallest_reachable(value, lambda a, b: abs(value[a] - value[b]) <= 1)
     assert found == below_others(expected)
-    assert max(largest_tiles) <= 40
+    # Two blocks of 50, give or take what dealing by a hash leaves uneven.
+    assert max(largest_tiles) <= 150
