@@ -27,6 +27,8 @@ from shelfcast.llm.scratch import Saved, Scratch, attach
 BLOCK_NODES = 128
 BLOCK_BYTES = 4 << 20
 
+_UNSCREENED_BLOCKS = 4
+
 
 def block_share(payload_bytes: Column) -> Column:
     """The ``weight`` of a node: how much of a block it takes up."""
@@ -51,6 +53,7 @@ def link_buckets(
     load: Callable[[Saved], DataFrame],
     confirm: Callable[[DataFrame], DataFrame],
     scratch: Scratch,
+    screen: Callable[[DataFrame], DataFrame] | None = None,
 ) -> Saved:
     """The :func:`connected_components` of the confirmed links within buckets.
 
@@ -59,6 +62,9 @@ def link_buckets(
     ``tile, component, probe, inside``. It returns as ``left, right`` the components that it links.
     It must compare each probe with the tile's non-probes of other components, except for those
     that are not ``inside`` and have a smaller node: that pair also occurs the other way round.
+
+    Where the second pass would have many blocks of probes, ``screen`` is first given the loaded
+    nodes with their ``component``. It returns those that provably link to no other component.
     """
     sizes = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
     shared = scratch.save(sizes.where(F.col("size") > 1), "buckets")
@@ -72,6 +78,8 @@ def link_buckets(
     stars = scratch.save(_around_leaders(crowd.rows), "stars")
     components = connected_components(links_among(stars), scratch)
     rest = scratch.save(_across_components(crowd, components), "undecided")
+    if screen and rest.count:
+        rest = _screened(rest, lambda nodes: screen(nodes.join(payloads.rows, "node")), scratch)
     if not rest.count:
         return components
     known = components.rows.toDF("left", "right")
@@ -103,6 +111,19 @@ def _across_components(crowd: Saved, components: Saved) -> DataFrame:
     return sides.withColumn("probe", F.explode(roles))
 
 
+def _screened(sides: Saved, screen: Callable[[DataFrame], DataFrame], scratch: Scratch) -> Saved:
+    """Takes the hopeless nodes out of those homes that would be dear to compare."""
+    loads = sides.rows.where("probe").groupBy("home").agg(F.sum("weight").alias("load"))
+    rows = attach(sides.rows, loads, "home", "inner", at_most=sides.count)
+    is_dear = F.col("load") > _UNSCREENED_BLOCKS
+    if loads.where(is_dear).isEmpty():
+        return sides
+    nodes = rows.where(is_dear).select("node", "component").distinct()
+    hopeless = scratch.save(screen(nodes).select("node", F.lit(True).alias("hopeless")), "hopeless")
+    rows = attach(rows, hopeless.rows, "node", "left", at_most=hopeless.count)
+    return scratch.save(rows.where(~is_dear | F.isnull("hopeless"))[sides.rows.columns], "screened")
+
+
 def _tiles(sides: Saved) -> DataFrame:
     """Pairs each block of a home's probes with each block of its targets."""
     probe = F.col("probe")

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from shelfcast.llm import linking
 from shelfcast.llm.components import with_component
 from shelfcast.llm.scratch import Saved, Scratch, attach, save
-from shelfcast.llm.texts import Words, bytes_of, mix, on_texts, struct_of, window_hashes
+from shelfcast.llm.texts import Words, bounds_of, mix, on_texts, struct_of, window_hashes
+from shelfcast.operators.joins import lookup
 
 _SHINGLES_AT_ONCE = 1024
 
@@ -93,18 +94,19 @@ class MinMaxHash:
             buckets=pa.ListArray.from_arrays(bounds, buckets.view(np.int64)),
         )
 
-    def packed_sets(self, texts: pa.Array) -> pa.Array:
-        return pa.array([shingles.tobytes() for shingles in self.shingle_sets(texts)], pa.binary())
+    def listed_sets(self, texts: pa.Array) -> pa.Array:
+        sets = [shingles.view(np.int64) for shingles in self.shingle_sets(texts)]
+        return pa.array(sets, pa.list_(pa.int64()))
 
 
 class _JaccardMatcher(linking.TileMatcher):
     """Counts exactly what a probe's set shares with every other set of the tile."""
 
     def __init__(self, min_percent: int, tile: pa.Table) -> None:
-        data, bounds = bytes_of(tile["shingles"].combine_chunks())
-        coded = pa.array(data.view(np.int64)).dictionary_encode()
+        sets = tile["shingles"].combine_chunks()
+        coded = sets.flatten().dictionary_encode()
         self._codes, self._distinct = coded.indices.to_numpy(), len(coded.dictionary)
-        self._bounds, self._min_percent = bounds // 8, min_percent
+        self._bounds, self._min_percent = bounds_of(sets.value_lengths()), min_percent
 
     def shortlist(self, probe: int, targets: np.ndarray) -> np.ndarray:
         bounds, sizes = self._bounds, np.diff(self._bounds)
@@ -131,7 +133,8 @@ def near_duplicate_classes(documents: DataFrame, method: MinMaxHash = MinMaxHash
 
     def load(nodes: Saved) -> DataFrame:
         wanted = attach(texts.toDF("node", "text"), nodes.rows, "node", "semi", at_most=nodes.count)
-        return wanted.select("node", on_texts("text", method.packed_sets, "binary").alias("shingles"))
+        shingles = on_texts("text", method.listed_sets, "array<long>")
+        return wanted.select("node", shingles.alias("shingles"))
 
     with Scratch() as scratch:
         sketches = texts.select("doc_id", sketch.alias("sketch")).select("doc_id", "sketch.*")
@@ -144,8 +147,9 @@ def near_duplicate_classes(documents: DataFrame, method: MinMaxHash = MinMaxHash
         )
         matcher_of = partial(_JaccardMatcher, method.min_percent)
         confirm = partial(linking.confirm_with, matcher_of=matcher_of)
-        classes = with_component(sketches, linking.link_buckets(members, load, confirm, scratch))
-        classes = classes.select(
+        screen = partial(_too_particular, method.min_percent)
+        components = linking.link_buckets(members, load, confirm, scratch, screen)
+        classes = with_component(sketches, components).select(
             "doc_id",
             "n_shingles",
             F.col("component").alias("component_id"),
@@ -162,3 +166,16 @@ def drop_near_duplicates(documents: DataFrame, method: MinMaxHash = MinMaxHash()
     dropped = near_duplicate_classes(documents, method).where(~F.col("kept")).select("doc_id")
     kept = attach(documents, dropped, "doc_id", "anti", at_most=dropped.count())
     return kept.select(documents["*"])
+
+
+def _too_particular(min_percent: int, sets: DataFrame) -> DataFrame:
+    """The nodes of which too few shingles occur in any other component for a link to be possible.
+
+    Documents that merely quote the same passage fill a bucket. This clears them in linear time.
+    """
+    shingles = sets.select("node", "component", F.explode("shingles").alias("shingle"))
+    spread = (F.min("component") < F.max("component")).alias("shared")
+    shared = shingles.groupBy("shingle").agg(spread).where("shared")
+    too_few = 100 * F.count("shared") < min_percent * F.count("*")
+    nodes = lookup(shingles, shared, "shingle").groupBy("node").agg(too_few.alias("too_few"))
+    return nodes.where("too_few")

@@ -6,7 +6,7 @@ from random import Random
 import numpy as np
 
 from shelfcast.definitions import sql_of
-from shelfcast.llm import jobs
+from shelfcast.llm import jobs, linking
 from shelfcast.llm.near_dedup import MinMaxHash, drop_near_duplicates, near_duplicate_classes
 from tests.llm.corpora import ODD_TEXTS, prose, smallest_reachable, table_of, with_words_replaced
 from tests.support import assert_same_table, rows_of, run_sql
@@ -44,6 +44,24 @@ def test_classes_equal_those_of_all_pairs(spark):
     assert rows_of(found) == rows_of([*expected, expected[9], (None, 116, None, True)])
 
 
+def test_documents_that_only_share_a_passage_are_not_all_compared(spark, monkeypatch):
+    random, tiled = Random(20), []
+    passage = prose(random, 100)
+    texts = [f"{prose(random, 45)} {passage}" for _ in range(200)]
+    texts += [f"{prose(random, 15)} {passage}" for _ in range(2)]
+    confirm_with = linking.confirm_with
+
+    def count_and_confirm(tiles, matcher_of):
+        tiled.append(tiles.count())
+        return confirm_with(tiles, matcher_of)
+
+    monkeypatch.setattr(linking, "confirm_with", count_and_confirm)
+    monkeypatch.setattr(linking, "_UNSCREENED_BLOCKS", 0)
+    dropped = near_duplicate_classes(table_of(spark, enumerate(texts))).where("NOT kept")
+    assert rows_of(dropped) == [(201, 111, 200, False)]
+    assert tiled[1] < 10
+
+
 def test_the_job_matches_its_sql(spark, corpus, nothing_broadcast):
     job = jobs.near_duplicates
     assert_same_table(job(spark, corpus), run_sql(corpus, sql_of(job)))
