@@ -143,8 +143,8 @@ def fit_toxicity_model(
 
 
 def _terms(examples: DataFrame, *carried: str) -> DataFrame:
-    """One row for each word of each example, and one for each of the word's stems."""
-    words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
+    """Counts words and their stems. A word counts once in a text, however often it is repeated."""
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))
     word = F.col("word")
     stems = (
         F.when(F.length(word) >= n, F.concat(F.substring(word, 1, n), F.lit(_STEM_MARK)))
