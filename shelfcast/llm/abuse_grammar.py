@@ -67,11 +67,12 @@ def _insult(stressed: int, symbol: Symbol) -> Arc:
 
 def _threat(intended: int, symbol: Symbol) -> Arc:
     threatens = intended and symbol == Symbol.VIOLENCE
-    return Arc(_reach_after(intended, symbol, Symbol.INTENT), Symbol.OFFENCE if threatens else symbol)
+    following = _reach_after(intended, symbol, Symbol.INTENT)
+    return Arc(following, Symbol.OFFENCE if threatens else symbol)
 
 
 def _target(state: tuple[int, Symbol], symbol: Symbol) -> Arc:
-    """The person addressed comes a little before the offence, or right after it or a violent verb."""
+    """The target comes a little before the offence, or right after it or a violent verb."""
     addressed, previous = state
     hostile = (Symbol.OFFENCE, Symbol.VIOLENCE)
     last = symbol if symbol in hostile else Symbol.WORD

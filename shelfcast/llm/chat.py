@@ -67,7 +67,8 @@ class ChatTemplate:
     def _controls(self) -> re.Pattern:
         """Matches the first character of a control string, escaped or not, and its backslashes."""
         controls = (*self.markers, *self.reserved)
-        return re.compile("|".join(rf"{re.escape(c[0])}\\*+(?={re.escape(c[1:])})" for c in controls))
+        patterns = (rf"{re.escape(text[0])}\\*+(?={re.escape(text[1:])})" for text in controls)
+        return re.compile("|".join(patterns))
 
     def escape(self, text: str) -> str:
         return self._controls.sub(lambda match: match[0] + "\\", text)

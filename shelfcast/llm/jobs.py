@@ -14,7 +14,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import bpe, chat, language, line_dedup, near_dedup, packing, pii, quality, toxicity
+from shelfcast.llm import (
+    bpe,
+    chat,
+    language,
+    line_dedup,
+    near_dedup,
+    packing,
+    pii,
+    quality,
+    toxicity,
+)
 from shelfcast.llm.vocabularies import vocabulary_path
 
 _BPE_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -91,7 +101,8 @@ def deduplicated_lines(spark: SparkSession, input_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's statistics, and whether it passes the rules and resembles its peers."""
     verdicts = quality.judge_quality(read_corpus(spark, input_dir))
-    first = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept".split()
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    first = "doc_id", *counts, "base_failed", "kept"
     return verdicts.select(*first, *(name for name in verdicts.columns if name not in first))
 
 
@@ -148,7 +159,8 @@ def _digest(conv_id: int | None, parts: Iterator[dict]) -> dict:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0
     for part in parts:
-        turns.update("".join(f"{turn['role']}\n{turn['text']}\n" for turn in part["turns"]).encode())
+        for turn in part["turns"]:
+            turns.update(f"{turn['role']}\n{turn['text']}\n".encode())
         loss.update(part["loss_text"].encode())
         n_turns += len(part["turns"])
         loss_chars += len(part["loss_text"])
