@@ -28,6 +28,10 @@ _LANE_BITS = 16
 _LANE_ONES = 0x0001_0001_0001_0001
 _LANE_LIMIT = 2**15 - 1
 
+# Before that, a few words are added up in lanes of four bits, of which the topmost has only three.
+_NIBBLE_ONES = 0x1111_1111_1111_1111
+_WORDS_PER_ROW = 5
+
 
 @dataclass(frozen=True)
 class FuzzyLines:
@@ -121,21 +125,44 @@ def simhashed_lines(texts: DataFrame, method: FuzzyLines) -> DataFrame:
         F.monotonically_increasing_id().alias("occurrence"),
         _word_hashes(F.col("line")).alias("words"),
     )
-    lines = lines.withColumns({"node": F.xxhash64("words"), "n_words": F.size("words")})
-    keys = [name for name in lines.columns if name != "words"]
-    votes = lines.select(*keys, F.explode(_features(F.col("words"))).alias("word"))
-    votes = votes.withColumns({f"hash{i}": F.xxhash64(F.lit(i), "word") for i in method.longs})
-
+    words, n_features = F.col("words"), F.size("features")
+    lines = lines.withColumns(
+        {"node": F.xxhash64(words), "n_words": F.size(words), "features": _features(words)}
+    )
     # The bias makes bit 14 of a lane tell whether its count is over half of the votes.
-    bias = f"({_LANE_LIMIT // 2} - shiftright(count(*), 1)) * {_LANE_ONES}"
+    lines = lines.withColumn("bias", (_LANE_LIMIT // 2 - F.shiftright(n_features, 1)) * _LANE_ONES)
+    keys = [name for name in lines.columns if name not in ("words", "features")]
+    firsts = F.when(n_features > 0, F.sequence(F.lit(0), n_features - 1, F.lit(_WORDS_PER_ROW)))
+    votes = _votes_in_nibbles(lines.withColumn("first", F.explode(firsts)), keys, method)
 
     def majority(index: int) -> Column:
-        counts = (f"sum(shiftright(hash{index}, {bit}) & {_LANE_ONES})" for bit in range(_LANE_BITS))
-        won = (f"shiftright({count} + {bias}, 14) & {_LANE_ONES}" for count in counts)
-        return F.expr(" | ".join(f"shiftleft({lanes}, {bit})" for bit, lanes in enumerate(won)))
+        counts = ", ".join(
+            f"sum(shiftright(nibbles{index}_{bit % 4}, {bit - bit % 4}) & {0xF * _LANE_ONES})"
+            for bit in reversed(range(_LANE_BITS))
+        )
+        step = f"shiftleft(bits, 1) | shiftright(lanes + bias, 14) & {_LANE_ONES}"
+        return F.expr(f"aggregate(array({counts}), 0L, (bits, lanes) -> {step})")
 
     simhash = F.array(*map(majority, method.longs))
-    return votes.groupBy(*keys).agg(simhash.alias("simhash")).drop("occurrence")
+    return votes.groupBy(*keys).agg(simhash.alias("simhash")).drop("occurrence", "bias")
+
+
+def _votes_in_nibbles(lines: DataFrame, keys: list[str], method: FuzzyLines) -> DataFrame:
+    """Counts the bits of the few words from ``first`` on, which is cheaper than a row for each."""
+    places = range(_WORDS_PER_ROW)
+    words = (f"get(features, first + {place}) AS word{place}" for place in places)
+    hashes = (
+        f"if(word{place} IS NULL, 0L, xxhash64({index}, word{place})) AS hash{index}_{place}"
+        for index in method.longs
+        for place in places
+    )
+    nibbles = (
+        " + ".join(f"(shiftright(hash{index}_{place}, {bit}) & {_NIBBLE_ONES})" for place in places)
+        + f" AS nibbles{index}_{bit}"
+        for index in method.longs
+        for bit in range(4)
+    )
+    return lines.selectExpr(*keys, *words).selectExpr(*keys, *hashes).selectExpr(*keys, *nibbles)
 
 
 def _lines(texts: DataFrame) -> DataFrame:
@@ -167,6 +194,8 @@ def _for_comparison(
 ) -> DataFrame:
     """The candidate lines with one character for each word, so that edits count words."""
     places = attach(forms, nodes.rows, "node", "semi", at_most=nodes.count)
+    owners = places.select("document").distinct()
+    texts = attach(texts, owners, "document", "inner", at_most=nodes.count)
     lines = attach(_lines(texts), places, ["document", "line_no"], "inner", at_most=nodes.count)
     digits = F.transform(
         _word_hashes(F.col("line")),
