@@ -183,7 +183,7 @@ def _features(words: Column) -> Column:
 
 
 def _distinct_forms(lines: DataFrame, method: FuzzyLines) -> DataFrame:
-    """Any one occurrence of each normalised line. Plain longs let Spark aggregate without a sort."""
+    """Any one occurrence of each normalised line. Plain longs spare Spark a sort."""
     longs = {f"long{i}": F.col("simhash")[i] for i in method.longs}
     forms = lines.withColumns(longs).drop("simhash", "doc_id").dropDuplicates(["node"])
     return forms.withColumn("simhash", F.array(*longs)).drop(*longs)

@@ -135,10 +135,12 @@ def _tiles(sides: Saved) -> DataFrame:
     def by_role(for_probe: str, for_target: str) -> Column:
         return F.when(probe, F.col(for_probe)).otherwise(F.col(for_target))
 
+    own_blocks = by_role("probe_blocks", "target_blocks")
+    opposite_blocks = by_role("target_blocks", "probe_blocks")
     return (
         attach(sides.rows, blocks, "home", "inner", at_most=sides.count)
-        .withColumn("own", F.pmod(F.xxhash64("node"), by_role("probe_blocks", "target_blocks")) + 1)
-        .withColumn("met", F.explode(F.sequence(F.lit(1), by_role("target_blocks", "probe_blocks"))))
+        .withColumn("own", F.pmod(F.xxhash64("node"), own_blocks) + 1)
+        .withColumn("met", F.explode(F.sequence(F.lit(1), opposite_blocks)))
         .select(
             F.xxhash64("home", by_role("own", "met"), by_role("met", "own")).alias("tile"),
             "node",

@@ -129,7 +129,8 @@ def near_duplicate_classes(documents: DataFrame, method: MinMaxHash = MinMaxHash
     Texts of any length are read whole. Other columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketch = on_texts("text", method.sketches, "n_shingles long, digest binary, buckets array<long>")
+    fields = "n_shingles long, digest binary, buckets array<long>"
+    sketch = on_texts("text", method.sketches, fields)
 
     def load(nodes: Saved) -> DataFrame:
         wanted = attach(texts.toDF("node", "text"), nodes.rows, "node", "semi", at_most=nodes.count)

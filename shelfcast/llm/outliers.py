@@ -26,6 +26,7 @@ from shelfcast.cluster import ship_package
 from shelfcast.llm.scratch import Saved, Scratch, attach
 
 _RINGS_PER_UNIT = 32
+_NORMAL_QUARTILE_RANGE = 1.349
 _SETTLED = 0.02
 _MODEL_SCHEMA = (
     "group long, centre array<double>, whitening array<double>, log_det double, settled boolean"
@@ -132,8 +133,11 @@ def _first_estimates(members: DataFrame, fit: RobustFit) -> DataFrame:
         F.percentile(F.rint(F.col("features")[i] / step) * step, [0.25, 0.5, 0.75])
         for i, step in enumerate(steps)
     ]
-    spreads = [F.hypot((q[2] - q[0]) / 1.349, F.lit(floor)) for q, floor in zip(quartiles, fit.floors)]
-    whitening = [1 / spreads[i] if i == j else F.lit(0.0) for i in fit.features for j in fit.features]
+    spreads = [
+        F.hypot((quartile[2] - quartile[0]) / _NORMAL_QUARTILE_RANGE, F.lit(floor))
+        for quartile, floor in zip(quartiles, fit.floors)
+    ]
+    whitening = [int(i == j) / spreads[i] for i in fit.features for j in fit.features]
     estimates = members.groupBy("group").agg(
         F.array(*(q[1] for q in quartiles)).alias("centre"),
         F.array(*whitening).alias("whitening"),

@@ -1,9 +1,9 @@
 """Packing documents into full windows that each hold the sources in set proportions.
 
 Every source is a queue of its documents' tokens, in an order shuffled by a hash. Deficit
-round-robin (Shreedhar and Varghese, 1995) visits the queues in turn. In each cycle a queue earns its
-share of one window, sends as many whole packets as it can pay for, and carries the rest over as its
-deficit. What is sent is cut into windows, so only the very last one has padding.
+round-robin (Shreedhar and Varghese, 1995) visits the queues in turn. In each cycle a queue earns
+its share of one window, sends as many whole packets as it can pay for, and carries the rest over as
+its deficit. What is sent is cut into windows, so only the very last one has padding.
 
 After ``k`` cycles a queue has earned ``k`` times its quantum, so what it has sent and what it
 carries follow from ``k`` alone. Each task therefore starts from the very deficits that a single
@@ -77,7 +77,9 @@ class RoundRobin:
         packets = places // self.packet + 1
         cycles = np.ceil(packets / (self.quanta[queues] / self.packet)).astype(np.int64) - 1
         # Rounding can leave the quotient one off.
-        return cycles - (self.sent(cycles, queues) > places) + (self.sent(cycles + 1, queues) <= places)
+        too_late = self.sent(cycles, queues) > places
+        too_early = self.sent(cycles + 1, queues) <= places
+        return cycles - too_late + too_early
 
     def position_of(self, places: np.ndarray, queues: np.ndarray) -> np.ndarray:
         """How many tokens of all queues are sent before the token at each place of a queue."""

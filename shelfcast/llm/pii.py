@@ -176,7 +176,8 @@ def _plain_spans(text: str) -> list[Span]:
     numbers = ("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)
     spans = list(_emails(text))
     for kind, pattern, is_valid in numbers:
-        spans += (Span(kind, *found.span()) for found in pattern.finditer(text) if is_valid(found[0]))
+        matches = pattern.finditer(text)
+        spans += (Span(kind, *found.span()) for found in matches if is_valid(found[0]))
     return spans
 
 

@@ -77,8 +77,10 @@ class _Matcher:
         starts, ends = cuts[sentences - 1], cuts[sentences]
 
         weights, clauses = np.zeros(len(values)), np.zeros(len(values), np.int64)
-        for text, start, end in zip(np.searchsorted(bounds, starts, side="right") - 1, starts, ends):
-            scores = clause_scores(symbols[start:end].tolist(), (percents[start:end] / 100).tolist())
+        owners = np.searchsorted(bounds, starts, side="right") - 1
+        for text, start, end in zip(owners, starts, ends):
+            strengths = percents[start:end] / 100
+            scores = clause_scores(symbols[start:end].tolist(), strengths.tolist())
             weights[text] += sum(scores)
             clauses[text] += len(scores)
         return texts.struct_of(clause_weight=weights, n_clauses=clauses, n_words=words.counts)
@@ -122,9 +124,9 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Extends ``start`` from the texts of the documents that ``doc_id, toxic`` mark 0 or 1.
 
-    It learns from at most ``max_examples`` of them, drawn by a hash of the id, and picks its insults
-    among the ``max_terms`` most telling terms. Copies of a text count once, and null labels not at
-    all. With no examples, ``start`` is returned as it is.
+    It learns from at most ``max_examples`` of them, drawn by a hash of the id, and picks its
+    insults among the ``max_terms`` most telling terms. Copies of a text count once, and null labels
+    not at all. With no examples, ``start`` is returned as it is.
     """
     labelled = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
     drawn = labelled.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_examples)
@@ -150,7 +152,7 @@ def _terms(examples: DataFrame, *carried: str) -> DataFrame:
         F.when(F.length(word) >= n, F.concat(F.substring(word, 1, n), F.lit(_STEM_MARK)))
         for n in _STEM_LENGTHS
     )
-    counts = examples.select(*carried, F.explode(words).alias("word")).groupBy(*carried, word).count()
+    counts = examples.withColumn("word", F.explode(words)).groupBy(*carried, word).count()
     terms = counts.withColumn("term", F.explode(F.array(word, *stems))).dropna(subset="term")
     return terms.groupBy(*carried, "term").agg(F.sum("count").alias("count"))
 

@@ -42,7 +42,8 @@ class WeightedTransducer:
         def rule(states: tuple[Hashable, Hashable], symbol: int) -> Arc:
             inner = self.arcs[states[0], symbol]
             outer = second.arcs[states[1], inner.output]
-            return Arc((inner.following, outer.following), outer.output, inner.weight * outer.weight)
+            following = inner.following, outer.following
+            return Arc(following, outer.output, inner.weight * outer.weight)
 
         return self.from_rule(self.alphabet, (self.start, second.start), rule)
 

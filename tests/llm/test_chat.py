@@ -30,7 +30,8 @@ def test_other_text_is_not_escaped():
 def test_binary_search_equals_testing_every_pair():
     random = np.random.default_rng(14)
     cuts = np.unique(random.integers(500, size=200))
-    tokens = np.repeat(np.column_stack([cuts[:-1], cuts[1:]]), random.integers(1, 3, len(cuts) - 1), 0)
+    characters = np.column_stack([cuts[:-1], cuts[1:]])
+    tokens = np.repeat(characters, random.integers(1, 3, len(characters)), axis=0)
     spans = np.sort(random.choice(500, 30, replace=False)).reshape(-1, 2)
     expected = [any(a < end and start < b for start, end in spans) for a, b in tokens]
     assert chat.overlap_mask(tokens, spans).tolist() == expected
@@ -40,7 +41,12 @@ def test_the_tokens_hold_every_turn_and_the_mask_only_the_answers(spark):
     texts = [*ODD_TEXTS, *CONTROLS, "<", "\\|end|>", "  padded  ", "long " * 100_000]
     in_order = {
         1: [(n, ("user", "assistant")[n % 3 > 0], text) for n, text in enumerate(texts * 3)],
-        2: [(-1, None, "a"), *[(0, "assistant", "b")] * 2, (0, "user", "a"), (None, "assistant", "z")],
+        2: [
+            (-1, None, "a"),
+            *[(0, "assistant", "b")] * 2,
+            (0, "user", "a"),
+            (None, "assistant", "z"),
+        ],
         None: [(None, None, None)],
     }
     rows = [(conv_id, *turn) for conv_id, turns in in_order.items() for turn in reversed(turns)]

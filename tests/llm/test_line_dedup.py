@@ -32,7 +32,8 @@ def expected_rows(rows: list[tuple]) -> list[tuple]:
     blocks = {form: set(enumerate(simhash(form).view("<u4").tolist())) for form in forms}
 
     def linked(a: tuple, b: tuple) -> bool:
-        return bool(blocks[a] & blocks[b]) and 5 * corpora.edit_distance(a, b) <= max(len(a), len(b))
+        limit = max(len(a), len(b)) // 5
+        return bool(blocks[a] & blocks[b]) and corpora.edit_distance(a, b) <= limit
 
     group, seen, expected = corpora.smallest_reachable(sorted(forms), linked), set(), []
     for doc_id, text in rows:

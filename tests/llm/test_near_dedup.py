@@ -40,7 +40,8 @@ def test_classes_equal_those_of_all_pairs(spark):
 
     labels = smallest_reachable(range(len(texts)), linked)
     expected = [(n, len(sets[n]), label, n == label) for n, label in labels.items()]
-    found = near_duplicate_classes(table_of(spark, [*enumerate(texts), (9, texts[9]), (None, base)]))
+    rows = [*enumerate(texts), (9, texts[9]), (None, base)]
+    found = near_duplicate_classes(table_of(spark, rows))
     assert rows_of(found) == rows_of([*expected, expected[9], (None, 116, None, True)])
 
 

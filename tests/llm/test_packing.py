@@ -81,7 +81,8 @@ def test_windows_follow_the_targets_on_any_partitioning(spark, path, configure,
     held = Counter()
     for piece in pieces:
         held[piece.sequence_id, piece.source] += piece.length
-    assert all(abs(held[n, s] - 2.56 * share) <= 8 for n in range(30) for s, share in targets.items())
+    for source, percent in targets.items():
+        assert all(abs(held[window, source] - 2.56 * percent) <= 8 for window in range(30))
 
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     again = packing.pack_documents(table_of(spark, rows[::-1]).repartition(3), path, 1, mixture)

@@ -52,7 +52,8 @@ def plain_spans(text: str) -> list[tuple]:
     return sorted(spans, key=lambda span: span[1])
 
 
-PIECES = [*"a@.+- (é😀\n", "0", "25", "256", "0000", "a.b", "1.2.", CARD, " at ", " dot ", "com", "one"]
+PIECES = [*"a@.+- (é😀\n", "0", "25", "256", "0000", "a.b", "1.2.", CARD]
+PIECES += [" at ", " dot ", "com", "one"]
 
 
 @settings(max_examples=1500, deadline=None)
@@ -83,7 +84,7 @@ def test_odd_and_very_long_texts(spark):
     long_texts = [run * 200_000 + " a@b.io" for run in ("a", "7", "@a", "+1 ")]
     rows = list(enumerate([*long_texts, *ODD_TEXTS]))
     found = pii.find_personal_data(table_of(spark, [*rows, (None, None)]))
-    assert {n: [tuple(span) for span in row.spans] for n, row in by_key(found, "doc_id").items()} == {
+    assert {n: row.spans for n, row in by_key(found, "doc_id").items()} == {
         None: [],
         **{n: [] for n, _ in rows},
         **{n: [("email", len(text) - 6, len(text), False)] for n, text in enumerate(long_texts)},
@@ -99,7 +100,8 @@ def test_redaction_leaves_nothing_to_find(spark):
         **{text: text for text in ODD_TEXTS},
     }
     redacted = pii.redact_personal_data(table_of(spark, list(enumerate(texts)) * 2))
-    assert rows_of(redacted.select("doc_id", "text")) == rows_of(list(enumerate(texts.values())) * 2)
+    expected = list(enumerate(texts.values())) * 2
+    assert rows_of(redacted.select("doc_id", "text")) == rows_of(expected)
 
 
 def test_the_job_reports_just_the_plain_matches_of_the_sample(spark, corpus):

@@ -20,7 +20,8 @@ def test_each_stage_takes_effect(spark, tmp_path):
         f"{body}\n{footer}!": body,
         f"{private} kim [at] example.com": f"{private} [EMAIL]",
     }
-    junk, copy, rewrapped = prose(random, 80).replace(" ", "### "), clean[1], clean[2].replace(" ", "\n", 40)
+    junk = prose(random, 80).replace(" ", "### ")
+    copy, rewrapped = clean[1], clean[2].replace(" ", "\n", 40)
     texts = [*kept, junk, copy, rewrapped, *ODD_TEXTS]
     rows = [(n, text, "en", "web") for n, text in enumerate(texts)]
     table_of(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))

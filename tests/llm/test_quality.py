@@ -15,7 +15,7 @@ from shelfcast.llm.scratch import Scratch
 from tests.llm.corpora import ODD_TEXTS, prose, table_of
 from tests.support import rows_of
 
-BASE = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+BASE = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
 
 
 def base_row(doc_id: int | None, text: str | None) -> tuple:
@@ -23,7 +23,7 @@ def base_row(doc_id: int | None, text: str | None) -> tuple:
     words, lines = word.findall(text or ""), list(filter(word.search, (text or "").split("\n")))
     windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
     times = Counter(windows)
-    repeats = len({i + k for i, window in enumerate(windows) if times[window] > 1 for k in range(8)})
+    repeats = len({i + k for i, run in enumerate(windows) if times[run] > 1 for k in range(8)})
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     failed = len(words) < 20 or 100 * repeats > 30 * len(words)
     sizes = len(words), sum(map(len, words))
@@ -49,7 +49,8 @@ def test_the_sample_s_junk_goes_and_its_prose_stays(spark, corpus):
     verdicts = jobs.quality_verdicts(spark, corpus)
     documents = jobs.read_corpus(spark, corpus).select("doc_id", "text").collect()
     assert rows_of(verdicts.select(BASE)) == rows_of(base_row(*row) for row in documents)
-    labelled = verdicts.where("NOT base_failed").join(jobs.read_corpus(spark, corpus, "labels"), "doc_id")
+    labels = jobs.read_corpus(spark, corpus, "labels")
+    labelled = verdicts.where("NOT base_failed").join(labels, "doc_id")
     kept = labelled.toPandas().groupby("quality").kept.mean()
     assert kept[0] < 0.02 and kept[1] > 0.99
 

@@ -33,12 +33,13 @@ def test_composition_equals_running_one_after_the_other():
     symbols = Random(11).choices(range(2), k=50)
     inner = list(parity.path(symbols))
     outer = delay.path(arc.output for arc in inner)
-    expected = [(second.output, first.weight * second.weight) for first, second in zip(inner, outer)]
+    expected = [(then.output, first.weight * then.weight) for first, then in zip(inner, outer)]
     assert [arc[1:] for arc in parity.compose(delay).path(symbols)] == expected
 
 
 def test_clauses_are_scored_not_words(spark):
-    scored = score_toxicity(table_of(spark, [(None, text) for text in CLAUSE_WEIGHTS] * 2)).collect()
+    rows = [(None, text) for text in CLAUSE_WEIGHTS] * 2
+    scored = score_toxicity(table_of(spark, rows)).collect()
     assert len(scored) == 2 * len(CLAUSE_WEIGHTS)
     for row in scored:
         assert row.clause_weight == pytest.approx(CLAUSE_WEIGHTS[row.text]), row.text
