@@ -35,6 +35,12 @@ def _syntax(annotation: type) -> dict[str, object]:
     if get_origin(annotation) is tuple:
         item = get_args(annotation)[0]
         return {"type": lambda text: tuple(map(item, text.split(","))), "metavar": "A,B,..."}
+    if get_origin(annotation) is dict:
+
+        def pairs(text: str) -> dict[str, str]:
+            return dict(pair.split("=", 1) for pair in text.split(","))
+
+        return {"type": pairs, "metavar": "TABLE=PATH,..."}
     if annotation in (Weeks, Months):
 
         def span(text: str) -> Weeks | Months:

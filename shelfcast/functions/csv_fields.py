@@ -14,6 +14,14 @@ from pyspark.sql import functions as F
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
+_INSIDE_QUOTES = r'"[^"]*+(?:""[^"]*+)*+'
+_OPEN_LINE = rf'\A(?:(?:{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+{_INSIDE_QUOTES}\z'
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line that begins a record stops in the middle of a quoted field."""
+    return line.contains('"') & line.rlike(_OPEN_LINE)
+
 
 def split_line(line: Column) -> Column:
     """The fields of a line with their quotes still on, or null if its quoting is broken."""

@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
+from functools import partial, reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from shelfcast.functions.csv_fields import ends_inside_quotes
 from shelfcast.sources.files import Location
+from shelfcast.sources.reports import report_rows
+from shelfcast.sources.workspace import materialize, new_folder
+
+# What parsing notes about a record: its file, its text if it has too few or too many fields, and
+# the values that could not be read, by column.
+FILE, MALFORMED, UNREADABLE = "_csv_file", "_csv_malformed", "_csv_unreadable"
 
 # By default Spark reads "" as null, like a bare empty field, and drops NUL inside quotes.
 # Giving both special roles to Unicode noncharacters, which text does not hold, keeps such values.
@@ -19,21 +30,88 @@ _READ_OPTIONS = {
 }
 
 
-def read_csv(source: Location, types: Mapping[str, str], *, free_text: bool = False) -> DataFrame:
-    """Reads a headed CSV file, or a folder of such files that share one header.
+def read_csv(source: Location, types: Mapping[str, str], *, strict: bool = False) -> DataFrame:
+    """Reads a headed CSV file, or a folder of such files, binding ``types`` by header name.
+
+    Other columns pass through as text. Nothing is lost silently: see :func:`sound_records`, whose
+    reports go to the shared folder.
+    """
+    records = read_records(source)
+    values = {name: typed(F.col(name), types[name]) for name in records.columns if name in types}
+    reports = new_folder(source.spark, "csv-reports")
+    return sound_records(records, values, reports, strict=strict).drop(UNREADABLE)
+
+
+def read_records(source: Location) -> DataFrame:
+    """The records as text, with ``FILE`` and ``MALFORMED``. Each file has its own header.
+
+    Line breaks inside quotes force Spark to read a file in one task. A first pass finds the files
+    that have any, so that all others can be shared among many tasks.
+    """
+    line, block = F.col("value"), F.col("_metadata.file_block_start")
+    place = F.when((block == 0) & (F.trim(line) != ""), F.monotonically_increasing_id())
+    lines = source.spark.read.text(_literally(str(source))).select(
+        F.col("_metadata.file_path").alias("file"), line, place.alias("place")
+    )
+    files = lines.groupBy("file").agg(
+        F.min_by(line, "place").alias("header"), F.max(ends_inside_quotes(line)).alias("breaks")
+    )
+    # This is no more than the listing of the files, which Spark holds here anyway.
+    layouts = files.dropna().groupBy("header", "breaks").agg(F.sort_array(F.collect_list("file")))
+    parts = [
+        _read_alike(source.spark, paths, line_breaks=breaks)
+        for _, breaks, paths in sorted(layouts.collect(), key=lambda layout: layout[2])
+    ]
+    if not parts:
+        raise ValueError(f"{source} holds no CSV header")
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
+def typed(text: Column, data_type: str) -> Column:
+    """The value of a field, or null. Many tools write whole numbers with a zero fraction."""
+    if data_type in ("int", "bigint"):
+        text = F.when(text.contains("."), F.regexp_replace(text, r"\.0*\s*\z", "")).otherwise(text)
+    return text.try_cast(data_type)
+
 
-    ``types`` are bound by header name, and values that do not fit become null. Other columns pass
-    through as text. A file whose header differs from the others fails the read.
+def sound_records(
+    records: DataFrame, values: Mapping[str, Column], reports: Location, *, strict: bool = False
+) -> DataFrame:
+    """The records that match their header, with ``values`` in place of text, and ``UNREADABLE``.
 
-    Allowing line breaks inside quotes forces Spark to read each file in one task. They are allowed
-    in ``free_text``, and in folders that Spark wrote, whose parts are task-sized anyway. Any other
-    file must hold one record per line, so that many tasks can share it.
+    The others are set aside in ``malformed_records``. Text that gave no value is listed in
+    ``unreadable_values``. Either is logged or, if ``strict``, raised. The CSV is parsed only once.
     """
-    line_breaks = free_text or (source.is_folder() and (source / "_SUCCESS").exists())
-    reader = source.spark.read.options(**_READ_OPTIONS, multiLine=line_breaks, enforceSchema=False)
-    text = reader.csv(str(source))
-    declared = [name for name in text.columns if name in types]
-    return text.withColumns({name: F.col(name).try_cast(types[name]) for name in declared})
+
+    def if_lost(name: str) -> Column:
+        entry = F.struct(F.lit(name).alias("column"), F.col(name).alias("text"))
+        return F.when(values[name].isNull() & (F.col(name) != ""), entry)
+
+    lost = map(if_lost, values)
+    unreadable = F.array_compact(F.array(*lost).cast("array<struct<column string, text string>>"))
+    parsed = materialize(records.withColumns({UNREADABLE: unreadable, **values}), "csv")
+    file, is_sound = F.col(FILE).alias("file"), F.isnull(MALFORMED)
+    sound = parsed.where(is_sound)
+    if reports.exists() or not parsed.where(~is_sound | (F.size(UNREADABLE) > 0)).isEmpty():
+        malformed = parsed.where(~is_sound).select(file, F.col(MALFORMED).alias("record"))
+        unread = sound.select(file, F.inline(UNREADABLE))
+        report_rows(malformed, reports / "malformed_records", "records set aside", strict=strict)
+        report_rows(unread, reports / "unreadable_values", "values are unreadable", strict=strict)
+    return sound.drop(FILE, MALFORMED)
+
+
+def _literally(path: str) -> str:
+    """The path for a reader that would otherwise take it as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def _read_alike(spark: SparkSession, urls: list[str], *, line_breaks: bool) -> DataFrame:
+    paths = [_literally(unquote(url)) for url in urls]
+    # Spark counts a record's fields only if it parses them all.
+    reader = spark.read.options(**_READ_OPTIONS, multiLine=line_breaks, columnPruning=False)
+    schema = reader.csv(paths[0]).schema.add(MALFORMED, StringType())
+    records = reader.csv(paths, schema, columnNameOfCorruptRecord=MALFORMED)
+    return records.withColumn(FILE, F.col("_metadata.file_path"))
 
 
 def write_csv(rows: DataFrame, target: Location, *folders_by: str) -> None:

@@ -1,6 +1,7 @@
 """Reading the shop's tables from an input folder.
 
 A table lies there as ``<name>.parquet`` or ``<name>.csv``, each either a file or a folder of parts.
+Where a job takes ``paths``, these name other places for some tables, such as earlier jobs' outputs.
 """
 
 from __future__ import annotations
@@ -18,24 +19,55 @@ from shelfcast.sources.files import Location
 from shelfcast.sources.schemas import Table
 
 
-def read_table(spark: SparkSession, input_dir: str, table: Table) -> DataFrame:
-    """The table with all the columns it has; raises if it lacks a required one."""
-    parquet = Location(spark, f"{input_dir}/{table.name}.parquet")
-    if parquet.exists():
-        rows = spark.read.parquet(str(parquet))
+def locate(spark: SparkSession, input_dir: str, table: Table) -> Location:
+    for extension in ("parquet", "csv"):
+        if (source := Location(spark, f"{input_dir}/{table.name}.{extension}")).exists():
+            return source
+    raise FileNotFoundError(f"{input_dir} holds neither {table.name}.parquet nor {source.name}")
+
+
+def _is_parquet(source: Location) -> bool:
+    """Goes by the name, or else by that of the first file in the folder."""
+    if source.name.endswith((".parquet", ".csv")) or not source.is_folder():
+        return source.name.endswith(".parquet")
+    return any(_is_parquet(source / name) for name in source.names()[:1])
+
+
+def read_table(
+    spark: SparkSession,
+    input_dir: str,
+    table: Table,
+    paths: Mapping[str, str] | None = None,
+    *,
+    strict: bool = False,
+) -> DataFrame:
+    """The table with all the columns it has; raises if it lacks a required one.
+
+    If ``strict``, it also raises if a CSV has records or values that cannot be read.
+    """
+    if unknown := set(paths or ()) - {known.name for known in _ROLES.values()}:
+        raise ValueError(f"paths are given for unknown tables: {', '.join(sorted(unknown))}")
+    path = (paths or {}).get(table.name)
+    source = Location(spark, path) if path else locate(spark, input_dir, table)
+    if _is_parquet(source):
+        rows = spark.read.parquet(str(source))
     else:
-        csv = Location(spark, f"{input_dir}/{table.name}.csv")
-        if not csv.exists():
-            raise FileNotFoundError(f"{input_dir} holds neither {parquet.name} nor {csv.name}")
-        rows = read_csv(csv, table.raw_types, free_text=table.has_free_text)
+        rows = read_csv(source, table.raw_types, strict=strict)
     required = (name for name in table.columns if name not in schemas.OPTIONAL_COLUMNS)
     schemas.require_columns(table.name, rows.columns, required)
     return rows
 
 
-def read_tables(spark: SparkSession, input_dir: str, *tables: Table) -> list[DataFrame]:
+def read_tables(
+    spark: SparkSession,
+    input_dir: str,
+    *tables: Table,
+    paths: Mapping[str, str] | None = None,
+    strict: bool = False,
+) -> list[DataFrame]:
     """:func:`read_table` for several tables, whose files are listed side by side."""
-    return concurrently(spark, (partial(read_table, spark, input_dir, table) for table in tables))
+    read = partial(read_table, spark, input_dir, paths=paths, strict=strict)
+    return concurrently(spark, (partial(read, table) for table in tables))
 
 
 def stream_table(
@@ -56,15 +88,25 @@ class Extracts:
     """The six tables of a forecast run, raw or prepared."""
 
     universe: DataFrame
-    relation: DataFrame
     sales: DataFrame
     traffic: DataFrame
     promotions: DataFrame
     goods: DataFrame
+    relation: DataFrame | None = None
 
     @classmethod
-    def read(cls, spark: SparkSession, input_dir: str) -> Extracts:
-        return cls(**dict(zip(_ROLES, read_tables(spark, input_dir, *_ROLES.values()))))
+    def read(
+        cls,
+        spark: SparkSession,
+        input_dir: str,
+        paths: Mapping[str, str] | None = None,
+        *,
+        with_relation: bool = True,
+        strict: bool = False,
+    ) -> Extracts:
+        roles = [role for role in _ROLES if with_relation or role != "relation"]
+        tables = read_tables(spark, input_dir, *map(_ROLES.get, roles), paths=paths, strict=strict)
+        return cls(**dict(zip(roles, tables)))
 
     def tables(self) -> dict[Table, DataFrame]:
         return {table: getattr(self, role) for role, table in _ROLES.items()}

@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.cluster import ship_package
 from shelfcast.sources.files import Location
 from shelfcast.sources.workspace import materialize
 
 SALES_FILES = "goodsale_csv"
 TRAFFIC_FILES = "goodsdaily_csv"
 
+_MAX_BROADCAST_FILES = 100_000
+
 
 def delivery_folder(root: Location, name: str) -> Location:
     """Where the CSV files lie: in the subfolder ``name`` if there is one, else in ``root``."""
@@ -30,23 +28,14 @@ def read_lines(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     root = Location(spark, input_dir)
     archive = root / f"{name}.parquet"
     if archive.exists():
-        return archived_lines(spark.read.parquet(str(archive)))
+        return mark_headers(spark.read.parquet(str(archive)))
     folder = delivery_folder(root, name)
     text = spark.read.text(str(folder), recursiveFileLookup=True)
-    return mark_headers(located_lines(text, folder))
-
-
-def archived_lines(archive: DataFrame) -> DataFrame:
-    """Marks the lowest-numbered line of each archived file as its header."""
-    firsts = archive.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
-    headers = materialize(firsts.withColumn("is_header", F.lit(True)), "headers")
-    # The line number in the key spreads the lines of one huge file over all tasks.
-    marked = archive.join(headers, ["file_name", "line_no"], "left")
-    return marked.na.fill({"is_header": False}).select("file_name", "is_header", "line_text")
+    return mark_headers(materialize(numbered(located_lines(text, folder)), "lines"))
 
 
 def located_lines(text: DataFrame, folder: Location) -> DataFrame:
-    """Adds to a text scan of ``folder``, batch or streaming, what :func:`mark_headers` needs.
+    """Adds to a text scan of ``folder``, batch or streaming, what :func:`numbered` needs.
 
     Files are named by their path below the folder.
     """
@@ -58,21 +47,21 @@ def located_lines(text: DataFrame, folder: Location) -> DataFrame:
     )
 
 
-def mark_headers(lines: DataFrame) -> DataFrame:
-    """Marks the first line of each file's first block, on the rows as they come off the scan.
+def numbered(lines: DataFrame) -> DataFrame:
+    """Gives each file's first line its lowest ``line_no``, though many tasks read the file.
 
-    Many tasks may read the blocks of one file, and nothing is shuffled. Text sources have no row
-    index, which is why this takes a pass through Python.
+    The numbers depend on how the scan is split, so save or cache them before using them twice.
     """
-    ship_package(lines.sparkSession)
-    return lines.mapInPandas(_mark_headers, "file_name string, is_header boolean, line_text string")
-
-
-def _mark_headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    started: set[str] = set()
-    for lines in batches:
-        openers = lines.file_name[lines.in_first_block].drop_duplicates()
-        headers = openers[~openers.isin(started)]
-        started.update(headers)
-        marked = lines.assign(is_header=lines.index.isin(headers.index))
-        yield marked[["file_name", "is_header", "line_text"]]
+    offset = F.when(F.col("in_first_block"), 0).otherwise(1 << 62)
+    line_no = (offset + F.monotonically_increasing_id()).alias("line_no")
+    return lines.select("file_name", line_no, "line_text")
+
+
+def mark_headers(lines: DataFrame) -> DataFrame:
+    """Marks the lowest-numbered line of each file as its header."""
+    firsts = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+    if firsts.count() <= _MAX_BROADCAST_FILES:
+        firsts = F.broadcast(firsts)
+    # The line number in the key spreads the lines of one huge file over all tasks.
+    marked = lines.join(firsts.withColumn("is_header", F.lit(True)), firsts.columns, "left")
+    return marked.na.fill({"is_header": False}).select("file_name", "is_header", "line_text")

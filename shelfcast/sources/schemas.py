@@ -36,7 +36,6 @@ class Table:
     name: str
     raw_types: Mapping[str, str]
     retyped: Mapping[str, str] = field(default_factory=dict)
-    has_free_text: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -87,7 +86,6 @@ PROMOTIONS = Table(
 GOODS = Table(
     "goodsinfo",
     {"goods_id": "string", "goods_season": "int", "category_id": "bigint", "goods_title": "string"},
-    has_free_text=True,
 )
 
 SALES_UPDATES = Table(

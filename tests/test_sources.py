@@ -5,7 +5,6 @@ from types import SimpleNamespace
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from py4j.protocol import Py4JJavaError
 
 from shelfcast.sources.csv_tables import read_csv, save_csv
 from shelfcast.sources.extracts import read_table
@@ -47,8 +46,7 @@ def test_a_large_fact_file_is_read_by_many_tasks(spark, tmp_path, configure):
 def test_parts_with_different_headers_are_not_mixed_up(spark, tmp_path):
     (tmp_path / "a.csv").write_text("sku_id,goods_id\nK1,G1\n")
     (tmp_path / "b.csv").write_text("goods_id,sku_id\nG2,K2\n")
-    with pytest.raises(Py4JJavaError, match="header does not conform"):
-        read_csv(Location(spark, tmp_path), {}).collect()
+    assert rows_of(read_csv(Location(spark, tmp_path), {})) == [("K1", "G1"), ("K2", "G2")]
 
 
 def test_absent_tables_and_columns_are_named(spark, tmp_path):
