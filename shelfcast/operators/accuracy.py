@@ -12,7 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.literals import each_of, sql_rows
-from shelfcast.functions.numbers import capped, finite_or_null
+from shelfcast.functions.numbers import (
+    capped,
+    finite_or_null,
+    finite_or_zero,
+    not_negative,
+    sums_of,
+)
 from shelfcast.operators.demand import listed_units_in_periods, week_periods
 from shelfcast.operators.envelope import cap_at
 from shelfcast.operators.joins import with_report_totals
@@ -77,10 +83,52 @@ def scored(cells: DataFrame) -> DataFrame:
 
 def run_errors(cells: DataFrame) -> DataFrame:
     """Per run and horizon: the cells scored, those that sales exceeded, and their ``mse``."""
-    return cells.groupBy("run_id", "horizon").agg(
-        F.count("forecast").alias("n_scored"),
-        F.count_if(F.col("actual") > F.col("forecast")).alias("n_exceeded"),
-        F.avg(squared_error()).alias("mse"),
+    return added_errors(error_terms(cells)).drop("squared_errors")
+
+
+def error_terms(cells: DataFrame) -> DataFrame:
+    """What each cell adds to its run's sums."""
+    return cells.select(
+        "run_id",
+        "horizon",
+        F.isnotnull("forecast").cast("long").alias("n_scored"),
+        _exceeds(F.col("actual")).alias("n_exceeded"),
+        squared_error().alias("squared_errors"),
+    )
+
+
+def error_changes(cells: DataFrame) -> DataFrame:
+    """How :func:`error_terms` change when ``added`` units join each cell's ``actual``."""
+    before, after = F.col("actual"), F.col("actual") + F.col("added")
+    change = F.col("added") * (before + after - 2 * F.col("forecast"))
+    return cells.select(
+        "run_id",
+        "horizon",
+        F.lit(0).cast("long").alias("n_scored"),
+        (_exceeds(after) - _exceeds(before)).alias("n_exceeded"),
+        finite_or_null(change).alias("squared_errors"),
+    )
+
+
+def added_errors(terms: DataFrame) -> DataFrame:
+    """Sums terms, changes or earlier sums per run and horizon, and adds their ``mse``."""
+    measures = sums_of(["n_scored", "n_exceeded", "squared_errors"])
+    sums = terms.groupBy("run_id", "horizon").agg(*measures)
+    return sums.withColumn("mse", F.try_divide(not_negative(F.col("squared_errors")), "n_scored"))
+
+
+def _exceeds(units: Column) -> Column:
+    return F.when(units > F.col("forecast"), 1).otherwise(0).cast("long")
+
+
+def run_summaries(compared: DataFrame, weeks: Weeks) -> DataFrame:
+    """``run_id, row_count, forecast_units, total_mse`` of :func:`with_actuals`."""
+    values = {number: F.col(f"week{number}") for number in weeks.numbers}
+    errors = (finite_or_null(value) - F.col(f"actual{n}") for n, value in values.items())
+    return compared.groupBy("run_id").agg(
+        F.count("*").alias("row_count"),
+        F.sum(sum(map(finite_or_zero, values.values()))).alias("forecast_units"),
+        sum(F.avg(error * error) for error in errors).alias("total_mse"),
     )
 
 

@@ -7,6 +7,7 @@ prepared tables alike, and clean only the rows and columns that they use.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from datetime import date
 from functools import reduce
 from operator import or_
 
@@ -33,15 +34,14 @@ def has_real_day(facts: DataFrame) -> Column:
 
 
 def _in_any(column: str, ranges: Iterable[tuple[object, object]]) -> Column:
-    return reduce(or_, (F.col(column).between(first, last) for first, last in ranges))
+    return reduce(or_, (F.col(column).between(*ends) for ends in ranges), F.lit(False))
 
 
-def _narrowed(facts: DataFrame, periods: Sequence[Period]) -> DataFrame:
-    """The rows whose ``data_date`` sorts into one of the ``periods``, unchanged.
+def _narrowed(facts: DataFrame, spans: Sequence[tuple[date, date]]) -> DataFrame:
+    """The rows whose ``data_date`` sorts between a span's first and last day, unchanged.
 
     Columns are compared as they are stored, so that the filter reaches the scan.
     """
-    spans = [(period.start, period.last) for period in merged(periods)]
     if MONTH_PARTITION in facts.columns:
         months = [(first.replace(day=1), last) for first, last in spans]
         facts = facts.where(_in_any(MONTH_PARTITION, months))
@@ -50,10 +50,18 @@ def _narrowed(facts: DataFrame, periods: Sequence[Period]) -> DataFrame:
     return facts.where(_in_any("data_date", spans))
 
 
+def in_weeks(facts: DataFrame, week_starts: Iterable[date]) -> DataFrame:
+    """The rows whose ``data_date`` sorts into one of the weeks, unchanged."""
+    starts = {start.toordinal() for start in week_starts}
+    firsts = sorted(day for day in starts if day - 7 not in starts)
+    lasts = sorted(min(day + 6, date.max.toordinal()) for day in starts if day + 7 not in starts)
+    return _narrowed(facts, [tuple(map(date.fromordinal, span)) for span in zip(firsts, lasts)])
+
+
 def dated(facts: DataFrame, *periods: Period) -> DataFrame:
     """The rows on a real day, in one of the ``periods`` if given, with ``data_date`` as a date."""
     if periods:
-        facts = _narrowed(facts, periods)
+        facts = _narrowed(facts, [(period.start, period.last) for period in merged(periods)])
     real = facts.where(has_real_day(facts))
     if _holds_days(facts, "data_date"):
         return real

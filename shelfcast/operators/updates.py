@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions import dates
 from shelfcast.operators.cleaning import dated, has_real_day
 from shelfcast.operators.joins import lookup, with_report_totals
+from shelfcast.schedule import WEEK_ORIGIN
 from shelfcast.sources.schemas import SALES, SALES_UPDATES
 
 KEY = ("data_date", "sku_id")
@@ -17,10 +18,15 @@ _PRECEDENCE = ("received_at", "update_id")
 
 
 def sales_month() -> Column:
-    """The month of a raw ``data_date``, by which tables of sales and updates are partitioned."""
+    """The month of a raw ``data_date``, by which the few unusable updates are partitioned."""
     return dates.month_start(dates.day_from_key("data_date"))
 
 
+def sales_week() -> Column:
+    """The week of a raw ``data_date``, by which tables of sales and updates are partitioned."""
+    return dates.week_start(dates.day_from_key("data_date"), WEEK_ORIGIN)
+
+
 def _fault(updates: DataFrame) -> Column:
     known_kind = F.coalesce(F.col("change_kind").isin("upsert", "delete"), F.lit(False))
     return (
@@ -52,6 +58,14 @@ def winners(updates: DataFrame, **tallies: Column) -> DataFrame:
     )
 
 
+def new_winners(updates: DataFrame, applied: DataFrame) -> DataFrame:
+    """The :func:`winners` that beat what a ledger, or a table of winners, has ``applied``."""
+    rank = F.struct(*_PRECEDENCE)
+    standing = applied.where(F.isnotnull("update_id")).select(*KEY, rank.alias("standing"))
+    compared = winners(updates).join(standing, list(KEY), "left")
+    return compared.where(F.isnull("standing") | (rank > F.col("standing"))).drop("standing")
+
+
 def open_ledger(sales: DataFrame) -> DataFrame:
     """Sales as a *ledger*: a table that also remembers which update last set each SKU's day.
 

@@ -11,10 +11,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions import dates
 from shelfcast.operators import forecasts, updates
+from shelfcast.operators.cleaning import in_weeks
 from shelfcast.operators.demand import calendar_week_units
-from shelfcast.schedule import WEEK_ORIGIN
 from shelfcast.sources.extracts import read_table
 from shelfcast.sources.files import Location
 from shelfcast.sources.reports import quarantine
@@ -23,8 +22,9 @@ from shelfcast.sources.stored_table import StoredTable
 from shelfcast.sources.workspace import output_folder
 
 
-def _usable_updates(spark: SparkSession, input_dir: str, output: Location) -> DataFrame:
-    delivered = read_table(spark, input_dir, SALES_UPDATES)
+def usable_updates(input_dir: str, output: Location) -> DataFrame:
+    """The delivered updates that can be applied. The others are added to ``unusable_updates``."""
+    delivered = read_table(output.spark, input_dir, SALES_UPDATES)
     quarantine(updates.unusable(delivered), output / "unusable_updates", updates.sales_month())
     return updates.usable(delivered)
 
@@ -34,24 +34,26 @@ def merge_sales_updates(
 ) -> DataFrame:
     """Apply late, corrected and withdrawn sales to the stored table ``sales_ledger``.
 
-    Only months with updates are rewritten. Updates that cannot be used are kept in
+    Only weeks in which a new update wins are rewritten. Updates that cannot be used are kept in
     ``unusable_updates``. Returns all sales as they then stand, with raw values.
     """
     output = output_folder(spark, output_dir, "merge_sales_updates")
-    ledger = StoredTable(output / "sales_ledger", updates.sales_month())
+    ledger = StoredTable(output / "sales_ledger", updates.sales_week())
     if not ledger.exists():
         ledger.replace(updates.open_ledger(read_table(spark, input_dir, SALES)))
-    ledger.merge(_usable_updates(spark, input_dir, output), updates.settle)
+    delivered = usable_updates(input_dir, output)
+    ledger.merge(updates.new_winners(delivered, ledger.read_around(delivered)), updates.settle)
     return updates.current_sales(ledger.read())
 
 
 def refresh_weekly_units(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, this_run: bool = False
 ) -> DataFrame:
     """Bring the stored table ``weekly_units`` up to date after sales corrections.
 
     Only weeks that the delivered updates touch are recomputed, from the sales and all updates seen
-    so far, which are kept in ``winning_updates``. Returns the SKUs and weeks that this run changed.
+    so far, which are kept in ``winning_updates``. Returns the SKUs whose units in these weeks now
+    differ from the raw sales or, with ``this_run``, from what was stored before this run.
     """
     output = output_folder(spark, output_dir, "refresh_weekly_units")
     sales = read_table(spark, input_dir, SALES)
@@ -59,22 +61,15 @@ def refresh_weekly_units(
     if not weekly.exists():
         weekly.replace(calendar_week_units(sales))
 
-    delivered = _usable_updates(spark, input_dir, output)
-    winning = StoredTable(output / "winning_updates", updates.sales_month())
-    winning.merge(delivered, updates.winners)
+    delivered = usable_updates(input_dir, output)
+    winning = StoredTable(output / "winning_updates", updates.sales_week())
+    touched = winning.merge(delivered, updates.winners)
 
-    week = dates.week_start(dates.day_from_key("data_date"), WEEK_ORIGIN)
-    touched = weekly.partitions_of(delivered.select(week.alias("week_start")))
-    before = weekly.read(touched)
+    sales = in_weeks(sales, map(date.fromisoformat, touched))
+    before = weekly.read(touched) if this_run else calendar_week_units(sales)
     if touched:
-        entries = (
-            updates.open_ledger(sales)
-            .unionByName(winning.read())
-            .where(F.col("data_date") >= dates.key_of(date.fromisoformat(min(touched))))
-            .where(week.cast("string").isin(touched))
-        )
-        merged = updates.current_sales(updates.settle(entries))
-        weekly.replace(calendar_week_units(merged), touched)
+        ledger = updates.settle(updates.open_ledger(sales).unionByName(winning.read(touched)))
+        weekly.replace(calendar_week_units(updates.current_sales(ledger)), touched)
     return updates.changed_weeks(before, weekly.read(touched))
 
 
