@@ -5,16 +5,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.literals import small_table
 from shelfcast.models import blend
 from shelfcast.operators import accuracy, envelope, forecasts, sketches
 from shelfcast.operators.catalog import sku_segments
 from shelfcast.operators.envelope import CAP_DEVIATIONS
 from shelfcast.periods import Weeks
 from shelfcast.schedule import HISTORY_WEEKS, SAVED_FORECAST_WEEKS
-from shelfcast.sources.csv_tables import write_csv
+from shelfcast.sources import forecast_files
 from shelfcast.sources.extracts import read_table, read_tables
 from shelfcast.sources.files import Location
 from shelfcast.sources.forecast_files import read_forecast
@@ -27,9 +30,10 @@ def _read_cells(spark: SparkSession, input_dir: str, weeks: Weeks) -> DataFrame:
     return accuracy.cells_of(saved, sales, universe, weeks)
 
 
-def _write_capped(with_caps: DataFrame, target: Location) -> None:
-    capped = forecasts.apply_cap(with_caps)
-    write_csv(capped.select("run_id", "sku_id", *forecasts.weeks_of(capped)), target, "run_id")
+def _write_capped(with_caps: DataFrame, output: Location) -> None:
+    weeks = forecasts.weeks_of(with_caps)
+    capped = forecasts.apply_cap(with_caps).select("run_id", "sku_id", *weeks)
+    forecast_files.add_capped_runs(capped, output)
 
 
 def sku_sales_envelope(
@@ -73,14 +77,14 @@ def cap_forecast(
 ) -> DataFrame:
     """Lower outlying values of the saved forecasts to their SKU's cap; unlisted SKUs have none.
 
-    Writes each run as a forecast file ``capped_forecasts/run_id=<run>``.
+    Writes each run as a new forecast file ``submit_<run id>_capped``; all earlier files stay.
     """
     output = output_folder(spark, output_dir, "cap_forecast")
     saved, sales, universe = read_tables(spark, input_dir, SAVED_FORECASTS, SALES, UNIVERSE)
     caps = envelope.sales_envelope(sales, universe, history, deviations)
     columns = ["run_id", "sku_id", "cap", *forecasts.weeks_of(saved)]
     with_caps = materialize(saved.join(caps, "sku_id", "left").select(columns), "caps")
-    _write_capped(with_caps, output / "capped_forecasts")
+    _write_capped(with_caps, output)
     return forecasts.apply_cap(with_caps)
 
 
@@ -99,21 +103,58 @@ def audit_forecast(
     Audits ``forecast_file`` if given, otherwise all saved forecasts. The capped runs are written as
     by :func:`cap_forecast`, and the originals stay.
     """
-    target = output_folder(spark, output_dir, "audit_forecast") / "capped_forecasts"
+    output = output_folder(spark, output_dir, "audit_forecast")
     if forecast_file is None:
         saved = read_table(spark, input_dir, SAVED_FORECASTS)
-    elif target.holds(Location(spark, forecast_file)):
-        raise ValueError(f"writing {target} would replace the forecast under audit")
     else:
         saved = read_forecast(Location(spark, forecast_file), weeks.count)
     sales, universe = read_tables(spark, input_dir, SALES, UNIVERSE)
     caps = envelope.sales_envelope(sales, universe, history, deviations).select("sku_id", "cap")
     compared = accuracy.with_actuals(saved.join(caps, "sku_id", "left"), sales, universe, weeks)
     compared = materialize(compared, "audit")
-    _write_capped(compared, target)
+    _write_capped(compared, output)
     return accuracy.audit(accuracy.to_cells(compared, weeks))
 
 
+def audit_run_archive(
+    spark: SparkSession,
+    input_dir: str,
+    archive_dir: str | None = None,
+    *,
+    weeks: Weeks = SAVED_FORECAST_WEEKS,
+    history: Weeks = HISTORY_WEEKS,
+) -> DataFrame:
+    """Give every forecast file in a folder a capped run beside it, and score all runs as stored.
+
+    The folder is ``archive_dir``, or else the input folder. Runs that have been capped before are
+    only scored, so the job can be repeated as files are added.
+    """
+    archive = Location(spark, archive_dir or input_dir)
+    sales, universe = read_tables(spark, input_dir, SALES, UNIVERSE)
+    caps = materialize(envelope.sales_envelope(sales, universe, history), "caps")
+    runs: dict[str, DataFrame] = {}
+
+    def read_new_runs() -> dict[str, str]:
+        for run_id, file in forecast_files.forecast_files(archive).items():
+            if run_id not in runs:
+                runs[run_id] = read_forecast(file, weeks.count)
+        return {run_id: forecast_files.uncapped_run_id(run_id) for run_id in runs}
+
+    sources = read_new_runs()
+    if not sources:
+        raise FileNotFoundError(f"{archive} holds no forecast file")
+    settled = {run_id for pair in sources.items() if len(set(pair)) == 2 for run_id in pair}
+    for run_id in sources.keys() - settled:
+        _write_capped(runs[run_id].join(caps, "sku_id", "left"), archive)
+
+    lineage = ((source, source != run_id, run_id) for run_id, source in read_new_runs().items())
+    listing = small_table(spark, lineage, "source_run_id string, is_capped boolean, run_id string")
+    stored = reduce(DataFrame.unionByName, runs.values())
+    scores = accuracy.run_summaries(accuracy.with_actuals(stored, sales, universe, weeks), weeks)
+    listed = listing.join(scores, "run_id", "left").na.fill(0, ["row_count", "forecast_units"])
+    return listed.select(*listing.columns, *scores.columns[1:])
+
+
 def cap_multiplier_sweep(
     spark: SparkSession,
     input_dir: str,

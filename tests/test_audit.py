@@ -6,6 +6,7 @@ import pytest
 
 from shelfcast.periods import Weeks
 from shelfcast.plans import audit, baselines
+from tests import shops
 from tests.support import assert_same_table, by_key, csv_lines
 
 
@@ -42,17 +43,37 @@ def test_each_week_of_a_forecast_file_is_scored_on_its_own_sales(spark, tiny_sho
     assert second.mse_after == pytest.approx(((100 - 17.501587) ** 2 + 0.5**2) / 2)
 
     assert original.read_text() == content
-    capped = tmp_path / "capped_forecasts" / "run_id=20171220_080000"
+    capped = tmp_path / "submit_20171220_080000_capped"
     headers, lines = csv_lines(capped)
     assert headers == {"sku_id,week1,week2"}
     assert [line[:10] for line in lines] == ["K1,4.0,17.", "K3,0.99891", "K9,7.0,7.0"]
-    with pytest.raises(ValueError, match="under audit"):
-        audit.audit_forecast(spark, tiny_shop, str(tmp_path), forecast_file=str(capped))
+    again = audit.audit_forecast(
+        spark, tiny_shop, str(tmp_path), forecast_file=str(capped), weeks=weeks
+    )
+    assert min(again.collect())[:4] == ("20171220_080000_capped", 1, 2, first.mse_after)
+    assert csv_lines(capped) == (headers, lines)
+
+
+def test_every_capped_run_is_kept_and_scored(spark, tiny_shop, tmp_path):
+    files = {"submit_A.csv": ["K1,Infinity", "K3,-1"], "submit_B.csv": ["K9,2"]}
+    folder = shops.write_files(tmp_path, {name: ["sku_id,week1", *files[name]] for name in files})
+    weeks = Weeks(date(2017, 12, 25), 1)
+    for _ in range(2):
+        file = f"{folder}/submit_B.csv"
+        audit.audit_forecast(spark, tiny_shop, folder, forecast_file=file, weeks=weeks)
+    runs = audit.audit_run_archive(spark, tiny_shop, folder, weeks=weeks)
+    assert [tuple(row) for row in sorted(runs.collect())] == [
+        ("A", False, "A", 2, -1, 36),
+        pytest.approx(("A", True, "A_capped", 2, 16.501587, (13.501587**2 + 36) / 2)),
+        ("B", False, "B", 1, 2, None),
+        ("B", True, "B_capped", 1, 2, None),
+        ("B", True, "B_capped_2", 1, 2, None),
+    ]
 
 
 def test_capping_twice_changes_nothing(spark, awkward_shop, tmp_path):
     once = audit.cap_forecast(spark, awkward_shop, str(tmp_path))
-    assert len(list((tmp_path / "capped_forecasts").glob("run_id=*"))) == 5
+    assert len(list(tmp_path.glob("submit_*_capped"))) == 5
     once.drop("cap").write.parquet(str(tmp_path / "saved_forecasts.parquet"))
     for table in ("goodsale.parquet", "submit_example.parquet"):
         (tmp_path / table).symlink_to(f"{awkward_shop}/{table}")
