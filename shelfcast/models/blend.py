@@ -1,22 +1,27 @@
-"""The weighted average of several forecast runs that comes closest to real sales."""
+"""The weighted average of several forecast runs that comes closest to real sales.
 
-from __future__ import annotations
+Few runs ever get a weight. The blend is solved exactly on a small working set of them, and one pass
+over all runs then finds those that would improve it, until none does.
+"""
 
-from itertools import repeat
+from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.literals import each_of, small_table
-from shelfcast.functions.numbers import finite_or_zero
+from shelfcast.functions.numbers import finite_or_zero, or_zero
 from shelfcast.models import matrices
 from shelfcast.operators.demand import weekly_series
 from shelfcast.periods import Weeks
 from shelfcast.sources.forecast_files import week_columns
+from shelfcast.sources.workspace import materialize
+
+_ENTERING_AT_ONCE = 32
 
-# The weights come from a matrix of runs by runs, which has to stay model-sized.
-MAX_RUNS = 1000
+# No blend is better than the present one by more than twice this share of its error.
+_TOLERANCE = 1e-7
 
 
 def simplex_weights(products: np.ndarray) -> np.ndarray:
@@ -52,46 +57,92 @@ def _best_on(products: np.ndarray, weights: np.ndarray, active: np.ndarray) -> n
         active[blocked[reach.argmin()]] = False
 
 
-def _run_ids(saved: DataFrame) -> list[str]:
-    runs = saved.select("run_id").distinct().take(MAX_RUNS + 1)
-    if len(runs) > MAX_RUNS:
-        raise ValueError(f"cannot blend more than {MAX_RUNS} runs")
-    return sorted(row.run_id for row in runs)
-
-
 def _error_products(_key: tuple, cells: np.ndarray) -> np.ndarray:
-    """Sums of products of the runs' errors, with the number of cells in the first corner."""
-    errors = np.column_stack([np.ones(len(cells)), cells[:, 1:] - cells[:, :1]])
+    errors = cells[:, 1:] - cells[:, :1]
     return errors.T @ errors
 
 
-def fit(saved: DataFrame, sales: DataFrame, universe: DataFrame, weeks: Weeks) -> DataFrame:
-    """``run_id, weight, run_mse, blend_mse`` over all listed SKUs and ``weeks``.
+def _dot(one: str, other: str, weeks: Weeks) -> Column:
+    return sum(F.col(one)[week] * F.col(other)[week] for week in range(weeks.count))
 
-    A value that a run lacks, or that is not finite, counts as a forecast of 0.
-    """
-    spark, runs = saved.sparkSession, _run_ids(saved)
-    schema = "run_id string, weight double, run_mse double, blend_mse double"
-    if not runs:
-        return small_table(spark, [], schema)
-    values = F.array(*(finite_or_zero(F.col(week)) for week in week_columns(weeks.count)))
-    by_run = saved.groupBy("sku_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("run_id", values))).alias("by_run")
-    )
+
+def _best_blend(
+    values: DataFrame, actuals: DataFrame, runs: list[str], weeks: Weeks
+) -> tuple[dict[str, float], float]:
+    """The weights above 0 in the best blend of ``runs``, and its sum of squared errors."""
+    by_run = F.map_from_entries(F.collect_list(F.struct("run_id", "values"))).alias("by_run")
     forecasts = (
         F.coalesce(F.get(F.col("by_run")[run], "week"), F.lit(0.0)).alias(f"run{index}")
         for index, run in enumerate(runs)
     )
+    chosen = values.where(F.col("run_id").isin(runs)).groupBy("sku_id").agg(by_run)
     cells = (
-        weekly_series(sales, universe, weeks)
-        .join(by_run, "sku_id", "left")
+        actuals.join(chosen, "sku_id", "left")
         .withColumn("week", each_of(range(weeks.count)))
         .select(F.get("series", "week").alias("actual"), *forecasts)
     )
-    sums = matrices.totals(cells, [], _error_products).get(())
-    if sums is None:
-        raise ValueError("there are no listed SKUs to fit a blend on")
-    products = sums[1:, 1:] / sums[0, 0]
+    products = matrices.totals(cells, [], _error_products)[()]
     weights = simplex_weights(products)
-    blend_mse = max(weights @ products @ weights, 0.0)
-    return small_table(spark, zip(runs, weights, products.diagonal(), repeat(blend_mse)), schema)
+    blend = {run: weight for run, weight in zip(runs, weights.tolist()) if weight > 0}
+    return blend, max(float(weights @ products @ weights), 0.0)
+
+
+def _improving_runs(
+    values: DataFrame, actuals: DataFrame, blend: dict[str, float], error: float, weeks: Weeks
+) -> list[str]:
+    """The runs towards which the blend's error falls most steeply."""
+    weight = F.map_from_arrays(F.lit(list(blend)), F.lit(list(blend.values())))[F.col("run_id")]
+    sums = [F.sum(weight * F.col("values")[n]).alias(f"blend{n}") for n in range(weeks.count)]
+    blended = values.where(F.col("run_id").isin(list(blend))).groupBy("sku_id").agg(*sums)
+    misses = (or_zero(f"blend{week}") - F.col("series")[week] for week in range(weeks.count))
+    errors = actuals.join(blended, "sku_id", "left").withColumn("errors", F.array(*misses))
+    products = values.join(errors, "sku_id", "left").groupBy("run_id")
+    products = products.agg(F.sum(_dot("values", "errors", weeks)).alias("product"))
+    # The product of a run's errors with the blend's, counting the SKUs that the run lacks.
+    slope = or_zero("product") - errors.agg(F.sum(_dot("series", "errors", weeks))).first()[0]
+    improving = products.where(slope < error * (1 - _TOLERANCE)).orderBy(slope, "run_id")
+    return [row.run_id for row in improving.take(_ENTERING_AT_ONCE) if row.run_id not in blend]
+
+
+def fit(saved: DataFrame, sales: DataFrame, universe: DataFrame, weeks: Weeks) -> DataFrame:
+    """``run_id, weight, run_mse, blend_mse`` over all listed SKUs and ``weeks``.
+
+    A value that a run lacks, or that is not finite, counts as a forecast of 0.
+    """
+    forecast = F.array(*(finite_or_zero(F.col(week)) for week in week_columns(weeks.count)))
+    values = saved.select("run_id", "sku_id", forecast.alias("values"))
+    actuals = weekly_series(sales, universe, weeks)
+    actuals = actuals.withColumn("series", F.col("series").cast("array<double>"))
+    actuals = materialize(actuals, "actuals")
+    squared_sales = _dot("series", "series", weeks)
+    skus, all_squared_sales = actuals.agg(F.count("*"), F.sum(squared_sales)).first()
+
+    errors = F.zip_with("values", "series", lambda value, sold: value - sold)
+    sums = (
+        values.join(actuals, "sku_id", "left")
+        .withColumn("errors", errors)
+        .groupBy("run_id")
+        .agg(F.sum(_dot("errors", "errors", weeks)).alias("own"), F.sum(squared_sales).alias("met"))
+    )
+    run_error = or_zero("own") + ((all_squared_sales or 0.0) - or_zero("met"))
+    runs = materialize(sums.select("run_id", run_error.alias("error")), "runs")
+
+    entering = [row.run_id for row in runs.orderBy("error", "run_id").take(_ENTERING_AT_ONCE)]
+    if entering and not skus:
+        raise ValueError("there are no listed SKUs to fit a blend on")
+    blend, error, are_all = {}, np.inf, len(entering) < _ENTERING_AT_ONCE
+    while entering:
+        better, smaller = _best_blend(values, actuals, [*blend, *entering], weeks)
+        if blend and smaller >= error:
+            break
+        blend, error = better, smaller
+        entering = [] if are_all else _improving_runs(values, actuals, blend, error, weeks)
+
+    cells = max(skus * weeks.count, 1)
+    weights = small_table(saved.sparkSession, blend.items(), "run_id string, weight double")
+    return runs.join(weights, "run_id", "left").select(
+        "run_id",
+        or_zero("weight").alias("weight"),
+        (F.col("error") / cells).alias("run_mse"),
+        F.lit(error / cells).alias("blend_mse"),
+    )

@@ -114,8 +114,10 @@ def sale_chances(examples: Examples, penalty: float) -> DataFrame:
     sold = F.col(LABEL) > 0
 
     def apply(train: DataFrame, rows: DataFrame) -> DataFrame:
-        classifier = LogisticRegression(family="binomial", regParam=penalty, tol=1e-4)
+        classifier = LogisticRegression(family="binomial", regParam=penalty, tol=1e-4, maxIter=1000)
         model = classifier.fit(train.withColumn("label", sold.cast("double")))
+        if model.summary.totalIterations >= classifier.getMaxIter():
+            raise RuntimeError("the logistic fit did not converge; a larger penalty would help")
         # Scoring by expression spares every task the model object and its training summary.
         terms = (F.col("signals")[i] * float(weight) for i, weight in enumerate(model.coefficients))
         return rows.withColumn("log_odds", sum(terms, F.lit(model.intercept)))

@@ -36,12 +36,12 @@ def _assign(shapes: DataFrame, groups: int, seed: int) -> DataFrame:
         return shapes.withColumn("cluster_id", (position - 1).cast("int"))
     points = shapes.withColumn("features", array_to_vector("shape"))
     learner = KMeans(k=groups, predictionCol="cluster_id", initSteps=4, maxIter=300, tol=2e-3)
-    # K-means can leave a group empty, in which case another start is tried.
+    # K-means can leave a group empty or fail to settle, in which case another start is tried.
     for attempt in range(_ATTEMPTS):
         model = learner.setSeed(seed + attempt).fit(points)
-        if all(model.summary.clusterSizes):
+        if all(model.summary.clusterSizes) and model.summary.numIter < learner.getMaxIter():
             return model.transform(points)
-    raise RuntimeError(f"found no split into {groups} groups in {_ATTEMPTS} attempts")
+    raise RuntimeError(f"found no settled split into {groups} groups in {_ATTEMPTS} attempts")
 
 
 def shape_clusters(sales: DataFrame, year: Months, groups: int, seed: int) -> DataFrame:

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions import dates
+from shelfcast.functions.literals import repeated
 from shelfcast.functions.numbers import not_negative, or_zero, total
 from shelfcast.operators.catalog import known_skus, sku_segments
+from shelfcast.operators.cleaning import dated, promotion_days
 from shelfcast.operators.demand import with_units_around
 from shelfcast.operators.features import traffic_sums
 from shelfcast.operators.joins import lookup
@@ -27,15 +29,13 @@ from shelfcast.sources.workspace import materialize
 
 _FAMILY_KEY = ["goods_id", "anchor"]
 
-# An SKU or goods that sold nothing in this many weeks counts as not launched.
-_LOOKBACK_WEEKS = 52
-
 # Ever narrower groups of SKUs with like prospects.
 _PEER_GROUPS = (
     ("situation",),
     ("situation", "click_band"),
     ("situation", "click_band", "sibling_band"),
-    ("situation", "click_band", "sibling_band", "goods_season", "category_id"),
+    ("situation", "click_band", "sibling_band", "on_offer"),
+    ("situation", "click_band", "sibling_band", "on_offer", "goods_season", "category_id"),
 )
 
 
@@ -48,13 +48,21 @@ def _families(members: DataFrame, traffic: DataFrame, windows: TrailingWindows)
     families = members.groupBy(_FAMILY_KEY).agg(
         F.count("*").alias("size"),
         F.count("recent").alias("selling"),
-        F.count("ever").alias("launched"),
+        F.count_if("ever_sold").alias("launched"),
         F.try_divide(total("recent"), sibling_weeks).alias("sibling_units"),
     )
     clicks_per_sku = F.col(in_window("goods_click", 1)) / F.col("size")
     return families.join(clicks, _FAMILY_KEY, "left").withColumn("clicks", clicks_per_sku)
 
 
+def _on_offer(promotions: DataFrame, windows: TrailingWindows) -> DataFrame:
+    """Per anchor and goods, the ``offers`` that had begun by the anchor and were not yet over."""
+    start, end = promotion_days(promotions)
+    spans = promotions.select("goods_id", start.alias("start"), end.alias("end"))
+    running = repeated(spans, anchor=windows.anchors).where("start < anchor AND anchor <= end")
+    return running.groupBy(_FAMILY_KEY).agg(F.count("*").alias("offers"))
+
+
 def cold_skus(extracts: Extracts, schedule: Schedule, *phases: Phase) -> DataFrame:
     """Per anchor and cold SKU: the columns of its peer groups, and its ``actual`` units."""
     windows = schedule.windows(*phases)
@@ -63,26 +71,34 @@ def cold_skus(extracts: Extracts, schedule: Schedule, *phases: Phase) -> DataFra
     def spans(anchor: date) -> dict[str, Period]:
         return {
             "recent": Period.before(anchor, window_weeks),
-            "ever": Period.before(anchor, _LOOKBACK_WEEKS),
             "actual": schedule.label_week(anchor),
         }
 
     skus = known_skus(sku_segments(extracts.relation, extracts.goods), extracts.universe)
+    first_sale = F.min("data_date").alias("first_sale")
+    first_sales = dated(extracts.sales).groupBy("sku_id").agg(first_sale)
+    skus = skus.join(first_sales, "sku_id", "left")
+    ever_sold = F.coalesce(F.col("first_sale") < F.col("anchor"), F.lit(False))
     members = with_units_around(skus, extracts.sales, windows.anchors, spans)
+    members = members.withColumn("ever_sold", ever_sold)
+    families = _families(members, extracts.traffic, windows).join(
+        _on_offer(extracts.promotions, windows), _FAMILY_KEY, "left"
+    )
     situation = (
-        F.when((F.col("selling") > 0) & F.col("ever").isNull(), "new_variant")
+        F.when((F.col("selling") > 0) & ~F.col("ever_sold"), "new_variant")
         .when(F.col("selling") > 0, "paused_variant")
-        .when((F.col("launched") > 0) | F.col("ever").isNotNull(), "dormant_goods")
+        .when((F.col("launched") > 0) | F.col("ever_sold"), "dormant_goods")
         .otherwise("new_goods")
     )
     sibling_units, clicks = (not_negative(or_zero(name)) for name in ("sibling_units", "clicks"))
     cold = members.where(F.col("listed") & F.col("recent").isNull())
-    return lookup(cold, _families(members, extracts.traffic, windows), _FAMILY_KEY).select(
+    return lookup(cold, families, _FAMILY_KEY).select(
         "anchor",
         "sku_id",
         "goods_season",
         "category_id",
         situation.alias("situation"),
+        F.isnotnull("offers").alias("on_offer"),
         sibling_units.alias("sibling_weekly_units"),
         clicks.alias("weekly_clicks_per_sku"),
         F.floor(F.log2(1 + sibling_units * window_weeks)).alias("sibling_band"),
@@ -113,6 +129,7 @@ def forecast(extracts: Extracts, schedule: Schedule, phase: Phase, prior_skus: i
         dates.week_number(F.col("anchor"), schedule.anchors(phase).start).alias("horizon"),
         F.date_add("anchor", schedule.lead_days - 7).alias("week_start"),
         "situation",
+        "on_offer",
         "sibling_weekly_units",
         "weekly_clicks_per_sku",
         "forecast",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.models import challengers, cold_start, huber, ridge
+from shelfcast.models import ablation, challengers, cold_start, huber, ridge
 from shelfcast.operators.catalog import sku_segments
 from shelfcast.operators.examples import LABEL, Examples, cached_examples
 from shelfcast.schedule import DEFAULT_SCHEDULE, Phase, Schedule
@@ -108,3 +108,15 @@ def cold_start_forecast(
     """
     extracts = Extracts.read(spark, input_dir)
     return cold_start.forecast(extracts, schedule, Phase.PREDICT, prior_skus).drop("actual")
+
+
+def feature_source_ablation(
+    spark: SparkSession, input_dir: str, *, schedule: Schedule = DEFAULT_SCHEDULE
+) -> DataFrame:
+    """Refit and validate the linear models without prices, promotions, traffic or season in turn.
+
+    A source whose absence does not raise the validation error is not worth its upkeep.
+    """
+    extracts = Extracts.read(spark, input_dir)
+    with cached_examples(extracts, schedule, Phase.TRAIN, Phase.VALIDATE) as examples:
+        return materialize(ablation.errors_without_each_source(examples), "ablation")

@@ -162,6 +162,67 @@ def test_cold_skus_get_forecasts_that_beat_one_common_rate(spark, medium_shop):
     assert exact.mse(held_out.forecast, held_out.actual) < exact.mse(common_rate, held_out.actual)
 
 
+def test_a_long_unsold_sku_is_not_new_and_offers_are_seen(spark, tmp_path):
+    shop = shops.write(
+        tmp_path,
+        submit_example=[("K1",), ("K2",)],
+        goods_sku_relation=[("K1", "G1"), ("K2", "G2")],
+        goodsale=[(20161201, "G1", "K1", 1, "1", "1")],
+        goods_promote=[("G2", None, None, "2018-01-01", "2018-12-31")],
+    )
+    cold = experiments.cold_start_forecast(spark, shop).select("sku_id", "situation", "on_offer")
+    assert set(cold.collect()) == {("K1", "dormant_goods", False), ("K2", "new_goods", True)}
+
+
+def test_models_without_each_source_of_features(spark, medium_shop):
+    result = experiments.feature_source_ablation(spark, medium_shop).collect()
+    places = {"none": (0, 0), "prices": (2, 4), "promotions": (8, 9), "traffic": (10, 21)}
+    places["season"] = 22, 26
+    assert len(result) == 25
+    for row in result:
+        first, last = places[row.left_out]
+
+        def without_source(phase: str) -> pd.DataFrame:
+            rows = exact.examples(medium_shop, phase, row.horizon)
+            stays = [not first <= place <= last for place in range(1, 27)] * 4
+            kept = rows.filter(like="_window_size_").loc[:, stays]
+            scaled = kept.div(np.linalg.norm(kept, axis=1), axis=0).fillna(0)
+            return scaled.assign(label_units=rows.label_units)
+
+        train, later = without_source("train"), without_source("validate")
+        errors = (
+            exact.mse(exact.predictions(train, train), train.label_units),
+            exact.mse(np.maximum(exact.predictions(train, later), 0), later.label_units),
+        )
+        assert row[2:] == pytest.approx((train.shape[1] - 1, *errors), rel=1e-5)
+
+
+def test_a_blend_of_a_thousand_and_one_runs(spark, tmp_path):
+    values = np.random.default_rng(1).gamma(2, 2, (1001, 4, 5))
+    values[::3, 0] = 0
+    skus, sold = [f"K{n}" for n in range(4)], np.zeros((4, 5))
+    sold[:, 0] = 3
+    shop = shops.write(
+        tmp_path,
+        submit_example=[(sku,) for sku in skus],
+        goodsale=[(20180208, "G1", sku, 3, "1", "1") for sku in skus],
+        saved_forecasts=[
+            (f"{run:04}", sku, *weeks)
+            for run, rows in enumerate(values.tolist())
+            for sku, weeks in zip(skus, rows)
+            if any(weeks)
+        ],
+    )
+    result = audit.blend_forecasts(spark, shop).toPandas().sort_values("run_id")
+    errors = (values - sold).reshape(1001, -1)
+    blended = result.weight.to_numpy() @ errors
+    np.testing.assert_allclose(result.run_mse, (errors**2).mean(axis=1))
+    np.testing.assert_allclose(result.blend_mse, (blended**2).mean())
+    assert result.weight.min() >= 0 and result.weight.sum() == pytest.approx(1)
+    # At the best blend, moving towards any run cannot lower the error.
+    assert (errors @ blended).min() >= (1 - 1e-6) * blended @ blended
+
+
 def least_blend_error(errors: np.ndarray) -> float:
     """Tries every set of runs that could have weights above 0."""
     least = np.inf
