@@ -46,3 +46,17 @@ def dot(left: str, right: str) -> Column:
         return pa.array(np.einsum("ij,ij->i", to_matrix(a), to_matrix(b)))
 
     return F.arrow_udf(multiply, "double")(left, right)
+
+
+def dot_with_row(vector: str, key: str, keys: np.ndarray, matrix: np.ndarray) -> Column:
+    """The dot product of ``vector`` with the row of ``matrix`` that has its ``key``.
+
+    ``keys`` must ascend. The matrix travels once with the task instead of with every row.
+    """
+    ship_package(SparkSession.active())
+
+    def multiply(vectors: pa.Array, wanted: pa.Array) -> pa.Array:
+        rows = matrix[np.searchsorted(keys, wanted.to_numpy())]
+        return pa.array(np.einsum("ij,ij->i", to_matrix(vectors), rows))
+
+    return F.arrow_udf(multiply, "double")(vector, key)

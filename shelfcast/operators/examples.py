@@ -15,6 +15,7 @@ from shelfcast.functions.numbers import total
 from shelfcast.operators import features
 from shelfcast.operators.catalog import for_every_sku
 from shelfcast.operators.cleaning import dated
+from shelfcast.operators.windows import stretch_start
 from shelfcast.schedule import Phase, Schedule
 from shelfcast.sources.extracts import Extracts
 from shelfcast.sources.workspace import cached
@@ -26,8 +27,11 @@ def labels(sales: DataFrame, universe: DataFrame, schedule: Schedule, *phases: P
     """``sku_id, anchor, label_units``: every listed SKU's units in each anchor's label week."""
     anchors = schedule.windows(*phases).anchors
     days_ahead = F.datediff("data_date", "anchor")
+    weeks = list(map(schedule.label_week, anchors))
     sold = (
-        dated(sales, *map(schedule.label_week, anchors))
+        dated(sales, *weeks)
+        .groupBy("sku_id", stretch_start("data_date", weeks).alias("data_date"))
+        .agg(F.sum("goods_num").alias("goods_num"))
         .withColumn("anchor", each_of(anchors))
         .where(days_ahead.between(schedule.lead_days - 7, schedule.lead_days - 1))
         .groupBy("sku_id", "anchor")

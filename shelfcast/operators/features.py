@@ -22,6 +22,7 @@ from shelfcast.operators.windows import in_window, stretch_start, window_totals
 from shelfcast.periods import Period, TrailingWindows
 from shelfcast.sources.extracts import Extracts
 from shelfcast.sources.schemas import CLICK_COLUMNS, PROMOTION_TIMES, TRAFFIC_COUNTS
+from shelfcast.sources.workspace import materialize
 
 # The features of one window, in the order of table columns and model coefficients.
 BLOCK_FEATURES = (
@@ -108,10 +109,13 @@ def promotion_sums(promotions: DataFrame, windows: TrailingWindows) -> DataFrame
 
 
 def condense(extracts: Extracts, windows: TrailingWindows) -> Extracts:
-    """Replaces the three fact tables by the sums that the features of ``windows`` are made of."""
+    """Replaces the three fact tables by the sums that the features of ``windows`` are made of.
+
+    Both an SKU's and its goods' totals need the sales sums, so these are computed once and saved.
+    """
     return replace(
         extracts,
-        sales=sales_sums(extracts.sales, windows),
+        sales=materialize(sales_sums(extracts.sales, windows), "sales-sums"),
         traffic=traffic_sums(extracts.traffic, windows),
         promotions=promotion_sums(extracts.promotions, windows),
     )

@@ -44,7 +44,7 @@ def sku_features(
     if ``strict``, they stop the job.
     """
     report = output_folder(spark, output_dir, "sku_features") / "unknown_seasons"
-    extracts = Extracts.read(spark, input_dir)
+    extracts = Extracts.read(spark, input_dir, with_relation=False, strict=strict)
     unknown = features.unknown_seasons(extracts.goods)
     report_rows(unknown, report, "goods have an unknown season code", strict=strict)
     totals = features.listed_totals(extracts, TrailingWindows.at([anchor], [weeks]))
@@ -55,7 +55,8 @@ def multi_window_features(
     spark: SparkSession, input_dir: str, *, schedule: Schedule = DEFAULT_SCHEDULE
 ) -> DataFrame:
     """Build every listed SKU's features for all window lengths at all anchors of the schedule."""
-    return features.wide_features(Extracts.read(spark, input_dir), schedule.windows(*Phase))
+    extracts = Extracts.read(spark, input_dir, with_relation=False)
+    return features.wide_features(extracts, schedule.windows(*Phase))
 
 
 def training_set(
@@ -88,7 +89,7 @@ def feature_backfill(
     table = StoredTable(output / f"features_{weeks}_weeks", F.col("anchor"))
     finished = set() if rebuild else table.partitions()
     missing = [anchor for anchor in anchors.starts if str(anchor) not in finished]
-    extracts = Extracts.read(spark, input_dir)
+    extracts = Extracts.read(spark, input_dir, with_relation=False)
     for batch in batched(missing, anchors_per_commit):
         totals = features.listed_totals(extracts, TrailingWindows.at(batch, [weeks]))
         rows = totals.selectExpr("anchor", "sku_id", *features.one_block(weeks))
@@ -126,7 +127,8 @@ def feature_coverage(
     spark: SparkSession, input_dir: str, *, schedule: Schedule = DEFAULT_SCHEDULE
 ) -> DataFrame:
     """Count per window the SKUs whose features are empty or lack promotions, traffic or season."""
-    extracts, windows = Extracts.read(spark, input_dir), schedule.windows(*Phase)
+    extracts = Extracts.read(spark, input_dir, with_relation=False)
+    windows = schedule.windows(*Phase)
     totals = features.listed_totals(extracts, windows)
     return diagnostics.coverage(totals, extracts.universe, windows)
 

@@ -226,10 +226,14 @@ def sku_sale_means(
     spark: SparkSession, input_dir: str, *, anchor: date = _ANCHOR, weeks: int = _WEEKS
 ) -> DataFrame:
     """Give each SKU's mean quantity, paid price and list price in a window."""
-    sales = filter_half_open(spark, input_dir, anchor=anchor, weeks=weeks).na.drop(subset="sku_id")
-    columns = ("goods_num", *PRICE_COLUMNS)
-    return sales.groupBy("sku_id").agg(
-        *(F.avg(F.col(name).cast("double")).alias(f"{name}_mean") for name in columns)
+    windows = TrailingWindows.at([anchor], [weeks])
+    sums = features.sales_sums(read_table(spark, input_dir, SALES), windows)
+    per_sku = sums.groupBy("sku_id").agg(*numbers.sums_of(features.SALES_SUMS))
+    return per_sku.selectExpr(
+        "sku_id",
+        f"{ratios.quotient('units', 'n_units')} AS goods_num_mean",
+        f"{ratios.mean_price('paid_cents', 'n_paid')} AS goods_price_mean",
+        f"{ratios.mean_price('list_cents', 'n_list')} AS orginal_shop_price_mean",
     )
 
 
@@ -305,9 +309,11 @@ def enrich_by_goods(
     spark: SparkSession, input_dir: str, *, anchor: date = _ANCHOR, weeks: int = _WEEKS
 ) -> DataFrame:
     """Give each catalogued SKU its goods' season, category and traffic in a window."""
-    segments = catalog.sku_segments(*read_tables(spark, input_dir, RELATION, GOODS))
+    relation, goods = read_tables(spark, input_dir, RELATION, GOODS)
     totals = goods_traffic_totals(spark, input_dir, anchor=anchor, weeks=weeks)
-    return lookup(segments, totals, "goods_id")
+    attributes = goods.select("goods_id", "goods_season", "category_id")
+    per_goods = attributes.join(totals, "goods_id", "full")
+    return lookup(relation.select("sku_id", "goods_id"), per_goods, "goods_id")
 
 
 def trailing_windows(

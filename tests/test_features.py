@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.jobs import JOBS
 from shelfcast.operators.examples import Examples, labels
 from shelfcast.periods import Weeks
 from shelfcast.plans import features
@@ -122,3 +123,10 @@ def test_a_backfill_builds_only_what_is_missing_or_asked_for(spark, tmp_path, aw
 
     backfill(date(2017, 12, 25), 1, shops.write(tmp_path / "empty"), rebuild=True)
     assert_same_table(backfill(start, 3), in_one_run.where("anchor <> '2017-12-25'"))
+
+
+def test_features_need_no_relation_table(spark, tiny_shop, tmp_path):
+    for table in ("submit_example", "goodsale", "goodsdaily", "goods_promote", "goodsinfo"):
+        (tmp_path / f"{table}.parquet").symlink_to(f"{tiny_shop}/{table}.parquet")
+    for name in ("sku_features", "feature_backfill", "feature_coverage"):
+        assert not JOBS[name](spark, str(tmp_path)).isEmpty()

@@ -9,10 +9,21 @@ import pytest
 from pyspark.sql import DataFrame
 
 from shelfcast.operators import updates
-from shelfcast.plans import audit, baselines, features, preparation, profiles, promotions, steps
+from shelfcast.plans import (
+    audit,
+    baselines,
+    features,
+    maintenance,
+    preparation,
+    profiles,
+    promotions,
+    steps,
+)
 from shelfcast.schedule import Schedule
 from shelfcast.sources.extracts import read_tables
+from shelfcast.sources.raw_lines import SALES_FILES, read_lines
 from shelfcast.sources.schemas import SALES, SALES_UPDATES
+from shelfcast.sources.workspace import materialize
 from tests import shops
 
 
@@ -53,6 +64,37 @@ def test_more_anchors_and_windows_add_no_scans_or_shuffles(spark, tiny_shop, con
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|Window", many)
 
 
+def test_features_scan_the_sales_once_and_labels_once_more(spark, tiny_shop, monkeypatch):
+    plans = []
+
+    def note_and_save(rows: DataFrame, label: str) -> DataFrame:
+        plans.append(rows)
+        return materialize(rows, label)
+
+    monkeypatch.setattr("shelfcast.operators.features.materialize", note_and_save)
+    for job, scans in ((features.sku_features, 1), (features.training_set, 2)):
+        plans.append(job(spark, tiny_shop))
+        assert sum(len(scans_of(plan, "goodsale")) for plan in plans) == scans
+        plans.clear()
+
+
+def test_a_refresh_reads_only_the_weeks_with_updates(spark, tmp_path):
+    days = (20170501, 20171206, 20171219, 99991231)
+    received = datetime(2018, 1, 1)
+    withdrawals = [(day, received, "delete", day, None, "K1", None, None, None) for day in days]
+    shop = shops.write(tmp_path, **{**shops.TINY_TABLES, "goodsale_updates": withdrawals})
+    (scan,) = scans_of(maintenance.refresh_weekly_units(spark, shop), "goodsale")
+    bounds = re.findall(r"ThanOrEqual\(data_date,(\d+)", scan)
+    weeks = ["20170426", "20170502", "20171206", "20171219", "99991229", "99991231"]
+    any_real_day = ["10000101", "99991231"]
+    assert bounds == weeks + any_real_day
+
+
+def test_headers_are_found_without_python(spark, tmp_path):
+    lines = read_lines(spark, shops.write_files(tmp_path, shops.SALES_FILES), SALES_FILES)
+    assert not re.search("Python|Pandas|Arrow", plan_of(lines))
+
+
 def test_the_worst_skus_are_cut_down_before_the_shuffle(spark, awkward_shop):
     plan = plan_of(audit.worst_forecast_skus(spark, awkward_shop))
     assert re.search("WindowGroupLimit .*Partial", plan)
@@ -107,6 +149,7 @@ def first_features(spark, shop: str) -> DataFrame:
         settled_ledger,
         steps.semi_join_sku,
         steps.semi_join_goods,
+        steps.enrich_by_goods,
         profiles.sku_share_of_goods,
         profiles.demand_rollup,
         promotions.sales_under_promotion,
