@@ -2,7 +2,8 @@
 
 Errors grow with the forecast and are skewed, so one margin for all SKUs would be too wide for slow
 sellers and too narrow for fast ones. Forecasts are instead sorted into bands of like size, and a
-forecast's range is that of what was really sold under earlier forecasts of its band.
+forecast's range is that of what was really sold under earlier forecasts of its band, in proportion
+to the forecast plus one unit.
 """
 
 from __future__ import annotations
@@ -29,10 +30,13 @@ def with_interval(cells: DataFrame, history: DataFrame, coverage: float) -> Data
     fractions = [band / _BANDS for band in range(_BANDS)]
     # Every limit is a forecast of the history above the least one, so no band is empty.
     limits = sorted(set(history.approxQuantile("forecast", fractions, 0.001)))[1:]
-    sold, tail = not_negative(F.col("actual")), (1 - coverage) / 2
+    scale = F.col("forecast") + 1
+    sold, tail = not_negative(F.col("actual")) / scale, (1 - coverage) / 2
     ranges = history.groupBy(_band(limits).alias("band")).agg(
         F.percentile_approx(sold, tail).alias("lower"),
         F.percentile_approx(sold, 1 - tail).alias("upper"),
     )
     # There is at most one range per band.
-    return cells.withColumn("band", _band(limits)).join(F.broadcast(ranges), "band").drop("band")
+    banded = cells.withColumn("band", _band(limits)).join(F.broadcast(ranges), "band", "left")
+    units = {end: F.round(F.col(end) * scale).try_cast("long") for end in ("lower", "upper")}
+    return banded.withColumns(units).drop("band")
