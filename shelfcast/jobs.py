@@ -20,6 +20,7 @@ from shelfcast.plans import (
     profiles,
     promotions,
     quality,
+    routines,
     steps,
 )
 from shelfcast.streaming import jobs as streaming
@@ -28,6 +29,7 @@ type Job = Callable[..., DataFrame]
 
 _MODULES = (
     end_to_end,
+    routines,
     preparation,
     quality,
     features,

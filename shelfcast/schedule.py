@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from enum import StrEnum
 
@@ -19,6 +19,9 @@ WEEK_ORIGIN = HISTORY_WEEKS.start
 # Forecasts are made on this day, from the sales before it.
 FORECAST_DAY = date(2018, 3, 16)
 
+# The day after the newest sales and traffic files.
+RUN_DAY = date(2018, 6, 19)
+
 # The weeks of last year that the seasonal baselines repeat.
 LAST_YEAR_WEEKS = Weeks(date(2017, 5, 1), 5)
 
@@ -65,6 +68,12 @@ class Schedule:
         }
         return Weeks(first_anchors[phase], self.horizons)
 
+    def ending_on(self, run_day: date) -> Schedule:
+        """The whole schedule moved so that its last prediction is made on ``run_day``."""
+        shift = run_day - self.anchors(Phase.PREDICT).starts[-1]
+        starts = {f"{phase}_from": self.anchors(phase).start + shift for phase in Phase}
+        return replace(self, **starts)
+
     def label_week(self, anchor: date) -> Period:
         """The week that a forecast made at ``anchor`` stands for."""
         return Period.before(anchor + timedelta(days=self.lead_days), 1)
