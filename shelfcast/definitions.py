@@ -20,7 +20,7 @@ def _file_of(job: Callable) -> Traversable:
 
 
 def has_sql(job: Callable) -> bool:
-    return _file_of(job).is_file()
+    return "." in job.__module__ and _file_of(job).is_file()
 
 
 def sql_of(job: Callable) -> str:
