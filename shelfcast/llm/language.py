@@ -92,7 +92,7 @@ def fit_language_model(
 
     Document frequencies cover all examples. Centroids and radii are fitted to a sample of at most
     ``examples_per_language``, drawn by a hash of the text so that a hot language is thinned before
-    it is shuffled. A language's radius leaves out ``rejected_share`` of its sample.
+    it is shuffled. Copies count once. A language's radius leaves out ``rejected_share`` of them.
     """
     ship_package(examples.sparkSession)
     labelled = examples.where(F.isnotnull("lang")).select("lang", readable("text").alias("text"))
@@ -117,6 +117,7 @@ def fit_language_model(
     fitted = (
         labelled.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(2**52)) / 2**52)
         .where(F.col("draw") * size < examples_per_language)
+        .distinct()
         .groupBy("lang")
         .applyInArrow(fit_language, "lang string, radius double, centroid array<float>")
     )
@@ -164,7 +165,7 @@ def _fit_centroids(
     texts: list[str], idf: np.ndarray, count: int, rejected_share: float
 ) -> tuple[np.ndarray, float]:
     """Spherical k-means on one language's distinct sample texts, and the radius around them."""
-    sparse = [_unit_vector(text, idf) for text in dict.fromkeys(texts)]
+    sparse = [_unit_vector(text, idf) for text in texts]
     sparse = [vector for vector in sparse if len(vector[0])]
     vectors = np.zeros((len(sparse), _FEATURES), np.float32)
     if not sparse:
