@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import os
 import string
 from collections.abc import Callable, Hashable, Iterable, Sequence
 from itertools import combinations
 from random import Random
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+needs_tokenizers = pytest.mark.skipif(
+    "TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR must name the tokenizer files' folder"
+)
+
 SCHEMA = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}
 )

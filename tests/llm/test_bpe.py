@@ -14,9 +14,11 @@ from hypothesis import strategies as st
 from shelfcast.llm import bpe, jobs
 from shelfcast.llm.texts import WordMemo
 from shelfcast.llm.vocabularies import vocabulary_path
-from tests.llm.corpora import ODD_TEXTS, prose, table_of
+from tests.llm.corpora import ODD_TEXTS, needs_tokenizers, prose, table_of
 from tests.support import rows_of
 
+pytestmark = needs_tokenizers
+
 
 @pytest.fixture(scope="module")
 def ranks_path() -> str:

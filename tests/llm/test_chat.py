@@ -8,9 +8,11 @@ from hypothesis import strategies as st
 
 from shelfcast.llm import chat, jobs
 from shelfcast.llm.vocabularies import vocabulary_path
-from tests.llm.corpora import ODD_TEXTS
+from tests.llm.corpora import ODD_TEXTS, needs_tokenizers
 from tests.support import by_key
 
+pytestmark = needs_tokenizers
+
 TEMPLATE = chat.ChatTemplate()
 SCHEMA = "conv_id long, turn long, role string, text string"
 CONTROLS = [*TEMPLATE.markers, *TEMPLATE.reserved]

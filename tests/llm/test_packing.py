@@ -13,9 +13,11 @@ from tokenizers import Tokenizer
 
 from shelfcast.llm import jobs, packing
 from shelfcast.llm.vocabularies import vocabulary_path
-from tests.llm.corpora import ODD_TEXTS, prose, table_of
+from tests.llm.corpora import ODD_TEXTS, needs_tokenizers, prose, table_of
 from tests.support import rows_of
 
+pytestmark = needs_tokenizers
+
 
 @pytest.fixture(scope="module")
 def path() -> str:

@@ -7,7 +7,9 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from shelfcast.llm.vocabularies import vocabulary_path
-from tests.llm.corpora import ODD_TEXTS, prose, table_of
+from tests.llm.corpora import ODD_TEXTS, needs_tokenizers, prose, table_of
+
+pytestmark = needs_tokenizers
 
 
 def test_each_stage_takes_effect(spark, tmp_path):
