@@ -190,4 +190,7 @@ def confirm_with(tiles: DataFrame, matcher_of: Callable[[pa.Table], TileMatcher]
         left, right = np.array(links, np.int64).reshape(-1, 2).T
         return pa.table({"left": left, "right": right})
 
-    return tiles.groupBy("tile").applyInArrow(forest, "left long, right long")
+    # Tiles are few bytes but much work, so Spark must not merge their partitions by size.
+    tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = tiles.repartition(tasks, "tile")
+    return spread.groupBy("tile").applyInArrow(forest, "left long, right long")
