@@ -164,3 +164,16 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
         return pa.concat_arrays([_code_of(rank_file).decode(ids[rows]) for rows in spans])
 
     return encoded.withColumn("decoded", F.arrow_udf(concatenate, "binary")("ids"))
+
+
+def round_trip(documents: DataFrame, ranks_path: str) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, in one Python worker instead of two."""
+    rank_file = read_vocabulary(documents.sparkSession, ranks_path)
+
+    def there_and_back(values: pa.Array) -> pa.Array:
+        ids = _code_of(rank_file).encode(values)
+        return texts.struct_of(ids=ids, decoded=_code_of(rank_file).decode(ids))
+
+    fields = "ids array<int>, decoded binary"
+    found = texts.on_texts("text", there_and_back, fields, texts.WordMemo.SLICE_BYTES)
+    return documents.withColumns({"ids": found["ids"], "decoded": found["decoded"]})

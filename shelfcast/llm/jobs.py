@@ -84,7 +84,7 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of what they decode to."""
     ranks = vocabulary_path(_BPE_RANKS, tokenizer_dir)
-    return bpe.decode(bpe.encode(read_corpus(spark, input_dir), ranks), ranks).select(
+    return bpe.round_trip(read_corpus(spark, input_dir), ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -62,9 +62,11 @@ def test_forgetting_words_changes_nothing(code, ids_of, monkeypatch):
 def test_odd_and_very_long_texts_round_trip(spark, ranks_path, ids_of):
     one_match = prose(Random(13), 8000).replace(" ", "")
     texts = [*ODD_TEXTS * 2, one_match, "a" * 30_001, " " * 9_999, "word, " * 300_000]
-    encoded = bpe.encode(table_of(spark, [(None, text) for text in texts]), ranks_path)
-    found = bpe.decode(encoded, ranks_path).select("text", "ids", "decoded")
-    assert rows_of(found) == rows_of((t, ids_of(t or ""), (t or "").encode()) for t in texts)
+    documents = table_of(spark, [(None, text) for text in texts])
+    expected = rows_of((text, ids_of(text or ""), (text or "").encode()) for text in texts)
+    in_two_steps = bpe.decode(bpe.encode(documents, ranks_path), ranks_path)
+    for found in (in_two_steps, bpe.round_trip(documents, ranks_path)):
+        assert rows_of(found.select("text", "ids", "decoded")) == expected
     assert bpe.decode(bpe.encode(table_of(spark, []), ranks_path), ranks_path).isEmpty()
 
 
