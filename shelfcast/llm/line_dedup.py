@@ -21,7 +21,8 @@ from shelfcast.llm import linking
 from shelfcast.llm.components import with_component
 from shelfcast.llm.scratch import Saved, Scratch, attach, save, unused_name
 
-_WORD = r"[\p{L}\p{N}\p{M}]+"
+# Naming a to z first spares most characters the lookup of their Unicode category.
+_WORD = r"[a-z[\p{L}\p{N}\p{M}]]+"
 
 # One sum counts four bits of a hash at once, each in a 16-bit lane of a long.
 _LANE_BITS = 16
@@ -130,21 +131,26 @@ def simhashed_lines(texts: DataFrame, method: FuzzyLines) -> DataFrame:
         {"node": F.xxhash64(words), "n_words": F.size(words), "features": _features(words)}
     )
     # The bias makes bit 14 of a lane tell whether its count is over half of the votes.
-    lines = lines.withColumn("bias", (_LANE_LIMIT // 2 - F.shiftright(n_features, 1)) * _LANE_ONES)
+    half = F.coalesce(F.shiftright(n_features, 1), F.lit(0))
+    lines = lines.withColumn("bias", (_LANE_LIMIT // 2 - half) * _LANE_ONES)
     keys = [name for name in lines.columns if name not in ("words", "features")]
     firsts = F.when(n_features > 0, F.sequence(F.lit(0), n_features - 1, F.lit(_WORDS_PER_ROW)))
     votes = _votes_in_nibbles(lines.withColumn("first", F.explode(firsts)), keys, method)
+    # Appending nothing through a lambda keeps the majorities out of whole-stage code generation,
+    # where they would make one method too long for the JVM to compile.
+    nothing = F.filter(F.array("bias"), lambda bias: bias < 0)
+    simhash = F.concat(F.array(*map(_majority, method.longs)), nothing)
+    return votes.groupBy(*keys).agg(simhash.alias("simhash")).drop("occurrence", "bias")
 
-    def majority(index: int) -> Column:
-        counts = ", ".join(
-            f"sum(shiftright(nibbles{index}_{bit % 4}, {bit - bit % 4}) & {0xF * _LANE_ONES})"
-            for bit in reversed(range(_LANE_BITS))
-        )
-        step = f"shiftleft(bits, 1) | shiftright(lanes + bias, 14) & {_LANE_ONES}"
-        return F.expr(f"aggregate(array({counts}), 0L, (bits, lanes) -> {step})")
 
-    simhash = F.array(*map(majority, method.longs))
-    return votes.groupBy(*keys).agg(simhash.alias("simhash")).drop("occurrence", "bias")
+def _majority(index: int) -> Column:
+    """One long of a line's SimHash, from the rows of :func:`_votes_in_nibbles`."""
+
+    def won(bit: int) -> str:
+        votes = f"shiftright(nibbles{index}_{bit % 4}, {bit - bit % 4}) & {0xF * _LANE_ONES}"
+        return f"shiftleft(shiftright(coalesce(sum({votes}), 0L) + bias, 14) & {_LANE_ONES}, {bit})"
+
+    return F.expr(" | ".join(map(won, range(_LANE_BITS))))
 
 
 def _votes_in_nibbles(lines: DataFrame, keys: list[str], method: FuzzyLines) -> DataFrame:
