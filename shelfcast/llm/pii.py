@@ -7,6 +7,7 @@ chain. The detectors run before and after the chain, so normalising never hides
 
 from __future__ import annotations
 
+import html
 import re
 import string
 import unicodedata
@@ -15,6 +16,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -44,6 +46,10 @@ _DIGIT_NAMES = (
 _DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())}
 _DIGIT = f"(?:{'|'.join(_DIGITS)})"
 
+# Letters that pass for digits, but only in a word that holds a true digit and no other letter.
+_AS_DIGITS = str.maketrans("OoIl", "0011")
+_MIXED_NUMBER = r"\b(?=[OoIl]*+[0-9])(?=[0-9]*+[OoIl])[0-9OoIl]++\b"
+
 # "At" and "dot" are also plain words. Without brackets they count only before these domain endings.
 _ENDING = r"(?:com|org|net|edu|gov|info|io|co|uk|eu|de|fr|es)\b"
 _DOT_WORD = r"(?:dot|punkt|punto)"
@@ -128,12 +134,18 @@ def _plain_form(character: str) -> str:
 
 
 _TRANSDUCERS = (
+    Transducer(r"&#?\w{2,8};|%(?:40|2[BEbe])", lambda match: unquote(html.unescape(match[0]))),
     Transducer(r"[^\x00-\x7f\xc0-\u024f]", lambda match: _plain_form(match[0])),
     Transducer(
         rf"(?i)\b({_DIGIT})\b(?:(?:, |[ ,-])(?={_DIGIT}\b))?",
         lambda match: _DIGITS.get(match[1].lower(), match[0]),
     ),
+    Transducer(_MIXED_NUMBER, lambda match: match[0].translate(_AS_DIGITS)),
+    Transducer(r"(?i)\b(?:double|(triple)) ([0-9])", lambda match: match[2] * (2 + bool(match[1]))),
+    Transducer(r"(?i)oh(?<=[0-9] oh)(?: oh)*+\b", lambda match: "0" * len(match[0].split())),
     Transducer(r"(?i)\bplus ?(?=[0-9])", "+"),
+    Transducer(rf"(?i)([_-])(at|{_DOT_WORD})\1", lambda match: f" {match[2]} "),
+    Transducer(r"(?<=[a-z0-9])(?:AT|DOT)(?=[a-z0-9])", lambda match: f" {match[0]} "),
     Transducer(rf"(?i){_OPEN}(?:at|arroba|@){_CLOSE}", "@"),
     # "Look at example.com" is prose, unlike "kim at example dot com" and "kim7 at example.com".
     Transducer(rf"(?i) at (?!the )(?={_LABELS}{_LABEL}{_DISGUISED_DOT}{_LABELS}{_ENDING})", "@"),
@@ -143,7 +155,10 @@ _TRANSDUCERS = (
 )
 
 # Every identifier, plain or disguised, holds one of these. The pattern is in RE2's syntax.
-_CUE = rf"[0-9@\[({{<]|[^\x00-\x7f\xc0-\x{{24f}}]|(?i:\b{_DIGIT}\W+{_DIGIT}\b|\b{_DOT_WORD}\b)"
+_CUE = (
+    r"[0-9@&\[({<]|[^\x00-\x7f\xc0-\x{24f}]|DOT|"
+    rf"(?i:\b(?:{_DIGIT}|double|triple)\W+(?:{_DIGIT}|oh)\b|(?:\b|_){_DOT_WORD}(?:\b|_))"
+)
 
 
 def _emails(text: str) -> Iterator[Span]:

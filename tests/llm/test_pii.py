@@ -21,11 +21,19 @@ DISGUISES = [
     ("email", "kim7 at example.com"),
     ("email", "ki​m＠exam­ple．com"),
     ("email", "oﬃce@example.com"),
+    ("email", "kim%40example%2Ecom"),
+    ("email", "&#107;im&commat;example&#x2e;org"),
+    ("email", "kim_at_example_dot_com"),
+    ("email", "kimATexampleDOTcom"),
+    ("ip", "l92.0.2.1O"),
     ("ip", "one nine two dot zero dot two dot one"),
     ("ip", "192[.]0[.]2[.]1"),
     ("phone", "plus four four 20 seven nine four six, zero nine five eight"),
     ("phone", "+49 eins fünf eins zwei drei vier fünf sechs"),
     ("phone", "+١ ٢٠٢ ٥٥٥–٠١٧٣"),
+    ("phone", "plus one two oh two triple five oh one seven three"),
+    ("card", "4539 l488 O343 6467"),
+    ("card", "4539 one four double eight 0343 6467"),
     ("card", "４５３９ 1488 zero three four three 6467"),
 ]
 
@@ -53,7 +61,7 @@ def plain_spans(text: str) -> list[tuple]:
 
 
 PIECES = [*"a@.+- (é😀\n", "0", "25", "256", "0000", "a.b", "1.2.", CARD]
-PIECES += [" at ", " dot ", "com", "one"]
+PIECES += [" at ", " dot ", "com", "one", " oh", "triple ", "_at_", "_dot_", "DOT", "O", "&commat;"]
 
 
 @settings(max_examples=1500, deadline=None)
@@ -74,7 +82,17 @@ def test_a_disguise_is_traced_to_its_source_characters(kind, written):
 
 
 @pytest.mark.parametrize(
-    "text", ["look at example.com", "look at the dot com years", "one or two at nine", "1.2.3.256"]
+    "text",
+    [
+        "look at example.com",
+        "look at the dot com years",
+        "one or two at nine",
+        "1.2.3.256",
+        "see stay-at-home.org",
+        "oh, a double room for two",
+        "I.O.l.o",
+        "salt &amp; pepper",
+    ],
 )
 def test_prose_is_left_alone(text):
     assert pii.spans_in(text) == []
