@@ -107,8 +107,15 @@ GRAMMAR = reduce(
 )
 
 
-def clause_scores(symbols: Sequence[int], strengths: Sequence[float]) -> list[float]:
-    """The weights of the abusive clauses of one sentence, whose words have these strengths."""
+def clause_scores(
+    symbols: Sequence[int], strengths: Sequence[float], *, quoted: bool = False
+) -> list[float]:
+    """The weights of the abusive clauses of one sentence, whose words have these strengths.
+
+    A ``quoted`` sentence begins inside a quotation that an earlier one opened.
+    """
+    if quoted:
+        symbols, strengths = [Symbol.QUOTE, *symbols], [0.0, *strengths]
     scores = [0.0]
     for arc, strength in zip(GRAMMAR.path(symbols), strengths):
         if arc.output == Symbol.OFFENCE:

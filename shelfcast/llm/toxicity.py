@@ -71,6 +71,8 @@ class _Matcher:
         entries = self._memo.spell(words)
         percents, symbols = np.divmod(entries.values.to_numpy(), 256)
         bounds = entries.offsets.to_numpy()
+        symbols[_unclosed_quotes(symbols, bounds)] = Symbol.WORD
+        quotes = np.flatnonzero(symbols == Symbol.QUOTE)
         cuts = np.union1d(bounds, np.flatnonzero(symbols == Symbol.SENTENCE_END) + 1)
         hostile = np.flatnonzero((symbols == Symbol.INSULT) | (symbols == Symbol.VIOLENCE))
         sentences = np.unique(np.searchsorted(cuts, hostile, side="right"))
@@ -78,14 +80,22 @@ class _Matcher:
 
         weights, clauses = np.zeros(len(values)), np.zeros(len(values), np.int64)
         owners = np.searchsorted(bounds, starts, side="right") - 1
-        for text, start, end in zip(owners, starts, ends):
+        in_quotes = np.searchsorted(quotes, starts) % 2 == 1
+        for text, start, end, quoted in zip(owners, starts, ends, in_quotes):
             strengths = percents[start:end] / 100
-            scores = clause_scores(symbols[start:end].tolist(), strengths.tolist())
+            scores = clause_scores(symbols[start:end].tolist(), strengths.tolist(), quoted=quoted)
             weights[text] += sum(scores)
             clauses[text] += len(scores)
         return texts.struct_of(clause_weight=weights, n_clauses=clauses, n_words=words.counts)
 
 
+def _unclosed_quotes(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The place of the last quotation mark in each text that has an odd number of them."""
+    quotes = np.flatnonzero(symbols == Symbol.QUOTE)
+    before = np.searchsorted(quotes, bounds)
+    return quotes[before[1:][np.diff(before) % 2 == 1] - 1]
+
+
 _matcher_of = lru_cache(maxsize=1)(_Matcher)
 
 

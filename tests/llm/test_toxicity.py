@@ -71,3 +71,16 @@ def test_empty_tables(spark):
     nothing = table_of(spark, [])
     assert fit_toxicity_model(nothing, nothing.selectExpr("doc_id", "1 toxic")) == ToxicityModel()
     assert score_toxicity(nothing).isEmpty()
+
+
+def test_quotations_reach_over_sentences_and_end_at_their_closing_mark(spark):
+    aimed, quoted = 2.5, 2.5 * 0.15
+    weights = {
+        'It read "Hello. You are an idiot. Goodbye."': quoted,
+        'It read "Hello." You are an idiot.': aimed,
+        'A 5" nail and you are an idiot.': aimed,
+        "You are an idiot.": aimed,
+        "“You idiot. You idiot.” You idiot.": 2 * quoted + aimed,
+    }
+    scored = score_toxicity(table_of(spark, enumerate(weights))).orderBy("doc_id")
+    assert [row.clause_weight for row in scored.collect()] == pytest.approx(list(weights.values()))
