@@ -135,7 +135,8 @@ def near_duplicate_classes(documents: DataFrame, method: MinMaxHash = MinMaxHash
     def load(nodes: Saved) -> DataFrame:
         wanted = attach(texts.toDF("node", "text"), nodes.rows, "node", "semi", at_most=nodes.count)
         shingles = on_texts("text", method.listed_sets, "array<long>")
-        return wanted.select("node", shingles.alias("shingles"))
+        # A blank row can share its id with a candidate.
+        return wanted.where(F.col("text").rlike(r"\S")).select("node", shingles.alias("shingles"))
 
     with Scratch() as scratch:
         sketches = texts.select("doc_id", sketch.alias("sketch")).select("doc_id", "sketch.*")

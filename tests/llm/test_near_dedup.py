@@ -63,6 +63,14 @@ def test_documents_that_only_share_a_passage_are_not_all_compared(spark, monkeyp
     assert tiled[1] < 10
 
 
+def test_blank_rows_link_nothing_though_they_share_the_ids_of_candidates(spark):
+    random = Random(21)
+    passage = prose(random, 100)
+    rows = [(n, text) for n in range(4) for text in (f"{prose(random, 18)} {passage}", " ", None)]
+    found = near_duplicate_classes(table_of(spark, rows))
+    assert rows_of(found) == rows_of([(n, size, n, True) for n in range(4) for size in (114, 0, 0)])
+
+
 def test_the_job_matches_its_sql(spark, corpus, nothing_broadcast):
     job = jobs.near_duplicates
     assert_same_table(job(spark, corpus), run_sql(corpus, sql_of(job)))
