@@ -46,6 +46,9 @@ _DIGIT_NAMES = (
 _DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())}
 _DIGIT = f"(?:{'|'.join(_DIGITS)})"
 
+# After a complete plain number, these names of 1 are far more often articles or pronouns.
+_ARTICLE = re.compile(r"(?i)\W+(?:one|un|uno)")
+
 # Letters that pass for digits, but only in a word that holds a true digit and no other letter.
 _AS_DIGITS = str.maketrans("OoIl", "0011")
 _MIXED_NUMBER = r"\b(?=[OoIl]*+[0-9])(?=[0-9]*+[OoIl])[0-9OoIl]++\b"
@@ -218,7 +221,9 @@ def spans_in(text: str) -> list[tuple[str, int, int, bool]]:
     for kind, start, end, disguised in sorted(found, key=lambda span: span[1]):
         if not disguised:
             plain_until[kind] = end
-        if not disguised or end > plain_until[kind]:
+        until = plain_until[kind]
+        is_known = end <= until or (start < until and _ARTICLE.fullmatch(text, until, end))
+        if not disguised or not is_known:
             spans.append((kind, start, end, disguised))
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 

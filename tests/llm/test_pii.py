@@ -115,6 +115,7 @@ def test_redaction_leaves_nothing_to_find(spark):
         "mail kim [at] example.com, call +1 (202) 555-0173.": "mail [EMAIL], call [PHONE].",
         f"{CARD} 192.0.2.1": "[CARD] [IP]",
         "jоhn@example.com": "[EMAIL]",
+        "appelez le +1 202 555 0173 un jour": "appelez le [PHONE] un jour",
         **{text: text for text in ODD_TEXTS},
     }
     redacted = pii.redact_personal_data(table_of(spark, list(enumerate(texts)) * 2))
