@@ -3,8 +3,12 @@
 A line is normalised to its runs of letters and digits in lower case. Its SimHash (Charikar, 2002)
 has each bit that most of its distinct words' hashes have, so similar lines differ in few bits. The
 bits are cut into blocks; by the pigeonhole principle, lines that differ in fewer bits than there
-are blocks agree on a whole block, and so do many that differ in more. Lines that agree on a block
-are linked if few word edits turn one into the other. Each connected group keeps one occurrence.
+are blocks agree on a whole block. That gathers the closest variants, but no number of bits bounds
+the word edits. So lines also meet on their rarest runs of words, of which each names more than the
+allowed edits can spoil (prefix filtering; Chaudhuri et al., 2006): no similar pair is missed.
+
+Lines that meet are linked if few word edits turn one into the other. Each connected group keeps one
+occurrence.
 
 Normalised lines stand for themselves by a 64-bit hash, and words in the edit distance by 20 bits.
 """
@@ -33,14 +37,23 @@ _LANE_LIMIT = 2**15 - 1
 _NIBBLE_ONES = 0x1111_1111_1111_1111
 _WORDS_PER_ROW = 5
 
+_RUN_WORDS = 4
+
+# A sample tells which words and runs are common. It decides only the work done, never the result.
+_SAMPLED_LINES = 20_000
+_COMMON_FROM = (4, 16, 64, 256)
+_MOST_COMMON = 20_000
+
+_WORD_SET_LONGS = range(8)
+
 
 @dataclass(frozen=True)
 class FuzzyLines:
     """When two lines count as the same.
 
     ``min_percent`` bounds the edit similarity: one less the word edits per word of the longer line.
-    Shorter blocks find more of such pairs, but unrelated lines begin to share blocks by chance
-    once a corpus has ``2**block_bits`` different lines.
+    All such pairs are found, whatever the blocks. Unrelated lines begin to share blocks by chance,
+    and are compared in vain, once a corpus has ``2**block_bits`` different lines.
     """
 
     min_percent: int = 80
@@ -50,6 +63,17 @@ class FuzzyLines:
     def __post_init__(self) -> None:
         if self.simhash_bits % 64 or 64 % self.block_bits:
             raise ValueError("simhash_bits must be a multiple of 64, and block_bits a divisor")
+        if not 0 < self.min_percent <= 100:
+            raise ValueError("min_percent must be from 1 to 100")
+
+    @property
+    def edit_percent(self) -> int:
+        return 100 - self.min_percent
+
+    @property
+    def run_words(self) -> int:
+        """Runs are so short that the allowed edits cannot spoil all of a line's."""
+        return min(_RUN_WORDS, 99 // max(self.edit_percent, 1))
 
     @property
     def longs(self) -> range:
@@ -67,10 +91,17 @@ class FuzzyLines:
 
     def alike(self, one: Column, other: Column) -> Column:
         longer = F.greatest(one.n_words, other.n_words).cast("long")
-        allowed = F.floor(longer * (100 - self.min_percent) / 100).cast("int")
+        allowed = F.floor(longer * self.edit_percent / 100).cast("int")
         close = F.abs(one.n_words - other.n_words) <= allowed
+        close &= (_least_edits(one, other) <= allowed) & (_least_edits(other, one) <= allowed)
         edits = F.call_function("levenshtein", one.symbols, other.symbols, allowed)
-        return F.when(close & F.arrays_overlap(one.blocks, other.blocks), edits >= 0)
+        return F.when(close, edits >= 0)
+
+
+def _least_edits(one: Column, other: Column) -> Column:
+    """Each word that only ``one`` has takes an edit, and so does each by which it is shorter."""
+    own = (one.word_set[i].bitwiseAND(F.bitwise_not(other.word_set[i])) for i in _WORD_SET_LONGS)
+    return sum(map(F.bit_count, own), F.greatest(other.n_words - one.n_words, F.lit(0)))
 
 
 def dedup_lines(
@@ -92,12 +123,14 @@ def dedup_lines(
     with Scratch() as scratch:
         lines = scratch.save(simhashed_lines(texts, method), "lines").rows
         forms = scratch.save(_distinct_forms(lines, method), "line-forms").rows
-        members = forms.select(
-            F.explode(method.blocks(F.col("simhash"))).alias("bucket"),
-            "node",
-            linking.block_share(4.0 * F.col("n_words")),
+        blocks = forms.select("node", "n_words", method.blocks(F.col("simhash")).alias("keys"))
+        runs = scratch.save(_rarest_runs(texts, lines.count(), method), "line-runs")
+        members = blocks.unionByName(runs.rows).select(
+            F.explode("keys").alias("bucket"), "node", linking.block_share(4.0 * F.col("n_words"))
         )
-        load = partial(_for_comparison, texts, forms, method)
+        members = linking.in_shared_buckets(members, scratch)
+        runs.folder.remove()
+        load = partial(_for_comparison, texts, forms)
         confirm = partial(linking.confirm_where, alike=method.alike)
         lines = with_component(lines, linking.link_buckets(members, load, confirm, scratch))
         removals = save(_later_occurrences(lines, scratch), "removed-lines").rows
@@ -176,11 +209,68 @@ def _lines(texts: DataFrame) -> DataFrame:
     return texts.select("document", "doc_id", numbered)
 
 
-def _word_hashes(line: Column) -> Column:
-    words = F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
+def _words(line: Column) -> Column:
+    return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
+
+
+def _hashes(words: Column) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
+def _word_hashes(line: Column) -> Column:
+    return _hashes(_words(line))
+
+
+def _rarest_runs(texts: DataFrame, n_lines: int, method: FuzzyLines) -> DataFrame:
+    """``node, n_words, keys`` for normalised lines, so that any two similar ones share a key.
+
+    All lines rank their runs alike, and the first that two similar lines share is among the keys
+    of both. Should that be a common run, both name their rarest single words instead, so that
+    lines need not meet only because they quote the same passage.
+    """
+    n_words = F.col("n_words").cast("long")
+
+    def split(rows: DataFrame) -> DataFrame:
+        # Exploding keeps Spark from splitting the line again for each use of its words.
+        words = F.explode(F.array(_words(F.col("line")))).alias("words")
+        lines = _lines(rows).select(words).withColumn("n_words", F.size("words"))
+        # A shorter line is similar to none but its exact copies.
+        return lines.where(n_words * method.edit_percent >= method.min_percent)
+
+    def rarest(width: int) -> Column:
+        ranked = F.expr(f"transform({_runs(width)}, run -> {_rank(sample, width)})")
+        count = F.floor(n_words * width * method.edit_percent / 100).cast("int") + 1
+        return F.slice(F.sort_array(ranked), -count, count)
+
+    drawn = F.pmod("document", F.lit(n_lines // _SAMPLED_LINES + 1)) == 0
+    sample = split(texts.where(drawn)).distinct()
+    lines = split(texts).withColumn("runs", F.explode(F.array(rarest(method.run_words))))
+    with_words = F.concat(F.filter("runs", lambda run: run > 0), rarest(1))
+    keys = F.when(F.col("runs")[0] > 0, F.col("runs")).otherwise(with_words)
+    node = F.xxhash64(_hashes(F.col("words"))).alias("node")
+    return lines.select(node, "n_words", F.array_distinct(keys).alias("keys"))
+
+
+def _runs(width: int) -> str:
+    """SQL for a 60-bit hash of the ``width`` words around each word. Longer runs rank higher."""
+    around = ", ".join(f"get(words, place + {step - width // 2})" for step in range(width))
+    spelled = f"transform(words, (word, place) -> concat_ws(' ', {around}))"
+    size = "shiftleft(bigint(least(octet_length(spelling), 127)), 53)"
+    return f"transform({spelled}, spelling -> {size} + shiftrightunsigned(xxhash64(spelling), 11))"
+
+
+def _rank(sample: DataFrame, width: int) -> str:
+    """SQL that makes the hash ``run`` negative if it is common, and the lower the more common."""
+    runs = sample.selectExpr(f"explode(array_distinct({_runs(width)})) AS run")
+    common = runs.groupBy("run").count().where(F.col("count") >= _COMMON_FROM[0])
+    counts = common.orderBy(F.desc("count"), "run").take(_MOST_COMMON)
+    rank = "run"
+    for least in reversed(_COMMON_FROM):
+        if listed := ", ".join(f"{run}L" for run, count in counts if count >= least):
+            rank = f"if(run IN ({listed}), {rank} - {2**60}L, run)"
+    return rank
+
+
 def _features(words: Column) -> Column:
     """The distinct words. Where they would overflow a lane, those of the smallest hashes vote."""
     distinct = F.array_distinct(words)
@@ -195,21 +285,27 @@ def _distinct_forms(lines: DataFrame, method: FuzzyLines) -> DataFrame:
     return forms.withColumn("simhash", F.array(*longs)).drop(*longs)
 
 
-def _for_comparison(
-    texts: DataFrame, forms: DataFrame, method: FuzzyLines, nodes: Saved
-) -> DataFrame:
+def _for_comparison(texts: DataFrame, forms: DataFrame, nodes: Saved) -> DataFrame:
     """The candidate lines with one character for each word, so that edits count words."""
     places = attach(forms, nodes.rows, "node", "semi", at_most=nodes.count)
     owners = places.select("document").distinct()
     texts = attach(texts, owners, "document", "inner", at_most=nodes.count)
     lines = attach(_lines(texts), places, ["document", "line_no"], "inner", at_most=nodes.count)
+    lines = lines.withColumn("words", _word_hashes(F.col("line")))
     digits = F.transform(
-        _word_hashes(F.col("line")),
+        "words",
         lambda word: F.lpad(F.hex(0x10000 + F.pmod(word, F.lit(0x100000))), 8, "0"),
     )
     symbols = F.decode(F.unhex(F.array_join(digits, "")), "UTF-32")
-    blocks = method.blocks(F.col("simhash"))
-    return lines.select("node", "n_words", blocks.alias("blocks"), symbols.alias("symbols"))
+    word_set = F.array(*map(_word_bits, _WORD_SET_LONGS))
+    return lines.select("node", "n_words", word_set.alias("word_set"), symbols.alias("symbols"))
+
+
+def _word_bits(index: int) -> Column:
+    """One long of a bit set in which each of the hashed ``words`` sets one bit."""
+    inside = f"pmod(shiftright(word, 6), {len(_WORD_SET_LONGS)}) = {index}"
+    added = f"if({inside}, bits | shiftleft(1L, int(word & 63)), bits)"
+    return F.expr(f"aggregate(words, 0L, (bits, word) -> {added})")
 
 
 def _later_occurrences(lines: DataFrame, scratch: Scratch) -> DataFrame:

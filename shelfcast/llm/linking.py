@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ BLOCK_NODES = 128
 BLOCK_BYTES = 4 << 20
 
 _UNSCREENED_BLOCKS = 4
+_BUCKET_PARTS = 4
 
 
 def block_share(payload_bytes: Column) -> Column:
@@ -48,6 +50,21 @@ def with_first_copy(documents: DataFrame, scratch: Scratch) -> DataFrame:
     return rows.withColumn("node", F.when(F.isnotnull("doc_id"), F.coalesce("first", "doc_id")))
 
 
+def in_shared_buckets(members: DataFrame, scratch: Scratch) -> DataFrame:
+    """The distinct ``members`` that share their ``bucket`` with another ``node``.
+
+    The buckets are worked off in parts, so that only one part's shuffle is on disk at a time.
+    """
+    found = []
+    for number in range(_BUCKET_PARTS):
+        part = members.where(F.pmod("bucket", F.lit(_BUCKET_PARTS)) == number)
+        buckets = part.groupBy("bucket").agg((F.min("node") < F.max("node")).alias("shared"))
+        shared = scratch.save(buckets.where("shared").drop("shared"), "shared-buckets")
+        part = attach(part, shared.rows, "bucket", "inner", at_most=shared.count)
+        found.append(scratch.save(part.distinct(), "sharing-members").rows)
+    return reduce(lambda rows, more: rows.unionByName(more), found)
+
+
 def link_buckets(
     members: DataFrame,
     load: Callable[[Saved], DataFrame],
@@ -153,7 +170,7 @@ def _tiles(sides: Saved) -> DataFrame:
 
 def confirm_where(tiles: DataFrame, alike: Callable[[Column, Column], Column]) -> DataFrame:
     """Confirms links by a condition on the structs of a probe and a target."""
-    rows = tiles.select("tile", F.struct(*tiles.columns).alias("row"))
+    rows = _spread(tiles).select("tile", F.struct(*tiles.columns).alias("row"))
     probes = rows.where("row.probe").withColumnRenamed("row", "one")
     targets = rows.where("not row.probe").withColumnRenamed("row", "other")
     one, other = F.col("one"), F.col("other")
@@ -190,7 +207,10 @@ def confirm_with(tiles: DataFrame, matcher_of: Callable[[pa.Table], TileMatcher]
         left, right = np.array(links, np.int64).reshape(-1, 2).T
         return pa.table({"left": left, "right": right})
 
+    return _spread(tiles).groupBy("tile").applyInArrow(forest, "left long, right long")
+
+
+def _spread(tiles: DataFrame) -> DataFrame:
     # Tiles are few bytes but much work, so Spark must not merge their partitions by size.
     tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = tiles.repartition(tasks, "tile")
-    return spread.groupBy("tile").applyInArrow(forest, "left long, right long")
+    return tiles.repartition(tasks, "tile")

@@ -5,6 +5,7 @@ import struct
 from random import Random
 
 import numpy as np
+import pytest
 import regex
 from xxhash import xxh64_intdigest
 
@@ -27,13 +28,12 @@ def simhash(words: tuple[str, ...]) -> np.ndarray:
     return np.packbits(2 * votes > len(features)).view("<i8")
 
 
-def expected_rows(rows: list[tuple]) -> list[tuple]:
+def expected_rows(rows: list[tuple], min_percent: int = 80) -> list[tuple]:
     forms = {words_of(line) for _, text in rows for line in (text or "").split("\n")} - {()}
-    blocks = {form: set(enumerate(simhash(form).view("<u4").tolist())) for form in forms}
 
     def linked(a: tuple, b: tuple) -> bool:
-        limit = max(len(a), len(b)) // 5
-        return bool(blocks[a] & blocks[b]) and corpora.edit_distance(a, b) <= limit
+        limit = max(len(a), len(b)) * (100 - min_percent) // 100
+        return abs(len(a) - len(b)) <= limit and corpora.edit_distance(a, b) <= limit
 
     group, seen, expected = corpora.smallest_reachable(sorted(forms), linked), set(), []
     for doc_id, text in rows:
@@ -75,6 +75,29 @@ def test_one_line_of_each_connected_group_stays(spark, nothing_broadcast):
     assert sum(row[2] == [1] for row in expected[4:84]) > 50
 
 
+@pytest.mark.parametrize("min_percent", [80, 60])
+def test_every_pair_within_the_edit_limit_is_found(spark, min_percent):
+    # The lines and their damaged copies are made up for the test.
+    random = Random(6)
+    passage, texts = prose(random, 14), []
+    lines = [prose(random, words) for words in (*range(2, 22), 40, 61) for _ in range(3)]
+    lines += [f"{passage} {prose(random, 6)}" for _ in range(12)]
+    lines += [" ".join(random.choices("ab", k=15)) for _ in range(12)]
+    for number, line in enumerate(lines):
+        words = line.split()
+        edits = len(words) * (100 - min_percent) // 100
+        for edit in range(edits):
+            at, new = (2 * edit + 1) * len(words) // (2 * edits), prose(random, 1)
+            words[at] = (new, "", f"{new} {words[at]}")[number % 3]
+        texts += [line, " ".join(words)]
+    rows = list(enumerate(texts))
+    expected = expected_rows(rows, min_percent)
+    assert all(row[2] == [0] for row in expected[1::2])
+    result = dedup_lines(table_of(spark, rows), FuzzyLines(min_percent))
+    found = result.select("doc_id", "text", "removed_lines", "document", "numbers")
+    assert rows_of(found) == rows_of(expected)
+
+
 def test_simhashes_need_no_python_and_no_shuffle_of_words(spark):
     many_words = " ".join(f"w{n}" for n in range(70_000))
     full = " ".join(many_words.split()[: 2**15 - 1])
