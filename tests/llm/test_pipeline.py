@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from shelfcast.llm.vocabularies import vocabulary_path
-from tests.llm.corpora import ODD_TEXTS, needs_tokenizers, prose, table_of
+from tests.llm.corpora import ODD_TEXTS, needs_tokenizers, prose, table_of, with_words_replaced
 
 pytestmark = needs_tokenizers
 
@@ -35,6 +35,17 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert packed == {n: [*tokenizer.encode(text).ids, 1] for n, text in enumerate(kept.values())}
 
 
+def test_a_copy_with_one_changed_word_in_each_line_is_not_packed(spark, tmp_path):
+    # The texts and their damaged copies are made up for the test.
+    random = Random(20)
+    originals = [[prose(random, 10) for _ in range(8)] for _ in range(100)]
+    copies = [[with_words_replaced(random, line, 1) for line in lines] for lines in originals[:10]]
+    rows = [(n, "\n".join(lines), "en", "web") for n, lines in enumerate(originals + copies)]
+    table_of(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").collect()
+    assert {piece.doc_id for piece in pieces} == set(range(100))
+
+
 def test_an_empty_table_passes_through_with_its_columns(spark):
     documents = table_of(spark, []).selectExpr("*", "0L AS n_chars", "1 AS removed_lines")
     *cleaning, (_, pack) = corpus_pipeline.STAGES
