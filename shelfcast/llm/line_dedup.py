@@ -7,14 +7,15 @@ are blocks agree on a whole block. That gathers the closest variants, but no num
 the word edits. So lines also meet on their rarest runs of words, of which each names more than the
 allowed edits can spoil (prefix filtering; Chaudhuri et al., 2006): no similar pair is missed.
 
-Lines that meet are linked if few word edits turn one into the other. Each connected group keeps one
-occurrence.
+Most lines that meet do so by chance, and small bit sets of their words tell them apart. The others
+are linked if few word edits turn one into the other. Each connected group keeps one occurrence.
 
 Normalised lines stand for themselves by a 64-bit hash, and words in the edit distance by 20 bits.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm import linking
 from shelfcast.llm.components import with_component
 from shelfcast.llm.scratch import Saved, Scratch, attach, save, unused_name
+from shelfcast.sources.workspace import cached
 
 # Naming a to z first spares most characters the lookup of their Unicode category.
 _WORD = r"[a-z[\p{L}\p{N}\p{M}]]+"
@@ -44,7 +46,16 @@ _SAMPLED_LINES = 20_000
 _COMMON_FROM = (4, 16, 64, 256)
 _MOST_COMMON = 20_000
 
-_WORD_SET_LONGS = range(8)
+# A word's code is its length above its symbol. Between them is room to add up a run's codes.
+_SYMBOL_MASK = 2**20 - 1
+_LENGTH_SHIFT = 22
+
+_WORD_SET = [f"word_set{index}" for index in range(8)]
+
+# In a longer line, so many bits of the word set are taken that it tells little.
+_WORD_SET_WORDS = 400
+
+type _Fields = Callable[[str], Column]
 
 
 @dataclass(frozen=True)
@@ -89,19 +100,36 @@ class FuzzyLines:
         ]
         return F.array(*(F.xxhash64(F.lit(place), block) for place, block in enumerate(blocks)))
 
+    def likely(self, one: str, other: str) -> Column:
+        """Whether the :func:`_word_sets` under these two aliases allow their lines to be alike."""
+        return self._close(partial(_field, one), partial(_field, other))
+
     def alike(self, one: Column, other: Column) -> Column:
-        longer = F.greatest(one.n_words, other.n_words).cast("long")
-        allowed = F.floor(longer * self.edit_percent / 100).cast("int")
-        close = F.abs(one.n_words - other.n_words) <= allowed
-        close &= (_least_edits(one, other) <= allowed) & (_least_edits(other, one) <= allowed)
+        allowed = self._allowed(one.n_words, other.n_words)
+        own_words = F.array_except(F.split(one.symbols, ""), F.split(other.symbols, ""))
+        close = self._close(one.getField, other.getField)
+        close &= (one.n_words <= _WORD_SET_WORDS) | (F.size(own_words) <= allowed)
         edits = F.call_function("levenshtein", one.symbols, other.symbols, allowed)
         return F.when(close, edits >= 0)
 
+    def _allowed(self, *n_words: Column) -> Column:
+        hundredths = F.greatest(*n_words).cast("long") * self.edit_percent
+        return F.call_function("div", hundredths, F.lit(100)).cast("int")
+
+    def _close(self, one: _Fields, other: _Fields) -> Column:
+        allowed = self._allowed(one("n_words"), other("n_words"))
+        close = F.abs(one("n_words") - other("n_words")) <= allowed
+        return close & (_least_edits(one, other) <= allowed) & (_least_edits(other, one) <= allowed)
+
 
-def _least_edits(one: Column, other: Column) -> Column:
+def _field(alias: str, name: str) -> Column:
+    return F.col(f"{alias}.{name}")
+
+
+def _least_edits(one: _Fields, other: _Fields) -> Column:
     """Each word that only ``one`` has takes an edit, and so does each by which it is shorter."""
-    own = (one.word_set[i].bitwiseAND(F.bitwise_not(other.word_set[i])) for i in _WORD_SET_LONGS)
-    return sum(map(F.bit_count, own), F.greatest(other.n_words - one.n_words, F.lit(0)))
+    own = (one(name).bitwiseAND(F.bitwise_not(other(name))) for name in _WORD_SET)
+    return sum(map(F.bit_count, own), F.greatest(other("n_words") - one("n_words"), F.lit(0)))
 
 
 def dedup_lines(
@@ -123,14 +151,14 @@ def dedup_lines(
     with Scratch() as scratch:
         lines = scratch.save(simhashed_lines(texts, method), "lines").rows
         forms = scratch.save(_distinct_forms(lines, method), "line-forms").rows
-        blocks = forms.select("node", "n_words", method.blocks(F.col("simhash")).alias("keys"))
-        runs = scratch.save(_rarest_runs(texts, lines.count(), method), "line-runs")
-        members = blocks.unionByName(runs.rows).select(
-            F.explode("keys").alias("bucket"), "node", linking.block_share(4.0 * F.col("n_words"))
-        )
-        members = linking.in_shared_buckets(members, scratch)
-        runs.folder.remove()
-        load = partial(_for_comparison, texts, forms)
+        coded = scratch.save(_with_rarest_runs(texts, lines.count(), method), "line-words").rows
+        word_sets = scratch.save(_word_sets(coded), "word-sets").rows
+        blocks = forms.select(F.explode(method.blocks(F.col("simhash"))).alias("bucket"), "node")
+        members = blocks.unionByName(_in_run_buckets(coded, method))
+        members = linking.with_likely_partner(members, word_sets, method.likely, scratch)
+        weights = word_sets.select("node", linking.block_share(4.0 * F.col("n_words")))
+        members = scratch.save(members.join(weights, "node"), "line-candidates").rows
+        load = partial(_for_comparison, coded, word_sets)
         confirm = partial(linking.confirm_where, alike=method.alike)
         lines = with_component(lines, linking.link_buckets(members, load, confirm, scratch))
         removals = save(_later_occurrences(lines, scratch), "removed-lines").rows
@@ -221,42 +249,66 @@ def _word_hashes(line: Column) -> Column:
     return _hashes(_words(line))
 
 
-def _rarest_runs(texts: DataFrame, n_lines: int, method: FuzzyLines) -> DataFrame:
-    """``node, n_words, keys`` for normalised lines, so that any two similar ones share a key.
+def _coded_lines(texts: DataFrame, method: FuzzyLines) -> DataFrame:
+    """``node, words, n_words`` of the distinct normalised lines, with a code for each word."""
+    # Exploding keeps Spark from splitting the line again for each use of its words.
+    lines = _lines(texts).select(F.explode(F.array(_words(F.col("line")))).alias("words"))
+    # A shorter line is similar to none but its exact copies.
+    lines = lines.where(F.size("words").cast("long") * method.edit_percent >= method.min_percent)
+    length = f"shiftleft(least(octet_length(word), 31), {_LENGTH_SHIFT})"
+    codes = F.expr(f"transform(words, word -> {length} | int(xxhash64(word) & {_SYMBOL_MASK}))")
+    lines = lines.select(F.xxhash64(_hashes(F.col("words"))).alias("node"), codes.alias("words"))
+    return lines.distinct().withColumn("n_words", F.size("words"))
+
 
-    All lines rank their runs alike, and the first that two similar lines share is among the keys
-    of both. Should that be a common run, both name their rarest single words instead, so that
-    lines need not meet only because they quote the same passage.
+def _with_rarest_runs(texts: DataFrame, n_lines: int, method: FuzzyLines) -> DataFrame:
+    """:func:`_coded_lines` with keys, so that any two similar ones share a key.
+
+    All lines rank their runs alike, and the first that two similar lines share is ``named`` by
+    both, in one flag for each word. Should that be a common run, both list their ``rare_words``
+    instead, so that lines need not meet only because they quote the same passage.
     """
-    n_words = F.col("n_words").cast("long")
-
-    def split(rows: DataFrame) -> DataFrame:
-        # Exploding keeps Spark from splitting the line again for each use of its words.
-        words = F.explode(F.array(_words(F.col("line")))).alias("words")
-        lines = _lines(rows).select(words).withColumn("n_words", F.size("words"))
-        # A shorter line is similar to none but its exact copies.
-        return lines.where(n_words * method.edit_percent >= method.min_percent)
-
-    def rarest(width: int) -> Column:
-        ranked = F.expr(f"transform({_runs(width)}, run -> {_rank(sample, width)})")
-        count = F.floor(n_words * width * method.edit_percent / 100).cast("int") + 1
+
+    def ranks(width: int) -> Column:
+        return F.expr(f"transform({_runs(width)}, run -> {_rank(sample, width)})")
+
+    def rarest(ranked: Column, width: int) -> Column:
+        spoiled = F.col("n_words").cast("long") * width * method.edit_percent / 100
+        count = F.floor(spoiled).cast("int") + 1
         return F.slice(F.sort_array(ranked), -count, count)
 
     drawn = F.pmod("document", F.lit(n_lines // _SAMPLED_LINES + 1)) == 0
-    sample = split(texts.where(drawn)).distinct()
-    lines = split(texts).withColumn("runs", F.explode(F.array(rarest(method.run_words))))
-    with_words = F.concat(F.filter("runs", lambda run: run > 0), rarest(1))
-    keys = F.when(F.col("runs")[0] > 0, F.col("runs")).otherwise(with_words)
-    node = F.xxhash64(_hashes(F.col("words"))).alias("node")
-    return lines.select(node, "n_words", F.array_distinct(keys).alias("keys"))
+    with cached(_coded_lines(texts.where(drawn), method)) as sample:
+        run_ranks, word_ranks = ranks(method.run_words), ranks(1)
+    lines = _coded_lines(texts, method).withColumn("runs", F.explode(F.array(run_ranks)))
+    last = rarest(F.col("runs"), method.run_words)[0]
+    return lines.withColumn("last", F.explode(F.array(last))).select(
+        "node",
+        "n_words",
+        "words",
+        F.expr("transform(runs, run -> run >= last AND run > 0) AS named"),
+        F.when(F.col("last") <= 0, F.array_distinct(rarest(word_ranks, 1))).alias("rare_words"),
+    )
+
+
+def _in_run_buckets(coded: DataFrame, method: FuzzyLines) -> DataFrame:
+    """``bucket, node`` for each key. Saved, the keys would take more room than the text."""
+    places = coded.select("node", "words", F.posexplode("named").alias("place", "is_named"))
+    run = F.expr(f"xxhash64({', '.join(_around(method.run_words))}) AS bucket")
+    runs = places.where("is_named").select(run, "node")
+    return runs.union(coded.select(F.explode("rare_words"), "node"))
+
+
+def _around(width: int) -> list[str]:
+    return [f"coalesce(get(words, place + {step - width // 2}), 0)" for step in range(width)]
 
 
 def _runs(width: int) -> str:
     """SQL for a 60-bit hash of the ``width`` words around each word. Longer runs rank higher."""
-    around = ", ".join(f"get(words, place + {step - width // 2})" for step in range(width))
-    spelled = f"transform(words, (word, place) -> concat_ws(' ', {around}))"
-    size = "shiftleft(bigint(least(octet_length(spelling), 127)), 53)"
-    return f"transform({spelled}, spelling -> {size} + shiftrightunsigned(xxhash64(spelling), 11))"
+    words = _around(width)
+    size = f"shiftleft(bigint(shiftright({' + '.join(words)}, {_LENGTH_SHIFT})), 53)"
+    run = f"{size} | shiftrightunsigned(xxhash64({', '.join(words)}), 11)"
+    return f"transform(words, (word, place) -> {run})"
 
 
 def _rank(sample: DataFrame, width: int) -> str:
@@ -279,33 +331,30 @@ def _features(words: Column) -> Column:
 
 
 def _distinct_forms(lines: DataFrame, method: FuzzyLines) -> DataFrame:
-    """Any one occurrence of each normalised line. Plain longs spare Spark a sort."""
+    """``node, simhash`` of each normalised line. Plain longs spare Spark a sort."""
     longs = {f"long{i}": F.col("simhash")[i] for i in method.longs}
-    forms = lines.withColumns(longs).drop("simhash", "doc_id").dropDuplicates(["node"])
-    return forms.withColumn("simhash", F.array(*longs)).drop(*longs)
+    forms = lines.withColumns(longs).select("node", *longs).dropDuplicates(["node"])
+    return forms.select("node", F.array(*longs).alias("simhash"))
 
 
-def _for_comparison(texts: DataFrame, forms: DataFrame, nodes: Saved) -> DataFrame:
+def _word_sets(coded: DataFrame) -> DataFrame:
+    """``node, n_words`` and the longs of a bit set in which each word sets one bit."""
+    index, bit = f"shiftright(word, 6) % {len(_WORD_SET)}", "shiftleft(1L, word & 63)"
+    longs = (f"bit_or(if({index} = {i}, {bit}, 0L)) AS {name}" for i, name in enumerate(_WORD_SET))
+    words = coded.select("node", "n_words", F.explode("words").alias("word"))
+    return words.groupBy("node", "n_words").agg(*map(F.expr, longs))
+
+
+def _for_comparison(coded: DataFrame, word_sets: DataFrame, nodes: Saved) -> DataFrame:
     """The candidate lines with one character for each word, so that edits count words."""
-    places = attach(forms, nodes.rows, "node", "semi", at_most=nodes.count)
-    owners = places.select("document").distinct()
-    texts = attach(texts, owners, "document", "inner", at_most=nodes.count)
-    lines = attach(_lines(texts), places, ["document", "line_no"], "inner", at_most=nodes.count)
-    lines = lines.withColumn("words", _word_hashes(F.col("line")))
     digits = F.transform(
-        "words",
-        lambda word: F.lpad(F.hex(0x10000 + F.pmod(word, F.lit(0x100000))), 8, "0"),
+        "words", lambda word: F.lpad(F.hex(0x10000 + word.bitwiseAND(_SYMBOL_MASK)), 8, "0")
     )
-    symbols = F.decode(F.unhex(F.array_join(digits, "")), "UTF-32")
-    word_set = F.array(*map(_word_bits, _WORD_SET_LONGS))
-    return lines.select("node", "n_words", word_set.alias("word_set"), symbols.alias("symbols"))
-
-
-def _word_bits(index: int) -> Column:
-    """One long of a bit set in which each of the hashed ``words`` sets one bit."""
-    inside = f"pmod(shiftright(word, 6), {len(_WORD_SET_LONGS)}) = {index}"
-    added = f"if({inside}, bits | shiftleft(1L, int(word & 63)), bits)"
-    return F.expr(f"aggregate(words, 0L, (bits, word) -> {added})")
+    symbols = F.decode(F.unhex(F.array_join(digits, "")), "UTF-32").alias("symbols")
+    lines, word_sets = (
+        attach(rows, nodes.rows, "node", "semi", at_most=nodes.count) for rows in (coded, word_sets)
+    )
+    return lines.select("node", symbols).join(word_sets.hint("merge"), "node")
 
 
 def _later_occurrences(lines: DataFrame, scratch: Scratch) -> DataFrame:

@@ -30,6 +30,7 @@ BLOCK_BYTES = 4 << 20
 
 _UNSCREENED_BLOCKS = 4
 _BUCKET_PARTS = 4
+_BUCKET_NODES = 50_000
 
 
 def block_share(payload_bytes: Column) -> Column:
@@ -65,6 +66,44 @@ def in_shared_buckets(members: DataFrame, scratch: Scratch) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more), found)
 
 
+def with_likely_partner(
+    members: DataFrame,
+    summaries: DataFrame,
+    likely: Callable[[str, str], Column],
+    scratch: Scratch,
+) -> DataFrame:
+    """The distinct ``bucket, node`` of ``members``, less those that only met others by chance.
+
+    ``summaries`` has a few numbers for each ``node`` that can be linked at all. ``likely`` is given
+    the aliases of two, and must hold for every link. A bucket is tested where it lies, so that a
+    vain pair costs no disk. One that is too large for a task stays whole, to be cut into tiles.
+
+    The buckets are worked off in parts, so that only one part's shuffle is on disk at a time.
+    """
+    found, is_hot = [], F.col("size") > _BUCKET_NODES
+    for number in range(_BUCKET_PARTS):
+        part = members.where(F.pmod("bucket", F.lit(_BUCKET_PARTS)) == number)
+        shared = scratch.save(_in_shared_buckets(part), "sharing-members")
+        rows = shared.rows.where(~is_hot).drop("size").join(summaries.hint("merge"), "node")
+        one, other = map(_spread(rows, "bucket").alias, ("one", "other"))
+        partners = F.expr("one.bucket = other.bucket AND one.node != other.node")
+        kept = one.join(other.hint("merge"), partners & likely("one", "other"), "semi")
+        kept = kept["bucket", "node"].union(shared.rows.where(is_hot)["bucket", "node"])
+        found.append(scratch.save(kept, "likely-members").rows)
+        shared.folder.remove()
+    return reduce(lambda rows, more: rows.unionByName(more), found)
+
+
+def _in_shared_buckets(members: DataFrame) -> DataFrame:
+    """Adds the ``size`` of buckets with several nodes. Counting and joining read one shuffle."""
+    members = _spread(members["bucket", "node"], "bucket")
+    sizes = members.groupBy("bucket").agg(
+        F.count("*").alias("size"), (F.min("node") < F.max("node")).alias("shared")
+    )
+    shared = sizes.where("shared").drop("shared")
+    return members.join(shared.hint("shuffle_hash"), "bucket").distinct()
+
+
 def link_buckets(
     members: DataFrame,
     load: Callable[[Saved], DataFrame],
@@ -210,7 +249,7 @@ def confirm_with(tiles: DataFrame, matcher_of: Callable[[pa.Table], TileMatcher]
     return _spread(tiles).groupBy("tile").applyInArrow(forest, "left long, right long")
 
 
-def _spread(tiles: DataFrame) -> DataFrame:
-    # Tiles are few bytes but much work, so Spark must not merge their partitions by size.
-    tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return tiles.repartition(tasks, "tile")
+def _spread(rows: DataFrame, key: str = "tile") -> DataFrame:
+    # These rows are few bytes but much work, so Spark must not merge their partitions by size.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, key)

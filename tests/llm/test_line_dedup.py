@@ -9,6 +9,7 @@ import pytest
 import regex
 from xxhash import xxh64_intdigest
 
+from shelfcast.llm import linking
 from shelfcast.llm.line_dedup import FuzzyLines, dedup_lines, simhashed_lines
 from tests.llm import corpora
 from tests.llm.corpora import prose, table_of, with_words_replaced
@@ -111,3 +112,20 @@ def test_simhashes_need_no_python_and_no_shuffle_of_words(spark):
 
 def test_an_empty_table(spark):
     assert dedup_lines(table_of(spark, [])).isEmpty()
+
+
+def test_lines_that_share_only_a_phrase_are_not_loaded(spark, monkeypatch):
+    # The lines and the damaged copy are made up for the test.
+    random, candidates, link_buckets = Random(21), set(), linking.link_buckets
+
+    def note_and_link(members, *steps):
+        candidates.update(row.node for row in members.collect())
+        return link_buckets(members, *steps)
+
+    monkeypatch.setattr(linking, "link_buckets", note_and_link)
+    phrases = [prose(random, 10) for _ in range(20)]
+    texts = [f"{phrase} {prose(random, 30)}" for phrase in phrases * 3] + [prose(random, 600)]
+    texts.append(with_words_replaced(random, texts[-1], 120))
+    result = dedup_lines(table_of(spark, enumerate(texts)))
+    assert rows_of(result.where("text = ''").select("doc_id")) == [(61,)]
+    assert len(candidates) == 2

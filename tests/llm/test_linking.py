@@ -45,3 +45,18 @@ def test_a_hot_bucket_is_cut_into_tiles_and_loses_no_link(spark, nothing_broadca
     assert found == below_others(expected)
     # Two blocks of 50, give or take what dealing by a hash leaves uneven.
     assert max(largest_tiles) <= 150
+
+
+def test_members_without_a_likely_partner_go_unless_their_bucket_is_hot(spark, monkeypatch):
+    monkeypatch.setattr(linking, "_BUCKET_NODES", 4)
+    buckets = {0: [1, 2, 2, 10], 1: [10, 20], 2: [30, 30], 3: [10, 20, 30, 40, 50]}
+    rows = [(bucket, node) for bucket, nodes in buckets.items() for node in nodes]
+    members = spark.createDataFrame(rows, "bucket long, node long")
+    values = spark.range(60).selectExpr("id AS node", "id AS value")
+
+    def likely(one, other):
+        return F.expr(f"abs({one}.value - {other}.value) <= 1")
+
+    with Scratch() as scratch:
+        kept = linking.with_likely_partner(members, values, likely, scratch).collect()
+    assert sorted(map(tuple, kept)) == [(0, 1), (0, 2), *rows[-5:]]
