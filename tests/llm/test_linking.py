@@ -60,3 +60,19 @@ def test_members_without_a_likely_partner_go_unless_their_bucket_is_hot(spark, m
     with Scratch() as scratch:
         kept = linking.with_likely_partner(members, values, likely, scratch).collect()
     assert sorted(map(tuple, kept)) == [(0, 1), (0, 2), *rows[-5:]]
+
+
+def test_waves_share_the_tiles_and_lose_no_link(spark):
+    members = spark.range(81).selectExpr("5 AS bucket", "id AS node", "0.09F AS weight")
+    values = spark.range(81).selectExpr("id AS node", "(id + 1) div 2 AS value")
+    tile_counts = []
+
+    def confirm(tiles):
+        tile_counts.append(tiles.select("tile").distinct().count())
+        return linking.confirm_where(tiles, lambda a, b: a.value == b.value)
+
+    with Scratch() as scratch:
+        classes = linking.link_buckets(members, lambda _: values, confirm, scratch, in_waves=True)
+        assert dict(classes.rows.collect()) == {node: node - 1 for node in range(2, 81, 2)}
+    _, _, first, second = tile_counts
+    assert first and second and first + second == 64
