@@ -7,7 +7,7 @@ import pytest
 
 from shelfcast.plans import end_to_end, preparation
 from shelfcast.schedule import Schedule
-from shelfcast.sources.csv_tables import read_csv, read_records
+from shelfcast.sources.csv_tables import read_csv, read_records, save_csv
 from shelfcast.sources.extracts import Extracts, read_table
 from shelfcast.sources.files import Location
 from shelfcast.sources.reports import BadDataError
@@ -86,3 +86,10 @@ def test_an_export_is_imported_with_its_faults_set_aside(spark, tmp_path):
     assert unreadable == [("goods_num", "2.5"), ("orginal_shop_price", "n/a")]
     with pytest.raises(BadDataError):
         preparation.import_sales_export(spark, export, strict=True)
+
+
+def test_one_task_writes_a_long_table_in_several_parts(spark, tmp_path):
+    rows = spark.range(0, 500_001, numPartitions=1).selectExpr("id", r"'a\nb' AS note")
+    saved = save_csv(rows, Location(spark, str(tmp_path / "notes")))
+    assert len(saved.inputFiles()) == 2
+    assert rows_of(saved.groupBy("note").count()) == [("a\nb", 500_001)]
