@@ -4,11 +4,13 @@ import re
 from datetime import datetime
 from decimal import Decimal
 from random import Random
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame
 
 from shelfcast.operators import updates
+from shelfcast.operators.examples import Examples, cached_examples
 from shelfcast.plans import (
     audit,
     baselines,
@@ -19,12 +21,15 @@ from shelfcast.plans import (
     promotions,
     steps,
 )
-from shelfcast.schedule import Schedule
-from shelfcast.sources.extracts import read_tables
+from shelfcast.schedule import Phase, Schedule
+from shelfcast.sources.extracts import Extracts, read_tables
 from shelfcast.sources.raw_lines import SALES_FILES, read_lines
 from shelfcast.sources.schemas import SALES, SALES_UPDATES
-from shelfcast.sources.workspace import materialize
+from shelfcast.sources.workspace import cached, materialize
 from tests import shops
+from tests.support import rows_of
+
+ONE_WINDOW = Schedule(lead_days=7, horizons=1, window_weeks=(5,))
 
 
 def plan_of(result: DataFrame) -> str:
@@ -172,3 +177,13 @@ def test_hot_keys_are_split_when_nothing_can_be_broadcast(spark, skewed_shop, co
     result = job(spark, skewed_shop)
     result.collect()
     assert "skew=true" in plan_of(result)
+
+
+def test_vectors_of_zeros_are_not_cached(spark, new_shop):
+    source = Extracts.read(spark, new_shop), ONE_WINDOW, Phase.TRAIN
+    with (
+        mock.patch("shelfcast.operators.examples.cached", wraps=cached) as cache,
+        cached_examples(*source) as examples,
+    ):
+        assert rows_of(cache.call_args.args[0].select("features")) == [(None,), (None,)]
+        assert rows_of(examples.rows) == rows_of(Examples.build(*source).rows)
