@@ -69,13 +69,15 @@ class _Descent:
 
 
 def fit_horizons(
-    rows: DataFrame, width: int, label: str, threshold: float, penalty: float
+    rows: DataFrame, width: int, label: str, threshold: float, penalty: float, n_bytes: int = 0
 ) -> DataFrame:
     """``horizon, n_skus, intercept, coef, objective`` for each horizon in ``rows``.
 
     The objective is the mean Huber loss plus ``penalty`` times the sum of squared coefficients.
+    ``n_bytes``, the size of all features, decides among how many tasks they are shared.
     """
-    with cached(matrices.pack(rows.select("horizon", "features", label), ["horizon"])) as blocks:
+    packed = matrices.pack(rows.select("horizon", "features", label), ["horizon"])
+    with cached(packed, n_bytes) as blocks:
         horizons = [row.horizon for row in blocks.select("horizon").distinct().collect()]
         zeros = np.zeros(1 + width)
         descents = {horizon: _Descent(zeros, zeros) for horizon in horizons}

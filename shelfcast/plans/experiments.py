@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.models import ablation, challengers, cold_start, huber, ridge
 from shelfcast.operators.catalog import sku_segments
-from shelfcast.operators.examples import LABEL, Examples, cached_examples
+from shelfcast.operators.examples import LABEL, Examples, cached_examples, vector_bytes
 from shelfcast.schedule import DEFAULT_SCHEDULE, Phase, Schedule
 from shelfcast.sources.extracts import Extracts
 from shelfcast.sources.workspace import cached, materialize, output_folder, save_table
@@ -21,9 +21,10 @@ def robust_horizon_models(
     penalty: float = 1e-4,
 ) -> DataFrame:
     """Fit the linear models so that errors above ``threshold`` units count only linearly."""
-    examples = Examples.build(Extracts.read(spark, input_dir), schedule, Phase.TRAIN)
-    rows = examples.of(Phase.TRAIN)
-    return huber.fit_horizons(rows, len(examples.feature_names), LABEL, threshold, penalty)
+    extracts = Extracts.read(spark, input_dir)
+    examples = Examples.build(extracts, schedule, Phase.TRAIN)
+    rows, n_bytes = examples.of(Phase.TRAIN), vector_bytes(extracts.universe, schedule, Phase.TRAIN)
+    return huber.fit_horizons(rows, len(examples.feature_names), LABEL, threshold, penalty, n_bytes)
 
 
 def ridge_model_selection(

@@ -22,6 +22,7 @@ from shelfcast.plans import (
     steps,
 )
 from shelfcast.schedule import Phase, Schedule
+from shelfcast.sources import workspace
 from shelfcast.sources.extracts import Extracts, read_tables
 from shelfcast.sources.raw_lines import SALES_FILES, read_lines
 from shelfcast.sources.schemas import SALES, SALES_UPDATES
@@ -187,3 +188,10 @@ def test_vectors_of_zeros_are_not_cached(spark, new_shop):
     ):
         assert rows_of(cache.call_args.args[0].select("features")) == [(None,), (None,)]
         assert rows_of(examples.rows) == rows_of(Examples.build(*source).rows)
+
+
+@pytest.mark.parametrize(("gigabytes", "partitions"), [(0, 1), (2, 8), (10, 20)])
+def test_cached_partitions_follow_the_stated_size(spark, gigabytes, partitions):
+    with cached(spark.range(100).selectExpr("id % 50").distinct(), gigabytes << 30) as rows:
+        assert rows.count() == 50
+        assert rows.rdd.getNumPartitions() == partitions
