@@ -86,7 +86,7 @@ def feature_backfill(
     With ``rebuild`` the given anchors are replaced and all others stay.
     """
     output = output_folder(spark, output_dir, "feature_backfill")
-    table = StoredTable(output / f"features_{weeks}_weeks", F.col("anchor"))
+    table = StoredTable(output / f"features_{weeks}_weeks", F.col("anchor"), gather=False)
     finished = set() if rebuild else table.partitions()
     missing = [anchor for anchor in anchors.starts if str(anchor) not in finished]
     extracts = Extracts.read(spark, input_dir, with_relation=False)

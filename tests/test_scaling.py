@@ -7,7 +7,7 @@ from random import Random
 from unittest import mock
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from shelfcast.operators import updates
 from shelfcast.operators.examples import Examples, cached_examples
@@ -195,3 +195,15 @@ def test_cached_partitions_follow_the_stated_size(spark, gigabytes, partitions):
     with cached(spark.range(100).selectExpr("id % 50").distinct(), gigabytes << 30) as rows:
         assert rows.count() == 50
         assert rows.rdd.getNumPartitions() == partitions
+
+
+def test_backfilled_features_are_written_without_a_shuffle(spark, tiny_shop, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    features.feature_backfill(spark, tiny_shop, anchors=ONE_WINDOW.anchors(Phase.TRAIN))
+    assert "Exchange" not in plans[-1].split("Aggregate")[0]
