@@ -23,7 +23,9 @@ from shelfcast.plans import (
 )
 from shelfcast.schedule import Phase, Schedule
 from shelfcast.sources import workspace
+from shelfcast.sources.csv_tables import read_records
 from shelfcast.sources.extracts import Extracts, read_tables
+from shelfcast.sources.files import Location
 from shelfcast.sources.raw_lines import SALES_FILES, read_lines
 from shelfcast.sources.schemas import SALES, SALES_UPDATES
 from shelfcast.sources.workspace import cached, materialize
@@ -207,3 +209,18 @@ def test_backfilled_features_are_written_without_a_shuffle(spark, tiny_shop, mon
     monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
     features.feature_backfill(spark, tiny_shop, anchors=ONE_WINDOW.anchors(Phase.TRAIN))
     assert "Exchange" not in plans[-1].split("Aggregate")[0]
+
+
+def test_csv_headers_are_found_without_sorting_the_lines(spark, tmp_path, monkeypatch):
+    frame = type(spark.range(0))
+    plans, collect = [], frame.collect
+
+    def note_and_collect(rows):
+        plans.append(plan_of(rows))
+        return collect(rows)
+
+    monkeypatch.setattr(frame, "collect", note_and_collect)
+    files = {"a.csv": ["", "x,y", "1,2"], "b.csv": ["y,x", "4,3"]}
+    records = read_records(Location(spark, shops.write_files(tmp_path, files)))
+    assert plans and not any("Sort" in plan for plan in plans)
+    assert rows_of(records.select("x", "y")) == [("1", "2"), ("3", "4")]
