@@ -9,7 +9,7 @@ from shelfcast.operators.catalog import sku_segments
 from shelfcast.operators.examples import LABEL, Examples, cached_examples, vector_bytes
 from shelfcast.schedule import DEFAULT_SCHEDULE, Phase, Schedule
 from shelfcast.sources.extracts import Extracts
-from shelfcast.sources.workspace import cached, materialize, output_folder, save_table
+from shelfcast.sources.workspace import materialize, output_folder, save_table
 
 
 def robust_horizon_models(
@@ -60,10 +60,9 @@ def category_models(
     """
     output = output_folder(spark, output_dir, "category_models")
     extracts = Extracts.read(spark, input_dir)
-    built = Examples.build(extracts, schedule, Phase.TRAIN, Phase.VALIDATE)
     categories = sku_segments(extracts.relation, extracts.goods).select("sku_id", "category_id")
-    with cached(built.rows.join(categories, "sku_id", "left")) as rows:
-        examples = Examples(rows, schedule)
+    phases = Phase.TRAIN, Phase.VALIDATE
+    with cached_examples(extracts, schedule, *phases, per_sku=categories) as examples:
         models = save_table(ridge.fit_categories(examples, penalty), output / "category_models")
         return materialize(ridge.validate_categories(examples, models), "categories")
 

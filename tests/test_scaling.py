@@ -14,6 +14,7 @@ from shelfcast.operators.examples import Examples, cached_examples
 from shelfcast.plans import (
     audit,
     baselines,
+    experiments,
     features,
     maintenance,
     preparation,
@@ -224,3 +225,16 @@ def test_csv_headers_are_found_without_sorting_the_lines(spark, tmp_path, monkey
     records = read_records(Location(spark, shops.write_files(tmp_path, files)))
     assert plans and not any("Sort" in plan for plan in plans)
     assert rows_of(records.select("x", "y")) == [("1", "2"), ("3", "4")]
+
+
+def test_categories_are_joined_before_the_features(spark, tiny_shop, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    frame = type(spark.range(0))
+    with (
+        mock.patch.object(frame, "persist", autospec=True, side_effect=InterruptedError) as persist,
+        pytest.raises(InterruptedError),
+    ):
+        experiments.category_models(spark, tiny_shop, schedule=ONE_WINDOW)
+    (rows,) = persist.call_args.args
+    assert "category_id" in rows.columns
+    assert re.search(r"Join \[([^]]*)", plan_of(rows))[1].count("anchor") == 1
