@@ -238,3 +238,10 @@ def test_categories_are_joined_before_the_features(spark, tiny_shop, configure):
     (rows,) = persist.call_args.args
     assert "category_id" in rows.columns
     assert re.search(r"Join \[([^]]*)", plan_of(rows))[1].count("anchor") == 1
+
+
+def test_examples_are_shared_among_tasks_by_their_vectors(spark, new_shop, monkeypatch):
+    monkeypatch.setattr(workspace, "_CACHED_BYTES_PER_TASK", 26)
+    with cached_examples(Extracts.read(spark, new_shop), ONE_WINDOW, Phase.TRAIN) as examples:
+        assert examples.rows.count() == 2
+        assert examples.rows.rdd.getNumPartitions() == 16
