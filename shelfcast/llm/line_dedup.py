@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from shelfcast.llm import linking
 from shelfcast.llm.components import with_component
 from shelfcast.llm.scratch import Saved, Scratch, attach, save, unused_name
-from shelfcast.sources.workspace import cached
 
 # Naming a to z first spares most characters the lookup of their Unicode category.
 _WORD = r"[a-z[\p{L}\p{N}\p{M}]]+"
@@ -86,6 +85,11 @@ class FuzzyLines:
         """Runs are so short that the allowed edits cannot spoil all of a line's."""
         return min(_RUN_WORDS, 99 // max(self.edit_percent, 1))
 
+    @property
+    def run_sizes(self) -> list[int]:
+        """The numbers of bytes, rising by tenths, from which on a line may name its runs."""
+        return sorted({1, *(round(2 * self.run_words * 1.1**step) for step in range(20))})
+
     @property
     def longs(self) -> range:
         return range(self.simhash_bits // 64)
@@ -101,7 +105,7 @@ class FuzzyLines:
         return F.array(*(F.xxhash64(F.lit(place), block) for place, block in enumerate(blocks)))
 
     def likely(self, one: str, other: str) -> Column:
-        """Whether the :func:`_word_sets` under these two aliases allow their lines to be alike."""
+        """Whether the word sets under these two aliases allow their lines to be alike."""
         return self._close(partial(_field, one), partial(_field, other))
 
     def alike(self, one: Column, other: Column) -> Column:
@@ -151,14 +155,18 @@ def dedup_lines(
     with Scratch() as scratch:
         lines = scratch.save(simhashed_lines(texts, method), "lines").rows
         forms = scratch.save(_distinct_forms(lines, method), "line-forms").rows
-        coded = scratch.save(_with_rarest_runs(texts, lines.count(), method), "line-words").rows
-        word_sets = scratch.save(_word_sets(coded), "word-sets").rows
+        drawn = F.pmod("document", F.lit(lines.count() // _SAMPLED_LINES + 1)) == 0
+        sample = scratch.save(_coded_lines(texts.where(drawn), method), "line-sample").rows
+        common = scratch.save(_common_runs(sample, method), "common-runs").rows
+        coded = _summarised(_coded_lines(texts, method), common, _word_ranks(sample), method)
+        coded = scratch.save(coded, "line-words").rows
+        word_sets = coded.select("node", "n_words", *_WORD_SET)
         blocks = forms.select(F.explode(method.blocks(F.col("simhash"))).alias("bucket"), "node")
-        members = blocks.unionByName(_in_run_buckets(coded, method))
+        members = blocks.unionByName(_in_run_buckets(coded, common, method))
         members = linking.with_likely_partner(members, word_sets, method.likely, scratch)
         weights = word_sets.select("node", linking.block_share(4.0 * F.col("n_words")))
         members = scratch.save(members.join(weights, "node"), "line-candidates").rows
-        load = partial(_for_comparison, coded, word_sets)
+        load = partial(_for_comparison, coded)
         confirm = partial(linking.confirm_where, alike=method.alike)
         lines = with_component(lines, linking.link_buckets(members, load, confirm, scratch))
         removals = save(_later_occurrences(lines, scratch), "removed-lines").rows
@@ -258,69 +266,79 @@ def _coded_lines(texts: DataFrame, method: FuzzyLines) -> DataFrame:
     length = f"shiftleft(least(octet_length(word), 31), {_LENGTH_SHIFT})"
     codes = F.expr(f"transform(words, word -> {length} | int(xxhash64(word) & {_SYMBOL_MASK}))")
     lines = lines.select(F.xxhash64(_hashes(F.col("words"))).alias("node"), codes.alias("words"))
-    return lines.distinct().withColumn("n_words", F.size("words"))
+    return lines.dropDuplicates(["node"]).withColumn("n_words", F.size("words"))
 
 
-def _with_rarest_runs(texts: DataFrame, n_lines: int, method: FuzzyLines) -> DataFrame:
-    """:func:`_coded_lines` with keys, so that any two similar ones share a key.
+def _summarised(
+    lines: DataFrame, common: DataFrame, word_ranks: Column, method: FuzzyLines
+) -> DataFrame:
+    """Adds to :func:`_coded_lines` a bit set of their words, and what makes similar ones meet.
 
-    All lines rank their runs alike, and the first that two similar lines share is ``named`` by
-    both, in one flag for each word. Should that be a common run, both list their ``rare_words``
-    instead, so that lines need not meet only because they quote the same passage.
+    A line names all runs from ``least_size`` on that are not ``common``, which are more than edits
+    can spoil. Of two similar lines, the one with the lower bound thus names a run of the other's.
+    A line that has too few such runs names them all and lists its ``rare_words`` too, so that lines
+    need not meet only because they quote the same passage.
     """
 
-    def ranks(width: int) -> Column:
-        return F.expr(f"transform({_runs(width)}, run -> {_rank(sample, width)})")
-
-    def rarest(ranked: Column, width: int) -> Column:
-        spoiled = F.col("n_words").cast("long") * width * method.edit_percent / 100
-        count = F.floor(spoiled).cast("int") + 1
-        return F.slice(F.sort_array(ranked), -count, count)
-
-    drawn = F.pmod("document", F.lit(n_lines // _SAMPLED_LINES + 1)) == 0
-    with cached(_coded_lines(texts.where(drawn), method)) as sample:
-        run_ranks, word_ranks = ranks(method.run_words), ranks(1)
-    lines = _coded_lines(texts, method).withColumn("runs", F.explode(F.array(run_ranks)))
-    last = rarest(F.col("runs"), method.run_words)[0]
-    return lines.withColumn("last", F.explode(F.array(last))).select(
-        "node",
-        "n_words",
-        "words",
-        F.expr("transform(runs, run -> run >= last AND run > 0) AS named"),
-        F.when(F.col("last") <= 0, F.array_distinct(rarest(word_ranks, 1))).alias("rare_words"),
-    )
+    def spoiled(width: int) -> Column:
+        return F.floor(F.col("n_words").cast("long") * width * method.edit_percent / 100)
+
+    def if_enough(size: int) -> Column:
+        return F.when(F.count(F.when(F.col("size") >= size, 1)) > spoiled(method.run_words), size)
+
+    # Rows of runs are handled by generated code, which is many times faster than array lambdas.
+    marks = F.broadcast(common.withColumn("common", F.lit(True)))
+    runs = _runs(lines, method).join(marks, "run", "left")
+    runs = runs.selectExpr("node", "n_words", "word", "if(common, 0, size) AS size")
+    index, bit = f"shiftright(word, 6) % {len(_WORD_SET)}", "shiftleft(1L, word & 63)"
+    longs = (f"bit_or(if({index} = {i}, {bit}, 0L)) AS {name}" for i, name in enumerate(_WORD_SET))
+    least_size = F.greatest(*map(if_enough, method.run_sizes)).alias("least_size")
+    summaries = runs.groupBy("node", "n_words").agg(least_size, *map(F.expr, longs))
 
+    count = spoiled(1).cast("int") + 1
+    rare_words = F.array_distinct(F.slice(F.sort_array(word_ranks), -count, count))
+    lines = lines.join(summaries.drop("n_words").hint("merge"), "node")
+    return lines.withColumn("rare_words", F.when(F.isnull("least_size"), rare_words))
 
-def _in_run_buckets(coded: DataFrame, method: FuzzyLines) -> DataFrame:
+
+def _in_run_buckets(coded: DataFrame, common: DataFrame, method: FuzzyLines) -> DataFrame:
     """``bucket, node`` for each key. Saved, the keys would take more room than the text."""
-    places = coded.select("node", "words", F.posexplode("named").alias("place", "is_named"))
-    run = F.expr(f"xxhash64({', '.join(_around(method.run_words))}) AS bucket")
-    runs = places.where("is_named").select(run, "node")
-    return runs.union(coded.select(F.explode("rare_words"), "node"))
+    runs = _runs(coded, method).where("size >= coalesce(least_size, 0)")
+    named = runs.join(F.broadcast(common), "run", "anti").selectExpr("run AS bucket", "node")
+    words = coded.select(F.explode("rare_words").alias("word"), "node")
+    return named.union(words.select(F.xxhash64("word"), "node"))
+
+
+def _runs(lines: DataFrame, method: FuzzyLines) -> DataFrame:
+    """A row for each ``word``, with the hash of the ``run`` around it and that run's ``size``."""
+    steps = (step - method.run_words // 2 for step in range(method.run_words))
+    around = [f"coalesce(get(words, place + {step}), 0)" if step else "word" for step in steps]
+    return lines.select("*", F.posexplode("words").alias("place", "word")).selectExpr(
+        "* EXCEPT (words, place)",
+        f"xxhash64({', '.join(around)}) AS run",
+        f"shiftright({' + '.join(around)}, {_LENGTH_SHIFT}) AS size",
+    )
 
 
-def _around(width: int) -> list[str]:
-    return [f"coalesce(get(words, place + {step - width // 2}), 0)" for step in range(width)]
+def _most_common(rows: DataFrame, name: str) -> DataFrame:
+    """The values of a column that several nodes have, with the ``count`` of these nodes."""
+    counts = rows.select("node", name).distinct().groupBy(name).count()
+    common = counts.where(F.col("count") >= _COMMON_FROM[0])
+    return common.orderBy(F.desc("count"), name).limit(_MOST_COMMON)
 
 
-def _runs(width: int) -> str:
-    """SQL for a 60-bit hash of the ``width`` words around each word. Longer runs rank higher."""
-    words = _around(width)
-    size = f"shiftleft(bigint(shiftright({' + '.join(words)}, {_LENGTH_SHIFT})), 53)"
-    run = f"{size} | shiftrightunsigned(xxhash64({', '.join(words)}), 11)"
-    return f"transform(words, (word, place) -> {run})"
+def _common_runs(sample: DataFrame, method: FuzzyLines) -> DataFrame:
+    return _most_common(_runs(sample, method), "run").select("run")
 
 
-def _rank(sample: DataFrame, width: int) -> str:
-    """SQL that makes the hash ``run`` negative if it is common, and the lower the more common."""
-    runs = sample.selectExpr(f"explode(array_distinct({_runs(width)})) AS run")
-    common = runs.groupBy("run").count().where(F.col("count") >= _COMMON_FROM[0])
-    counts = common.orderBy(F.desc("count"), "run").take(_MOST_COMMON)
-    rank = "run"
+def _word_ranks(sample: DataFrame) -> Column:
+    """The codes of ``words``, made negative where they are common: the lower the more common."""
+    counts = _most_common(sample.withColumn("word", F.explode("words")), "word").collect()
+    rank = "word"
     for least in reversed(_COMMON_FROM):
-        if listed := ", ".join(f"{run}L" for run, count in counts if count >= least):
-            rank = f"if(run IN ({listed}), {rank} - {2**60}L, run)"
-    return rank
+        if listed := ", ".join(str(word) for word, count in counts if count >= least):
+            rank = f"if(word IN ({listed}), {rank} - {32 << _LENGTH_SHIFT}, word)"
+    return F.expr(f"transform(words, word -> {rank})")
 
 
 def _features(words: Column) -> Column:
@@ -337,24 +355,14 @@ def _distinct_forms(lines: DataFrame, method: FuzzyLines) -> DataFrame:
     return forms.select("node", F.array(*longs).alias("simhash"))
 
 
-def _word_sets(coded: DataFrame) -> DataFrame:
-    """``node, n_words`` and the longs of a bit set in which each word sets one bit."""
-    index, bit = f"shiftright(word, 6) % {len(_WORD_SET)}", "shiftleft(1L, word & 63)"
-    longs = (f"bit_or(if({index} = {i}, {bit}, 0L)) AS {name}" for i, name in enumerate(_WORD_SET))
-    words = coded.select("node", "n_words", F.explode("words").alias("word"))
-    return words.groupBy("node", "n_words").agg(*map(F.expr, longs))
-
-
-def _for_comparison(coded: DataFrame, word_sets: DataFrame, nodes: Saved) -> DataFrame:
+def _for_comparison(coded: DataFrame, nodes: Saved) -> DataFrame:
     """The candidate lines with one character for each word, so that edits count words."""
     digits = F.transform(
         "words", lambda word: F.lpad(F.hex(0x10000 + word.bitwiseAND(_SYMBOL_MASK)), 8, "0")
     )
     symbols = F.decode(F.unhex(F.array_join(digits, "")), "UTF-32").alias("symbols")
-    lines, word_sets = (
-        attach(rows, nodes.rows, "node", "semi", at_most=nodes.count) for rows in (coded, word_sets)
-    )
-    return lines.select("node", symbols).join(word_sets.hint("merge"), "node")
+    lines = attach(coded, nodes.rows, "node", "semi", at_most=nodes.count)
+    return lines.select("node", symbols, "n_words", *_WORD_SET)
 
 
 def _later_occurrences(lines: DataFrame, scratch: Scratch) -> DataFrame:

@@ -20,7 +20,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components, with_component
@@ -32,6 +32,8 @@ BLOCK_BYTES = 4 << 20
 _UNSCREENED_BLOCKS = 4
 _BUCKET_PARTS = 4
 _BUCKET_NODES = 50_000
+_DRAWN_FROM_HOT_BUCKET = 100
+_MEMBERS_PER_TASK = 500_000
 _STAR_WAVES = 2
 _LEAST_TILES_PER_WAVE = 32
 
@@ -65,31 +67,59 @@ def with_likely_partner(
     ``summaries`` has a few numbers for each ``node`` that can be linked at all. ``likely`` is given
     the aliases of two, and must hold for every link. A bucket is tested where it lies, so that a
     vain pair costs no disk. One that is too large for a task stays whole, to be cut into tiles.
-
-    The buckets are worked off in parts, so that only one part's shuffle is on disk at a time.
+    Near copies share many buckets. Of those that have the same members, only the first is kept.
     """
-    found, is_hot = [], F.col("size") > _BUCKET_NODES
-    for number in range(_BUCKET_PARTS):
-        part = members.where(F.pmod("bucket", F.lit(_BUCKET_PARTS)) == number)
-        shared = scratch.save(_in_shared_buckets(part), "sharing-members")
-        rows = shared.rows.where(~is_hot).drop("size").join(summaries.hint("merge"), "node")
-        one, other = map(spread(rows, "bucket").alias, ("one", "other"))
-        partners = F.expr("one.bucket = other.bucket AND one.node != other.node")
-        kept = one.join(other.hint("merge"), partners & likely("one", "other"), "semi")
-        kept = kept["bucket", "node"].union(shared.rows.where(is_hot)["bucket", "node"])
+    members = members["bucket", "node"].where("bucket IS NOT NULL AND node IS NOT NULL")
+    sizes = scratch.save(_estimated_sizes(members), "bucket-sizes").rows
+    is_hot, found = F.col("size") > _BUCKET_NODES, []
+    n_members, n_hot = sizes.agg(F.sum("size"), F.count_if(is_hot)).first()
+    if n_hot:
+        hot = sizes.where(is_hot).select("bucket")
+        found.append(attach(members, hot, "bucket", "semi", at_most=n_hot).distinct())
+        members = attach(members, hot, "bucket", "anti", at_most=n_hot)
+
+    shared = _in_shared_buckets(members, n_members or 0, scratch)
+    parts = shared.count // max(summaries.count(), _MEMBERS_PER_TASK) + 1
+    for number in range(parts):
+        part = shared.rows.where(F.pmod(F.xxhash64("bucket"), F.lit(parts)) == number)
+        rows = spread(part.join(summaries.hint("merge"), "node"), "bucket")
+        kept = _with_partner(rows, likely("one", "other"), "merge")
         found.append(scratch.save(kept, "likely-members").rows)
-        shared.folder.remove()
     return reduce(lambda rows, more: rows.unionByName(more), found)
 
 
-def _in_shared_buckets(members: DataFrame) -> DataFrame:
-    """Adds the ``size`` of buckets with several nodes. Counting and joining read one shuffle."""
-    members = spread(members["bucket", "node"], "bucket")
-    sizes = members.groupBy("bucket").agg(
-        F.count("*").alias("size"), (F.min("node") < F.max("node")).alias("shared")
-    )
-    shared = sizes.where("shared").drop("shared")
-    return members.join(shared.hint("shuffle_hash"), "bucket").distinct()
+def _estimated_sizes(members: DataFrame) -> DataFrame:
+    """``bucket, size`` by a sample of the nodes. It decides the work done, never a link."""
+    step = max(_BUCKET_NODES // _DRAWN_FROM_HOT_BUCKET, 1)
+    drawn = members.where(F.pmod(F.xxhash64("node"), F.lit(step)) == 0)
+    return drawn.groupBy("bucket").agg((F.count("*") * step).alias("size"))
+
+
+def _in_shared_buckets(members: DataFrame, n_members: int, scratch: Scratch) -> Saved:
+    """``bucket, node`` of one bucket for each set of several nodes. No bucket may be hot.
+
+    Most buckets have one member, and looking for a partner is much cheaper than counting them all.
+    They are worked off in parts, so that only one part's shuffle is on disk at a time.
+    """
+    tasks, found = n_members // (_BUCKET_PARTS * _MEMBERS_PER_TASK) + 1, []
+    company = F.bit_xor(F.xxhash64("node")).over(Window.partitionBy("bucket"))
+    with Scratch() as parts:
+        for number in range(_BUCKET_PARTS):
+            part = members.where(F.pmod("bucket", F.lit(_BUCKET_PARTS)) == number)
+            sharing = _with_partner(spread(part, "bucket", tasks), F.lit(True), "shuffle_hash")
+            sharing = sharing.distinct().withColumn("company", company)
+            found.append(parts.save(sharing, "sharing-members").rows)
+        alike = reduce(lambda rows, more: rows.union(more), found).groupBy("company", "node")
+        return scratch.save(alike.agg(F.min("bucket").alias("bucket"))["bucket", "node"], "shared")
+
+
+def _with_partner(rows: DataFrame, suits: Column, strategy: str) -> DataFrame:
+    """Each ``one`` of the :func:`spread` rows that some ``other`` node of its bucket ``suits``."""
+    # Exploding keeps Spark from moving the join below the shuffle, which both sides are to share.
+    one = rows.withColumn("node", F.explode(F.array("node"))).alias("one")
+    partners = F.expr("one.bucket = other.bucket AND one.node != other.node")
+    kept = one.join(rows.alias("other").hint(strategy), partners & suits, "semi")
+    return kept.select("bucket", "node")
 
 
 def link_buckets(
@@ -260,7 +290,7 @@ def confirm_with(tiles: DataFrame, matcher_of: Callable[[pa.Table], TileMatcher]
     return spread(tiles).groupBy("tile").applyInArrow(forest, "left long, right long")
 
 
-def spread(rows: DataFrame, key: str = "tile") -> DataFrame:
+def spread(rows: DataFrame, key: str = "tile", least_tasks: int = 1) -> DataFrame:
     # These rows are few bytes but much work, so Spark must not merge their partitions by size.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(tasks, key)
+    return rows.repartition(max(tasks, least_tasks), key)

@@ -76,3 +76,13 @@ def test_waves_share_the_tiles_and_lose_no_link(spark):
         assert dict(classes.rows.collect()) == {node: node - 1 for node in range(2, 81, 2)}
     _, _, first, second = tile_counts
     assert first and second and first + second == 64
+
+
+def test_buckets_with_the_same_members_are_tested_once(spark, monkeypatch):
+    monkeypatch.setattr(linking, "_MEMBERS_PER_TASK", 4, raising=False)
+    rows = [(bucket, node) for bucket in range(30) for node in (1, 2)] + [(29, 3), (7, 1)]
+    members = spark.createDataFrame(rows, "bucket long, node long")
+    nodes = spark.range(4).toDF("node")
+    with Scratch() as scratch:
+        kept = linking.with_likely_partner(members, nodes, lambda *_: F.lit(True), scratch)
+        assert sorted(map(tuple, kept.collect())) == [(0, 1), (0, 2), (29, 1), (29, 2), (29, 3)]
