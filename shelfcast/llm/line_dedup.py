@@ -204,37 +204,35 @@ def simhashed_lines(texts: DataFrame, method: FuzzyLines) -> DataFrame:
     lines = lines.withColumn("bias", (_LANE_LIMIT // 2 - half) * _LANE_ONES)
     keys = [name for name in lines.columns if name not in ("words", "features")]
     firsts = F.when(n_features > 0, F.sequence(F.lit(0), n_features - 1, F.lit(_WORDS_PER_ROW)))
-    votes = _votes_in_nibbles(lines.withColumn("first", F.explode(firsts)), keys, method)
-    # Appending nothing through a lambda keeps the majorities out of whole-stage code generation,
-    # where they would make one method too long for the JVM to compile.
-    nothing = F.filter(F.array("bias"), lambda bias: bias < 0)
-    simhash = F.concat(F.array(*map(_majority, method.longs)), nothing)
-    return votes.groupBy(*keys).agg(simhash.alias("simhash")).drop("occurrence", "bias")
+    lines = lines.withColumn("index", F.explode(F.lit(list(method.longs))))
+    votes = _votes_in_nibbles(lines.withColumn("first", F.explode(firsts)), [*keys, "index"])
+    longs = votes.groupBy(*keys, "index").agg(_majority().alias("bits"))
+    simhash = F.array(*(F.expr(f"max(if(index = {index}, bits, NULL))") for index in method.longs))
+    return longs.groupBy(*keys).agg(simhash.alias("simhash")).drop("occurrence", "bias")
 
 
-def _majority(index: int) -> Column:
+def _majority() -> Column:
     """One long of a line's SimHash, from the rows of :func:`_votes_in_nibbles`."""
 
     def won(bit: int) -> str:
-        votes = f"shiftright(nibbles{index}_{bit % 4}, {bit - bit % 4}) & {0xF * _LANE_ONES}"
+        votes = f"shiftright(nibbles{bit % 4}, {bit - bit % 4}) & {0xF * _LANE_ONES}"
         return f"shiftleft(shiftright(coalesce(sum({votes}), 0L) + bias, 14) & {_LANE_ONES}, {bit})"
 
     return F.expr(" | ".join(map(won, range(_LANE_BITS))))
 
 
-def _votes_in_nibbles(lines: DataFrame, keys: list[str], method: FuzzyLines) -> DataFrame:
-    """Counts the bits of the few words from ``first`` on, which is cheaper than a row for each."""
+def _votes_in_nibbles(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """Counts the bits of the few words from ``first`` on, which is cheaper than a row for each.
+
+    A row serves only the long of its ``index``. Counting all longs side by side would generate
+    very large methods, which the JVM compiles slowly and in memory outside its heap.
+    """
     places = range(_WORDS_PER_ROW)
     words = (f"get(features, first + {place}) AS word{place}" for place in places)
-    hashes = (
-        f"if(word{place} IS NULL, 0L, xxhash64({index}, word{place})) AS hash{index}_{place}"
-        for index in method.longs
-        for place in places
-    )
+    hashes = (f"if(word{at} IS NULL, 0L, xxhash64(index, word{at})) AS hash{at}" for at in places)
     nibbles = (
-        " + ".join(f"(shiftright(hash{index}_{place}, {bit}) & {_NIBBLE_ONES})" for place in places)
-        + f" AS nibbles{index}_{bit}"
-        for index in method.longs
+        " + ".join(f"(shiftright(hash{place}, {bit}) & {_NIBBLE_ONES})" for place in places)
+        + f" AS nibbles{bit}"
         for bit in range(4)
     )
     return lines.selectExpr(*keys, *words).selectExpr(*keys, *hashes).selectExpr(*keys, *nibbles)

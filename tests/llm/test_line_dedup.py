@@ -129,3 +129,12 @@ def test_lines_that_share_only_a_phrase_are_not_loaded(spark, monkeypatch):
     result = dedup_lines(table_of(spark, enumerate(texts)))
     assert rows_of(result.where("text = ''").select("doc_id")) == [(61,)]
     assert len(candidates) == 2
+
+
+def test_a_longer_simhash_takes_no_wider_aggregation(spark):
+    line = prose(Random(22), 33)
+    texts = table_of(spark, [(1, line)]).selectExpr("doc_id", "text", "1 document")
+    lines = simhashed_lines(texts, FuzzyLines(simhash_bits=512))
+    assert lines._jdf.queryExecution().executedPlan().toString().count("partial_sum") == 16
+    (found,) = lines.collect()
+    assert len(found.simhash) == 8 and found.simhash[:4] == simhash(words_of(line)).tolist()
