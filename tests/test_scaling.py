@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from shelfcast.operators import updates
-from shelfcast.operators.examples import Examples, cached_examples
+from shelfcast.operators.examples import Examples, cached_examples, vector_bytes
 from shelfcast.plans import (
     audit,
     baselines,
@@ -245,3 +245,14 @@ def test_examples_are_shared_among_tasks_by_their_vectors(spark, new_shop, monke
     with cached_examples(Extracts.read(spark, new_shop), ONE_WINDOW, Phase.TRAIN) as examples:
         assert examples.rows.count() == 2
         assert examples.rows.rdd.getNumPartitions() == 16
+
+
+def test_many_examples_are_cached_without_shuffling_their_vectors(spark, tiny_shop, monkeypatch):
+    source = Extracts.read(spark, tiny_shop), ONE_WINDOW, Phase.TRAIN
+    n_bytes = vector_bytes(source[0].universe, *source[1:])
+    monkeypatch.setattr(workspace, "_CACHED_BYTES_PER_TASK", n_bytes // 13)
+    with cached_examples(*source) as examples:
+        assert "Exchange" not in plan_of(examples.rows).split("Join")[0]
+        assert rows_of(examples.rows) == rows_of(Examples.build(*source).rows)
+        assert examples.rows.rdd.getNumPartitions() == 13
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
