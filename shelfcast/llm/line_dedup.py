@@ -162,8 +162,9 @@ def dedup_lines(
         coded = scratch.save(coded, "line-words").rows
         word_sets = coded.select("node", "n_words", *_WORD_SET)
         blocks = forms.select(F.explode(method.blocks(F.col("simhash"))).alias("bucket"), "node")
+        blocks = blocks.withColumn("lot", F.col("bucket"))
         members = blocks.unionByName(_in_run_buckets(coded, common, method))
-        members = linking.with_likely_partner(members, word_sets, method.likely, scratch)
+        members = linking.with_likely_partner(members, word_sets, method.likely, scratch, "lot")
         weights = word_sets.select("node", linking.block_share(4.0 * F.col("n_words")))
         members = scratch.save(members.join(weights, "node"), "line-candidates").rows
         load = partial(_for_comparison, coded)
@@ -300,21 +301,29 @@ def _summarised(
 
 
 def _in_run_buckets(coded: DataFrame, common: DataFrame, method: FuzzyLines) -> DataFrame:
-    """``bucket, node`` for each key. Saved, the keys would take more room than the text."""
-    runs = _runs(coded, method).where("size >= coalesce(least_size, 0)")
-    named = runs.join(F.broadcast(common), "run", "anti").selectExpr("run AS bucket", "node")
+    """``bucket, node, lot`` for each key. Saved, the keys would take more room than the text.
+
+    A run that its line does not name has no bucket.
+    """
+    named = "if(size >= coalesce(least_size, 0), run, NULL) AS bucket"
+    runs = _runs(coded, method).selectExpr(named, "node", "lot")
+    runs = runs.join(F.broadcast(common.toDF("bucket")), "bucket", "anti")
     words = coded.select(F.explode("rare_words").alias("word"), "node")
-    return named.union(words.select(F.xxhash64("word"), "node"))
+    return runs.union(words.select(F.xxhash64("word"), "node", "word"))
 
 
 def _runs(lines: DataFrame, method: FuzzyLines) -> DataFrame:
-    """A row for each ``word``, with the hash of the ``run`` around it and that run's ``size``."""
+    """A row for each ``word``, with the hash of the ``run`` around it and that run's ``size``.
+
+    Equal runs have the same ``lot``, which takes much less work than either.
+    """
     steps = (step - method.run_words // 2 for step in range(method.run_words))
     around = [f"coalesce(get(words, place + {step}), 0)" if step else "word" for step in steps]
     return lines.select("*", F.posexplode("words").alias("place", "word")).selectExpr(
         "* EXCEPT (words, place)",
         f"xxhash64({', '.join(around)}) AS run",
         f"shiftright({' + '.join(around)}, {_LENGTH_SHIFT}) AS size",
+        f"{' ^ '.join(around[-2:])} AS lot",
     )
 
 

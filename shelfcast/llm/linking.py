@@ -61,6 +61,7 @@ def with_likely_partner(
     summaries: DataFrame,
     likely: Callable[[str, str], Column],
     scratch: Scratch,
+    lot: str = "bucket",
 ) -> DataFrame:
     """The distinct ``bucket, node`` of ``members``, less those that only met others by chance.
 
@@ -68,14 +69,18 @@ def with_likely_partner(
     the aliases of two, and must hold for every link. A bucket is tested where it lies, so that a
     vain pair costs no disk. One that is too large for a task stays whole, to be cut into tiles.
     Near copies share many buckets. Of those that have the same members, only the first is kept.
+
+    ``members`` is read once for each of a few parts, which its column ``lot`` chooses. That may be
+    any number that is the same throughout a bucket. Where it is cheaper than the bucket, the bucket
+    is computed only for its own part. Rows without a bucket or a node are ignored.
     """
-    members = members["bucket", "node"].where("bucket IS NOT NULL AND node IS NOT NULL")
+    members = members.select("bucket", "node", F.col(lot).alias("lot")).where("node IS NOT NULL")
     sizes = scratch.save(_estimated_sizes(members), "bucket-sizes").rows
     is_hot, found = F.col("size") > _BUCKET_NODES, []
     n_members, n_hot = sizes.agg(F.sum("size"), F.count_if(is_hot)).first()
     if n_hot:
         hot = sizes.where(is_hot).select("bucket")
-        found.append(attach(members, hot, "bucket", "semi", at_most=n_hot).distinct())
+        found.append(attach(members.drop("lot"), hot, "bucket", "semi", at_most=n_hot).distinct())
         members = attach(members, hot, "bucket", "anti", at_most=n_hot)
 
     shared = _in_shared_buckets(members, n_members or 0, scratch)
@@ -91,7 +96,7 @@ def with_likely_partner(
 def _estimated_sizes(members: DataFrame) -> DataFrame:
     """``bucket, size`` by a sample of the nodes. It decides the work done, never a link."""
     step = max(_BUCKET_NODES // _DRAWN_FROM_HOT_BUCKET, 1)
-    drawn = members.where(F.pmod(F.xxhash64("node"), F.lit(step)) == 0)
+    drawn = members.where(F.pmod(F.xxhash64("node"), F.lit(step)) == 0).where("bucket IS NOT NULL")
     return drawn.groupBy("bucket").agg((F.count("*") * step).alias("size"))
 
 
@@ -105,7 +110,8 @@ def _in_shared_buckets(members: DataFrame, n_members: int, scratch: Scratch) ->
     company = F.bit_xor(F.xxhash64("node")).over(Window.partitionBy("bucket"))
     with Scratch() as parts:
         for number in range(_BUCKET_PARTS):
-            part = members.where(F.pmod("bucket", F.lit(_BUCKET_PARTS)) == number)
+            part = members.where(F.pmod("lot", F.lit(_BUCKET_PARTS)) == number)
+            part = part.drop("lot").where("bucket IS NOT NULL")
             sharing = _with_partner(spread(part, "bucket", tasks), F.lit(True), "shuffle_hash")
             sharing = sharing.distinct().withColumn("company", company)
             found.append(parts.save(sharing, "sharing-members").rows)

@@ -86,3 +86,23 @@ def test_buckets_with_the_same_members_are_tested_once(spark, monkeypatch):
     with Scratch() as scratch:
         kept = linking.with_likely_partner(members, nodes, lambda *_: F.lit(True), scratch)
         assert sorted(map(tuple, kept.collect())) == [(0, 1), (0, 2), (29, 1), (29, 2), (29, 3)]
+
+
+def test_a_bucket_is_computed_only_for_the_part_of_its_lot(spark, monkeypatch):
+    """Only the first part is read, and the buckets of all other parts raise an error."""
+    rows = [(node, node // 2) for node in range(16)] + [(16, 8), (17, 8)]
+    members = spark.createDataFrame(rows, "node long, pair long").selectExpr(
+        "if(pair % 4 = 0, nullif(pair, 8) + 101, raise_error('too early')) AS bucket", "*"
+    )
+    nodes, parts, spread = spark.range(18).toDF("node"), [], linking.spread
+
+    def spread_first_part(rows, *keys):
+        parts.append(rows)
+        return spread(parts[0], *keys)
+
+    sizes = spark.createDataFrame([], "bucket long, size long")
+    monkeypatch.setattr(linking, "_estimated_sizes", lambda _: sizes)
+    monkeypatch.setattr(linking, "spread", spread_first_part)
+    with Scratch() as scratch:
+        kept = linking.with_likely_partner(members, nodes, lambda *_: F.lit(True), scratch, "pair")
+        assert sorted(map(tuple, kept.collect())) == [(101, 0), (101, 1), (105, 8), (105, 9)]
