@@ -4,10 +4,12 @@ A line is normalised to its runs of letters and digits in lower case. Its SimHas
 has each bit that most of its distinct words' hashes have, so similar lines differ in few bits. The
 bits are cut into blocks; by the pigeonhole principle, lines that differ in fewer bits than there
 are blocks agree on a whole block. That gathers the closest variants, but no number of bits bounds
-the word edits. So lines also meet on their rarest runs of words, of which each names more than the
-allowed edits can spoil (prefix filtering; Chaudhuri et al., 2006): no similar pair is missed.
+the word edits. So lines also meet on runs of words, of which the allowed edits must leave a certain
+number whole. A line that shares fewer with all others together has no partner. The rest pass over
+one less than that number, the most widely shared ones, and meet on their other runs (prefix
+filtering; Chaudhuri et al., 2006): no similar pair is missed.
 
-Most lines that meet do so by chance, and small bit sets of their words tell them apart. The others
+Many lines that meet do so by chance, and small bit sets of their words tell them apart. The others
 are linked if few word edits turn one into the other. Each connected group keeps one occurrence.
 
 Normalised lines stand for themselves by a 64-bit hash, and words in the edit distance by 20 bits.
@@ -18,16 +20,18 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from string import ascii_lowercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm import linking
+from shelfcast.llm.companies import companies
 from shelfcast.llm.components import with_component
 from shelfcast.llm.scratch import Saved, Scratch, attach, save, unused_name
 
-# Naming a to z first spares most characters the lookup of their Unicode category.
-_WORD = r"[a-z[\p{L}\p{N}\p{M}]]+"
+# Words with the spaces between them. Listing a to z spares them the lookup of a Unicode category.
+_PHRASE = rf"(?:[{ascii_lowercase} ]+|[\p{{L}}\p{{N}}\p{{M}}])++"
 
 # One sum counts four bits of a hash at once, each in a 16-bit lane of a long.
 _LANE_BITS = 16
@@ -36,23 +40,27 @@ _LANE_LIMIT = 2**15 - 1
 
 # Before that, a few words are added up in lanes of four bits, of which the topmost has only three.
 _NIBBLE_ONES = 0x1111_1111_1111_1111
-_WORDS_PER_ROW = 5
+_WORDS_PER_ROW = 7
 
 _RUN_WORDS = 4
+_RUN_PARTS = 2
 
 # A sample tells which words and runs are common. It decides only the work done, never the result.
 _SAMPLED_LINES = 20_000
+_LONGEST_SAMPLE_STEP = 10_000
 _COMMON_FROM = (4, 16, 64, 256)
 _MOST_COMMON = 20_000
 
-# A word's code is its length above its symbol. Between them is room to add up a run's codes.
 _SYMBOL_MASK = 2**20 - 1
-_LENGTH_SHIFT = 22
+
+# Spark's increasing ids count a task's rows in so many bits, below the number of the task.
+_ROW_BITS = 33
 
 _WORD_SET = [f"word_set{index}" for index in range(8)]
 
-# In a longer line, so many bits of the word set are taken that it tells little.
+# A longer line that takes more bits of its word set is told apart better by the words themselves.
 _WORD_SET_WORDS = 400
+_WORD_SET_BITS = 128
 
 type _Fields = Callable[[str], Column]
 
@@ -85,11 +93,6 @@ class FuzzyLines:
         """Runs are so short that the allowed edits cannot spoil all of a line's."""
         return min(_RUN_WORDS, 99 // max(self.edit_percent, 1))
 
-    @property
-    def run_sizes(self) -> list[int]:
-        """The numbers of bytes, rising by tenths, from which on a line may name its runs."""
-        return sorted({1, *(round(2 * self.run_words * 1.1**step) for step in range(20))})
-
     @property
     def longs(self) -> range:
         return range(self.simhash_bits // 64)
@@ -104,6 +107,10 @@ class FuzzyLines:
         ]
         return F.array(*(F.xxhash64(F.lit(place), block) for place, block in enumerate(blocks)))
 
+    def spoiled(self, width: int) -> Column:
+        """How many of a line's ``n_words`` runs of this width a similar line can lack."""
+        return F.expr(f"bigint(n_words) * {width * self.edit_percent} div 100")
+
     def likely(self, one: str, other: str) -> Column:
         """Whether the word sets under these two aliases allow their lines to be alike."""
         return self._close(partial(_field, one), partial(_field, other))
@@ -112,7 +119,9 @@ class FuzzyLines:
         allowed = self._allowed(one.n_words, other.n_words)
         own_words = F.array_except(F.split(one.symbols, ""), F.split(other.symbols, ""))
         close = self._close(one.getField, other.getField)
-        close &= (one.n_words <= _WORD_SET_WORDS) | (F.size(own_words) <= allowed)
+        taken = sum(F.bit_count(one[name]) for name in _WORD_SET)
+        is_sparse = (one.n_words <= _WORD_SET_WORDS) | (taken <= _WORD_SET_BITS)
+        close &= is_sparse | (F.size(own_words) <= allowed)
         edits = F.call_function("levenshtein", one.symbols, other.symbols, allowed)
         return F.when(close, edits >= 0)
 
@@ -126,6 +135,15 @@ class FuzzyLines:
         return close & (_least_edits(one, other) <= allowed) & (_least_edits(other, one) <= allowed)
 
 
+@dataclass(frozen=True)
+class _Extent:
+    """How many lines and words a corpus has, and a bound on the numbers of its nodes."""
+
+    lines: int
+    words: int
+    nodes: int
+
+
 def _field(alias: str, name: str) -> Column:
     return F.col(f"{alias}.{name}")
 
@@ -153,21 +171,18 @@ def dedup_lines(
     texts = documents.select(key.alias("document"), "doc_id", "text")
 
     with Scratch() as scratch:
-        lines = scratch.save(simhashed_lines(texts, method), "lines").rows
-        forms = scratch.save(_distinct_forms(lines, method), "line-forms").rows
-        drawn = F.pmod("document", F.lit(lines.count() // _SAMPLED_LINES + 1)) == 0
-        sample = scratch.save(_coded_lines(texts.where(drawn), method), "line-sample").rows
-        common = scratch.save(_common_runs(sample, method), "common-runs").rows
-        coded = _summarised(_coded_lines(texts, method), common, _word_ranks(sample), method)
-        coded = scratch.save(coded, "line-words").rows
-        word_sets = coded.select("node", "n_words", *_WORD_SET)
-        blocks = forms.select(F.explode(method.blocks(F.col("simhash"))).alias("bucket"), "node")
-        blocks = blocks.withColumn("lot", F.col("bucket"))
-        members = blocks.unionByName(_in_run_buckets(coded, common, method))
-        members = linking.with_likely_partner(members, word_sets, method.likely, scratch, "lot")
+        lines = scratch.save(simhashed_lines(texts, method), "lines", dictionary=False).rows
+        lines, extent = _with_nodes(lines, scratch)
+        # A shorter line is similar to none but its exact copies.
+        is_long = F.col("n_words").cast("long") * method.edit_percent >= method.min_percent
+        forms = lines.where((F.col("node") == F.col("number")) & is_long)
+        coded, members = _meeting_on_runs(forms, extent, method, scratch)
+        members = members.unionByName(_meeting_on_blocks(forms, extent, method, scratch))
+        word_sets = scratch.save(_word_sets(coded), "word-sets").rows
+        members = linking.with_likely_partner(members, word_sets, method.likely, scratch)
         weights = word_sets.select("node", linking.block_share(4.0 * F.col("n_words")))
         members = scratch.save(members.join(weights, "node"), "line-candidates").rows
-        load = partial(_for_comparison, coded)
+        load = partial(_for_comparison, coded, word_sets)
         confirm = partial(linking.confirm_where, alike=method.alike)
         lines = with_component(lines, linking.link_buckets(members, load, confirm, scratch))
         removals = save(_later_occurrences(lines, scratch), "removed-lines").rows
@@ -184,7 +199,9 @@ def dedup_lines(
 
 
 def simhashed_lines(texts: DataFrame, method: FuzzyLines) -> DataFrame:
-    """``document, doc_id, line_no, node, n_words, simhash`` for each line that has a word.
+    """``document, doc_id, line_no, n_words, simhash`` for each line that has a word.
+
+    Also its ``words`` as symbols, their ``digest``, and an ``occurrence`` that no other row has.
 
     The texts are spread by document first, so that the words are counted where they are split
     and neither they nor their wide sums are shuffled.
@@ -197,19 +214,27 @@ def simhashed_lines(texts: DataFrame, method: FuzzyLines) -> DataFrame:
         _word_hashes(F.col("line")).alias("words"),
     )
     words, n_features = F.col("words"), F.size("features")
-    lines = lines.withColumns(
-        {"node": F.xxhash64(words), "n_words": F.size(words), "features": _features(words)}
-    )
+    symbols = F.expr(f"transform(words, word -> int(word & {_SYMBOL_MASK}L))").alias("words")
+    line = F.struct("doc_id", "line_no", F.xxhash64(words).alias("digest"), symbols)
+    lines = lines.withColumns({"line": line, "features": _features(words)})
     # The bias makes bit 14 of a lane tell whether its count is over half of the votes.
     half = F.coalesce(F.shiftright(n_features, 1), F.lit(0))
     lines = lines.withColumn("bias", (_LANE_LIMIT // 2 - half) * _LANE_ONES)
-    keys = [name for name in lines.columns if name not in ("words", "features")]
-    firsts = F.when(n_features > 0, F.sequence(F.lit(0), n_features - 1, F.lit(_WORDS_PER_ROW)))
-    lines = lines.withColumn("index", F.explode(F.lit(list(method.longs))))
-    votes = _votes_in_nibbles(lines.withColumn("first", F.explode(firsts)), [*keys, "index"])
-    longs = votes.groupBy(*keys, "index").agg(_majority().alias("bits"))
+
+    # One more row, of index -1, takes the line through the sums, so that it is split only once.
+    lines = lines.withColumn("index", F.explode(F.when(n_features > 0, F.lit([-1, *method.longs]))))
+    carries = F.col("index") < 0
+    last = F.when(carries, 0).otherwise(n_features - 1)
+    lines = lines.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_WORDS_PER_ROW))))
+    keys = ["document", "occurrence", "bias", "index", "line"]
+    votes = _votes_in_nibbles(lines.withColumn("line", F.when(carries, F.col("line"))), keys)
+    longs = votes.groupBy(*keys).agg(_majority().alias("bits"))
     simhash = F.array(*(F.expr(f"max(if(index = {index}, bits, NULL))") for index in method.longs))
-    return longs.groupBy(*keys).agg(simhash.alias("simhash")).drop("occurrence", "bias")
+    lines = longs.groupBy("occurrence", "document").agg(
+        F.first("line", ignorenulls=True).alias("line"), simhash.alias("simhash")
+    )
+    n_words = F.size("line.words").alias("n_words")
+    return lines.select("document", "line.*", n_words, "simhash", "occurrence")
 
 
 def _majority() -> Column:
@@ -244,108 +269,123 @@ def _lines(texts: DataFrame) -> DataFrame:
     return texts.select("document", "doc_id", numbered)
 
 
-def _words(line: Column) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
-
-
-def _hashes(words: Column) -> Column:
-    return F.transform(words, lambda word: F.xxhash64(word))
-
-
 def _word_hashes(line: Column) -> Column:
-    return _hashes(_words(line))
+    # A match costs several times as much as a cut at a space, so whole phrases are matched.
+    phrases = F.regexp_extract_all(F.lower(line), F.lit(_PHRASE), 0)
+    words = F.array_remove(F.split(F.concat_ws(" ", phrases), " "), "")
+    return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def _coded_lines(texts: DataFrame, method: FuzzyLines) -> DataFrame:
-    """``node, words, n_words`` of the distinct normalised lines, with a code for each word."""
-    # Exploding keeps Spark from splitting the line again for each use of its words.
-    lines = _lines(texts).select(F.explode(F.array(_words(F.col("line")))).alias("words"))
-    # A shorter line is similar to none but its exact copies.
-    lines = lines.where(F.size("words").cast("long") * method.edit_percent >= method.min_percent)
-    length = f"shiftleft(least(octet_length(word), 31), {_LENGTH_SHIFT})"
-    codes = F.expr(f"transform(words, word -> {length} | int(xxhash64(word) & {_SYMBOL_MASK}))")
-    lines = lines.select(F.xxhash64(_hashes(F.col("words"))).alias("node"), codes.alias("words"))
-    return lines.dropDuplicates(["node"]).withColumn("n_words", F.size("words"))
+def _with_nodes(lines: DataFrame, scratch: Scratch) -> tuple[DataFrame, _Extent]:
+    """Gives each line a small ``number``, and as ``node`` the smallest among its exact copies."""
+    task, row = F.shiftright("occurrence", _ROW_BITS), F.col("occurrence") % 2**_ROW_BITS
+    totals = lines.agg(F.count("*"), F.sum("n_words"), F.max(task) + 1, F.max(row) + 1).first()
+    n_lines, n_words, n_tasks, most_rows = (total or 0 for total in totals)
+    numbered = lines.withColumns({"owner": F.col("doc_id"), "doc_id": task * most_rows + row})
+    lines = linking.with_first_copy(numbered, scratch).drop("first")
+    lines = lines.withColumnRenamed("doc_id", "number").withColumnRenamed("owner", "doc_id")
+    return lines, _Extent(n_lines, n_words, n_tasks * most_rows)
 
 
-def _summarised(
-    lines: DataFrame, common: DataFrame, word_ranks: Column, method: FuzzyLines
+def _meeting_on_blocks(
+    forms: DataFrame, extent: _Extent, method: FuzzyLines, scratch: Scratch
 ) -> DataFrame:
-    """Adds to :func:`_coded_lines` a bit set of their words, and what makes similar ones meet.
+    """``bucket, node`` of the lines that agree with another on a block of their SimHash."""
+    blocks = forms.select(F.explode(method.blocks(F.col("simhash"))).alias("bucket"), "node")
+    n_blocks = extent.lines * method.simhash_bits // method.block_bits
+    shared = companies(blocks.withColumn("lot", F.lit(0)), n_blocks, extent.nodes, scratch)
+    return _members(shared).select("bucket", "node")
 
-    A line names all runs from ``least_size`` on that are not ``common``, which are more than edits
-    can spoil. Of two similar lines, the one with the lower bound thus names a run of the other's.
-    A line that has too few such runs names them all and lists its ``rare_words`` too, so that lines
-    need not meet only because they quote the same passage.
-    """
 
-    def spoiled(width: int) -> Column:
-        return F.floor(F.col("n_words").cast("long") * width * method.edit_percent / 100)
+def _meeting_on_runs(
+    forms: DataFrame, extent: _Extent, method: FuzzyLines, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The lines that can have a partner, and ``bucket, node`` such that all partners meet.
 
-    def if_enough(size: int) -> Column:
-        return F.when(F.count(F.when(F.col("size") >= size, 1)) > spoiled(method.run_words), size)
+    Each line counts its shared runs in one order, the common ones first and then by falling number
+    of lines. It names them from the one on with which it has as many as any partner must share. Two
+    partners have both got so far by the last run that they share, so both name it.
 
-    # Rows of runs are handled by generated code, which is many times faster than array lambdas.
-    marks = F.broadcast(common.withColumn("common", F.lit(True)))
-    runs = _runs(lines, method).join(marks, "run", "left")
-    runs = runs.selectExpr("node", "n_words", "word", "if(common, 0, size) AS size")
-    index, bit = f"shiftright(word, 6) % {len(_WORD_SET)}", "shiftleft(1L, word & 63)"
-    longs = (f"bit_or(if({index} = {i}, {bit}, 0L)) AS {name}" for i, name in enumerate(_WORD_SET))
-    least_size = F.greatest(*map(if_enough, method.run_sizes)).alias("least_size")
-    summaries = runs.groupBy("node", "n_words").agg(least_size, *map(F.expr, longs))
-
-    count = spoiled(1).cast("int") + 1
-    rare_words = F.array_distinct(F.slice(F.sort_array(word_ranks), -count, count))
-    lines = lines.join(summaries.drop("n_words").hint("merge"), "node")
-    return lines.withColumn("rare_words", F.when(F.isnull("least_size"), rare_words))
-
-
-def _in_run_buckets(coded: DataFrame, common: DataFrame, method: FuzzyLines) -> DataFrame:
-    """``bucket, node, lot`` for each key. Saved, the keys would take more room than the text.
-
-    A run that its line does not name has no bucket.
+    Common runs are never named, so that lines need not meet only because they quote the same
+    passage. A line for which they alone are enough names its rarest words too.
     """
-    named = "if(size >= coalesce(least_size, 0), run, NULL) AS bucket"
-    runs = _runs(coded, method).selectExpr(named, "node", "lot")
-    runs = runs.join(F.broadcast(common.toDF("bucket")), "bucket", "anti")
-    words = coded.select(F.explode("rare_words").alias("word"), "node")
-    return runs.union(words.select(F.xxhash64("word"), "node", "word"))
+    step = min(extent.lines // _SAMPLED_LINES + 1, _LONGEST_SAMPLE_STEP)
+    sample = forms.where(F.pmod("digest", F.lit(step)) == 0).select("node", "words")
+    sample = scratch.save(sample, "line-sample").rows
+    common = scratch.save(_common_runs(sample, method), "common-runs").rows
+    runs = _runs(forms, method).join(F.broadcast(common), "run", "left")
+    runs = runs.selectExpr("if(common, NULL, run) AS bucket", "node", "lot")
+    shared = _members(companies(runs, extent.words, extent.nodes, scratch, _RUN_PARTS))
+
+    hopeful = scratch.save(_sharing_enough(forms, shared, method), "hopeful-lines")
+    coded = forms.select("node", "n_words", "words")
+    coded = attach(coded, hopeful.rows, "node", "inner", at_most=hopeful.count)
+    coded = scratch.save(coded, "line-words", dictionary=False).rows
+
+    so_far = F.sum("times").over(Window.partitionBy("node").orderBy(F.desc("size"), "bucket"))
+    named = attach(shared.where("NOT loose"), hopeful.rows, "node", "inner", at_most=hopeful.count)
+    named = named.withColumn("so_far", so_far).where("so_far >= needed")["bucket", "node"]
+    rare = F.explode(_rare_words(sample, method)).alias("word")
+    words = coded.where("needed <= 0").select(rare, "node").select(F.xxhash64("word"), "node")
+    return coded, scratch.save(named.distinct().union(words), "line-keys").rows
 
 
 def _runs(lines: DataFrame, method: FuzzyLines) -> DataFrame:
-    """A row for each ``word``, with the hash of the ``run`` around it and that run's ``size``.
+    """A row for each word, with its ``node`` and the hash of the ``run`` around it.
 
-    Equal runs have the same ``lot``, which takes much less work than either.
+    Equal runs have the same ``lot``, which takes much less work.
     """
     steps = (step - method.run_words // 2 for step in range(method.run_words))
     around = [f"coalesce(get(words, place + {step}), 0)" if step else "word" for step in steps]
-    return lines.select("*", F.posexplode("words").alias("place", "word")).selectExpr(
-        "* EXCEPT (words, place)",
-        f"xxhash64({', '.join(around)}) AS run",
-        f"shiftright({' + '.join(around)}, {_LENGTH_SHIFT}) AS size",
-        f"{' ^ '.join(around[-2:])} AS lot",
-    )
+    rows = lines.select("node", "words", F.posexplode("words").alias("place", "word"))
+    return rows.selectExpr("node", f"xxhash64({', '.join(around)}) AS run", "word AS lot")
 
 
 def _most_common(rows: DataFrame, name: str) -> DataFrame:
-    """The values of a column that several nodes have, with the ``count`` of these nodes."""
-    counts = rows.select("node", name).distinct().groupBy(name).count()
-    common = counts.where(F.col("count") >= _COMMON_FROM[0])
+    """The values of a column that several rows have, with the ``count`` of these rows."""
+    common = rows.groupBy(name).count().where(F.col("count") >= _COMMON_FROM[0])
     return common.orderBy(F.desc("count"), name).limit(_MOST_COMMON)
 
 
 def _common_runs(sample: DataFrame, method: FuzzyLines) -> DataFrame:
-    return _most_common(_runs(sample, method), "run").select("run")
+    return _most_common(_runs(sample, method), "run").selectExpr("run", "true AS common")
+
+
+def _members(shared: DataFrame) -> DataFrame:
+    """A row for each ``node`` of the :func:`companies`, which become buckets of a ``size``."""
+    buckets = shared.withColumns({"bucket": F.xxhash64("nodes"), "size": F.size("nodes")})
+    # Exploding the bucket keeps Spark from hashing all of its nodes again for each of them.
+    buckets = buckets.withColumn("bucket", F.explode(F.array("bucket")))
+    return buckets.withColumn("node", F.explode("nodes")).drop("nodes")
 
 
-def _word_ranks(sample: DataFrame) -> Column:
-    """The codes of ``words``, made negative where they are common: the lower the more common."""
-    counts = _most_common(sample.withColumn("word", F.explode("words")), "word").collect()
+def _sharing_enough(forms: DataFrame, shared: DataFrame, method: FuzzyLines) -> DataFrame:
+    """Each ``node`` that shares enough runs, and how many are ``needed`` beside common ones."""
+    least = F.col("n_words") - method.spoiled(method.run_words)
+    due = forms.select("node", least.alias("needed"), F.lit(0).alias("found"))
+    met = shared.selectExpr("node", "if(loose, -times, 0)", "if(loose, 0, times)")
+    totals = due.union(met).groupBy("node").sum("needed", "found").toDF(*due.columns)
+    return totals.where("found >= needed").drop("found")
+
+
+def _word_sets(lines: DataFrame) -> DataFrame:
+    """``node, n_words`` and a bit set of each line's words."""
+    index, bit = f"shiftright(word, 6) % {len(_WORD_SET)}", "shiftleft(1L, word & 63)"
+    longs = (f"bit_or(if({index} = {i}, {bit}, 0L)) AS {name}" for i, name in enumerate(_WORD_SET))
+    words = lines.select("node", "n_words", F.explode("words").alias("word"))
+    return words.groupBy("node", "n_words").agg(*map(F.expr, longs))
+
+
+def _rare_words(sample: DataFrame, method: FuzzyLines) -> Column:
+    """More of a line's ``words`` than edits can spoil, the least common in the sample first."""
+    words = sample.select(F.explode(F.array_distinct("words")).alias("word"))
+    counts = _most_common(words, "word").collect()
     rank = "word"
     for least in reversed(_COMMON_FROM):
         if listed := ", ".join(str(word) for word, count in counts if count >= least):
-            rank = f"if(word IN ({listed}), {rank} - {32 << _LENGTH_SHIFT}, word)"
-    return F.expr(f"transform(words, word -> {rank})")
+            rank = f"if(word IN ({listed}), {rank} - {_SYMBOL_MASK + 1}, word)"
+    ranks, count = F.expr(f"transform(words, word -> {rank})"), method.spoiled(1).cast("int") + 1
+    return F.array_distinct(F.slice(F.sort_array(ranks), -count, count))
 
 
 def _features(words: Column) -> Column:
@@ -355,21 +395,12 @@ def _features(words: Column) -> Column:
     return F.when(F.size(words) <= _LANE_LIMIT, distinct).otherwise(smallest)
 
 
-def _distinct_forms(lines: DataFrame, method: FuzzyLines) -> DataFrame:
-    """``node, simhash`` of each normalised line. Plain longs spare Spark a sort."""
-    longs = {f"long{i}": F.col("simhash")[i] for i in method.longs}
-    forms = lines.withColumns(longs).select("node", *longs).dropDuplicates(["node"])
-    return forms.select("node", F.array(*longs).alias("simhash"))
-
-
-def _for_comparison(coded: DataFrame, nodes: Saved) -> DataFrame:
+def _for_comparison(coded: DataFrame, word_sets: DataFrame, nodes: Saved) -> DataFrame:
     """The candidate lines with one character for each word, so that edits count words."""
-    digits = F.transform(
-        "words", lambda word: F.lpad(F.hex(0x10000 + word.bitwiseAND(_SYMBOL_MASK)), 8, "0")
-    )
+    digits = F.transform("words", lambda word: F.lpad(F.hex(0x10000 + word), 8, "0"))
     symbols = F.decode(F.unhex(F.array_join(digits, "")), "UTF-32").alias("symbols")
     lines = attach(coded, nodes.rows, "node", "semi", at_most=nodes.count)
-    return lines.select("node", symbols, "n_words", *_WORD_SET)
+    return lines.select("node", symbols).join(word_sets.hint("merge"), "node")
 
 
 def _later_occurrences(lines: DataFrame, scratch: Scratch) -> DataFrame:

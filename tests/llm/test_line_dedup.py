@@ -9,7 +9,7 @@ import pytest
 import regex
 from xxhash import xxh64_intdigest
 
-from shelfcast.llm import linking
+from shelfcast.llm import line_dedup, linking, scratch
 from shelfcast.llm.line_dedup import FuzzyLines, dedup_lines, simhashed_lines
 from tests.llm import corpora
 from tests.llm.corpora import prose, table_of, with_words_replaced
@@ -138,3 +138,46 @@ def test_a_longer_simhash_takes_no_wider_aggregation(spark):
     assert lines._jdf.queryExecution().executedPlan().toString().count("partial_sum") == 16
     (found,) = lines.collect()
     assert len(found.simhash) == 8 and found.simhash[:4] == simhash(words_of(line)).tolist()
+
+
+def test_texts_are_split_once_and_lone_runs_never_become_rows(spark, monkeypatch):
+    # The lines and the damaged copy are made up for the test.
+    random, plans, n_members = Random(23), [], []
+    save, with_likely_partner = scratch.save, linking.with_likely_partner
+
+    def note_and_save(rows, *label, **options):
+        plans.append(rows._jdf.queryExecution().analyzed().toString())
+        return save(rows, *label, **options)
+
+    def count_and_test(members, *steps):
+        n_members.append(members.count())
+        return with_likely_partner(members, *steps)
+
+    monkeypatch.setattr(scratch, "save", note_and_save)
+    monkeypatch.setattr(linking, "with_likely_partner", count_and_test)
+    phrases = [prose(random, 8) for _ in range(50)]
+    texts = [f"{phrase} {prose(random, 42)}" for phrase in phrases * 2]
+    texts.append(with_words_replaced(random, texts[-1], 10))
+    result = dedup_lines(table_of(spark, enumerate(texts)))
+    assert rows_of(result.where("text = ''").select("doc_id")) == [(100,)]
+    assert sum("regexp_extract_all" in plan for plan in plans) == 1
+    assert sum(n_members) <= 6
+
+
+@pytest.mark.parametrize("most_common", [0, 40])
+def test_partners_meet_although_others_share_all_their_runs(spark, monkeypatch, most_common):
+    # The lines and their damaged copies are made up for the test.
+    monkeypatch.setattr(line_dedup, "_MOST_COMMON", most_common)
+    random, texts = Random(24), []
+    phrases = [prose(random, 5) for _ in range(25)]
+    for number in range(60):
+        words = " ".join(random.choices(phrases, range(1, 26), k=1 + number % 6)).split()
+        texts.append(" ".join(words))
+        words[number % 5 :: 5] = prose(random, len(words) // 5).split()
+        texts.append(" ".join(words))
+    rows = list(enumerate(texts))
+    expected = expected_rows(rows)
+    assert all(row[2] == [0] for row in expected[1::2])
+    result = dedup_lines(table_of(spark, rows))
+    found = result.select("doc_id", "text", "removed_lines", "document", "numbers")
+    assert rows_of(found) == rows_of(expected)
